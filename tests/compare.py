@@ -51,6 +51,29 @@ def duck_rows(con, sql: str, float_digits: int = 9):
     return Counter(tuple(_norm(v, float_digits) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(x, y, rel: float) -> bool:
+    if x == y:
+        return True
+    if isinstance(x, tuple) and isinstance(y, tuple) and x[:1] == y[:1] == ("n",):
+        return abs(x[1] - y[1]) <= rel * max(abs(x[1]), abs(y[1]), 1e-12)
+    return False
+
+
+def same_rows(a: Counter, b: Counter, rel: float = 1e-6) -> bool:
+    """Equal multisets, where rows left after exact matching may differ by ``rel`` in numbers."""
+    left, right = list((a - b).elements()), list((b - a).elements())
+    if len(left) != len(right):
+        return False
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y, rel) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            return False
+    return True
+
+
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]

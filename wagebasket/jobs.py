@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.plans import marts, wages
+from wagebasket.plans import affordability, economy, marts, payroll, prices, wages
 from wagebasket.sources.tables import Sources
 
 
@@ -56,6 +56,19 @@ class Panels:
             self._growth = marts.gdp_growth_mart(self.eligible)
         return self._growth
 
+    @property
+    def conformed_economies(self) -> DataFrame:
+        return economy.economies_dedup(self.src.economies, self.src.countries)
+
+    @property
+    def all_growth(self) -> DataFrame:
+        return economy.gdp_growth_all_countries(self.conformed_economies, self.src.countries)
+
+    def item_year(self) -> DataFrame:
+        df = affordability.wage_price_by_item_year(self.wages, self.prices)
+        df.createOrReplaceTempView("wage_price_by_item_year")
+        return df
+
     def declines(self) -> DataFrame:
         df = wages.wage_declines(self.wages)
         df.createOrReplaceTempView("wage_declines")
@@ -141,3 +154,228 @@ def wage_dispersion_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wage_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return wages.wage_trend_forecast(Panels(spark, source_dir).wages)
+
+
+# Question 2 and 4: affordability and prices against wages
+
+def purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.purchasing_power(p.wages, p.prices)
+
+
+def purchasing_power_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.purchasing_power_values(affordability.purchasing_power(p.wages, p.prices))
+
+
+def wage_price_by_item_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Panels(spark, source_dir).item_year()
+
+
+def price_wage_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return affordability.price_wage_gap(Panels(spark, source_dir).item_year())
+
+
+def price_wage_gap_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.price_wage_gap_by_branch(p.wages, p.prices)
+
+
+def affordability_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.affordability_panel(p.wages, p.prices)
+
+
+def affordability_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.affordability_change(p.wages, p.prices)
+
+
+def food_basket_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.food_basket_cost(p.wages, p.prices)
+
+
+def basket_affordability_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return affordability.basket_affordability_by_branch(p.wages, affordability.food_basket_cost(p.wages, p.prices))
+
+
+# Question 3: prices
+
+def price_lowest_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_lowest_yoy(Panels(spark, source_dir).prices_with_wages)
+
+
+def price_growth_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_growth_span(Panels(spark, source_dir).prices_with_wages)
+
+
+def price_yoy_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_yoy_by_region(Panels(spark, source_dir).regional_prices)
+
+
+def price_growth_span_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_growth_span_by_region(Panels(spark, source_dir).regional_prices)
+
+
+def regional_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.regional_price_dispersion(Panels(spark, source_dir).regional_prices)
+
+
+def price_weekly_national(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_weekly_national(s.food_prices, s.food_categories)
+
+
+def price_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_seasonality(s.food_prices, s.food_categories)
+
+
+def price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_volatility(s.food_prices, s.food_categories, s.price_regions)
+
+
+def chained_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.chained_price_index(Panels(spark, source_dir).prices)
+
+
+def price_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_trend_forecast(Panels(spark, source_dir).prices)
+
+
+def price_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_anomalies(s.food_prices, s.food_categories, s.price_regions)
+
+
+def price_outlier_trim_iterative(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_outlier_trim_iterative(s.food_prices, s.food_categories, s.price_regions)
+
+
+def price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.price_quantiles_approx(s.food_prices, s.food_categories)
+
+
+def outlet_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.outlet_count_approx(s.food_prices, s.price_regions)
+
+
+def late_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.late_price_rows(s.food_prices, s.food_categories)
+
+
+# Question 5 and country panels
+
+def boom_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    return economy.boom_years(Panels(spark, source_dir).growth)
+
+
+def gdp_wage_same_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_wage_same_year(p.wages, p.growth)
+
+
+def gdp_wage_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_wage_next_year(p.wages, p.growth)
+
+
+def gdp_price_same_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_price_same_year(p.prices_with_wages, p.growth)
+
+
+def gdp_price_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_price_next_year(p.prices_with_wages, p.growth)
+
+
+def economies_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Panels(spark, source_dir).conformed_economies
+
+
+def gdp_growth_all_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Panels(spark, source_dir).all_growth
+
+
+def gdp_growth_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return economy.gdp_growth_by_continent(Panels(spark, source_dir).all_growth)
+
+
+def gdp_per_capita_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_per_capita_panel(p.conformed_economies, p.src.countries)
+
+
+def gini_change_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gini_change_by_country(p.conformed_economies, p.src.countries)
+
+
+def country_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return economy.country_match_report(s.economies, s.countries)
+
+
+def gdp_wage_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_wage_correlation(p.wages, p.all_growth)
+
+
+def gdp_wage_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_wage_elasticity(p.wages, p.all_growth)
+
+
+def gdp_price_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    return economy.gdp_price_lag_correlation(p.prices, p.all_growth)
+
+
+# Payroll detail and data quality
+
+def wage_by_branch_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return payroll.wage_by_branch_quarter(s.payroll, s.industry_branches)
+
+
+def headcount_by_branch_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return payroll.headcount_by_branch_year(s.payroll, s.industry_branches)
+
+
+def payroll_bill_by_branch_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = Panels(spark, source_dir)
+    head = payroll.headcount_by_branch_year(p.src.payroll, p.src.industry_branches)
+    return payroll.payroll_bill_by_branch_year(p.wages, head)
+
+
+def wage_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return payroll.wage_quantiles_approx(s.payroll, s.industry_branches)
+
+
+def reporter_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return payroll.reporter_count_approx(s.payroll, s.industry_branches)
+
+
+def branch_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return payroll.branch_code_coverage(s.payroll, s.industry_branches)
+
+
+def payroll_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payroll.payroll_duplicate_report(Sources(spark, source_dir).payroll)
+
+
+def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return marts.wage_by_branch_year(payroll.latest_versions(s.payroll), s.industry_branches)
