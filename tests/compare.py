@@ -26,14 +26,12 @@ def _norm(v, float_digits: int):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, Decimal):
-        return ("n", round(float(v), 6))
+    if isinstance(v, (Decimal, int)):
+        return ("d", format(Decimal(v).normalize(), "f"))
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
         return ("n", float(f"{v:.{float_digits}g}"))
-    if isinstance(v, int):
-        return ("n", float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
