@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.plans import affordability, economy, marts, payroll, prices, wages
-from wagebasket.sources.tables import Sources
+from wagebasket.plans import affordability, clusters, economy, marts, merge, payroll, prices, publish, wages
+from wagebasket.sources import ingest
+from wagebasket.sources.tables import Sources, table_path
+from wagebasket.storage.tables import read_table, replace_table
 
 
 class Panels:
@@ -379,3 +381,82 @@ def payroll_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return marts.wage_by_branch_year(payroll.latest_versions(s.payroll), s.industry_branches)
+
+
+# Stored marts, answers and lookups
+
+def primary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.build_primary_mart(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+
+
+def secondary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.build_secondary_mart(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+
+
+def marts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.publish_marts(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+
+
+def research_answers_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = publish.default_target(spark, source_dir, "research")
+    return publish.answer_research_questions(Sources(spark, source_dir), target)
+
+
+def branch_name_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.branch_name_length_check(Sources(spark, source_dir).industry_branches)
+
+
+# The branch looked up by default: the one whose name is too long for a
+# 70-character column, which shows that stored names are never cut.
+LOOKUP_BRANCH = "Kancelářská podpora pro firmy, úřady, spolky, družstva a všechny ostatní druhy organizací"
+
+
+def mart_branch_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = publish.default_target(spark, source_dir, "marts")
+    publish.build_primary_mart(Sources(spark, source_dir), target)
+    return publish.lookup_branch(spark, target, LOOKUP_BRANCH)
+
+
+# Ingest, validation and merges
+
+def payroll_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    target = publish.default_target(spark, source_dir, "ingest/payroll")
+    return ingest.ingest_payroll(spark, [table_path(source_dir, "payroll")], s.payroll_codes, target)
+
+
+def prices_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    target = publish.default_target(spark, source_dir, "ingest/food_prices")
+    return ingest.ingest_prices(spark, [table_path(source_dir, "food_prices")], s.food_categories, target)
+
+
+def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return ingest.validation_summary(s.payroll, s.payroll_codes, s.food_prices, s.food_categories)
+
+
+def payroll_revision_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = publish.default_target(spark, source_dir, "payroll_current")
+    return merge.merge_payroll_revisions(target, Sources(spark, source_dir).payroll)
+
+
+def prices_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = publish.default_target(spark, source_dir, "price_history")
+    return merge.merge_price_observations(target, Sources(spark, source_dir).food_prices)
+
+
+def economies_dedup_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the conformed economies and the conflicting country-years for review."""
+    target = publish.default_target(spark, source_dir, "economies")
+    conformed = Panels(spark, source_dir).conformed_economies
+    replace_table(conformed, f"{target}/conformed")
+    stored = read_table(spark, f"{target}/conformed")
+    replace_table(economy.economies_conflicts(stored), f"{target}/conflicts")
+    return stored
+
+
+# Branch wage paths and robust prices
+
+def branch_wage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clusters.branch_wage_clusters(Panels(spark, source_dir).wages)

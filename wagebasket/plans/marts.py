@@ -183,3 +183,7 @@ SELECT c.country,
 FROM e c JOIN e p ON lower(c.country) = lower(p.country) AND c.year - 1 = p.year
 WHERE c.year <= 2021 AND lower(c.continent) = 'europe'
 """
+
+# The primary mart rows of one branch; ``{branch}`` is filled with the name, quotes doubled.
+PRIMARY_MART_SQL_FOR_BRANCH = "SELECT * FROM (" + PRIMARY_MART_SQL.replace("{", "{{").replace("}", "}}") + \
+    ") WHERE branch = '{branch}'"

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from wagebasket.functions.columns import decimal, mean, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.operators.panel import prior
+from wagebasket.session import shared_dir
 from wagebasket.plans.marts import PRICE_BY_REGION_YEAR_SQL, PRICE_BY_YEAR_SQL, WAGE_BY_BRANCH_YEAR_SQL, priced_rows
 
 PRICE = "avg_price_year"
@@ -183,6 +184,7 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     cuts the lineage and survives lost executors. Rounds continue until no
     cell drops a value; every round removes at least one value, so it ends.
     """
+    shared_dir(food_prices.sparkSession)
     keys = ["food", "region", "year"]
     rows = priced_rows(food_prices, categories, regions).filter(F.col("value").isNotNull())
     kept = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("m")).checkpoint()
@@ -192,30 +194,30 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
         v = F.col("value").cast(T.DecimalType(20, 2))
         sums = active.groupBy(*keys).agg(
             F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q"))
-        spread = sums["n"] * active["value"] - sums["s"]
-        variance_n2 = sums["n"] * sums["q"] - sums["s"] * sums["s"]
-        dropped = (active.join(sums, _null_safe_on(active, sums, keys), "inner")
-                   .filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
-                   .select(*[active[k] for k in keys], active["value"])).checkpoint()
+        judged = _join_cells(active, sums, keys, "inner")
+        spread = F.col("n") * F.col("value") - F.col("s")
+        variance_n2 = F.col("n") * F.col("q") - F.col("s") * F.col("s")
+        dropped = (judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
+                   .select(*keys, "value")).checkpoint()
         if dropped.isEmpty():
             break
-        kept = kept.join(dropped, _null_safe_on(kept, dropped, keys) & (kept["value"] == dropped["value"]),
-                         "left_anti").checkpoint()
-        changed = dropped.select(*keys).distinct()
-        active = kept.join(changed, _null_safe_on(kept, changed, keys), "left_semi")
+        kept = _join_cells(kept, dropped, keys + ["value"], "left_anti").checkpoint()
+        active = _join_cells(kept, dropped.select(*keys).distinct(), keys, "left_semi")
     final = kept.groupBy(*keys).agg(
         F.sum("m").alias("n_kept"),
         (F.sum(F.col("value") * F.col("m")) / F.sum("m")).cast("double").alias("trimmed_mean"))
-    return start.join(final, _null_safe_on(start, final, keys), "inner").select(
-        *[start[k] for k in keys], "n_obs", "n_kept", "trimmed_mean")
+    return _join_cells(start, final, keys, "inner").select(*keys, "n_obs", "n_kept", "trimmed_mean")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys):
+def _join_cells(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL; the right side's keys are renamed first."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return cond
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
 
 
 def price_quantiles_approx(food_prices: DataFrame, categories: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write staging tables, marts and streaming state below it, so every
     executor sees them and lost executors can be replaced without losing work.
+    Only a session with a local master may run without the setting: it then
+    gets a fresh folder of its own, which is also used for checkpoints.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="wagebasket-")
+        sc.setCheckpointDir(path)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
