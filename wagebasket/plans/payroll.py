@@ -54,11 +54,16 @@ def wage_quantiles_approx(payroll: DataFrame, branches: DataFrame, accuracy: int
                         *[F.col("_q")[i].cast(decimal(2)).alias(c) for i, c in enumerate(["p10", "p50", "p90"])])
 
 
-def reporter_count_approx(payroll: DataFrame, branches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct reporting employers per branch and year (HyperLogLog++)."""
+def reporter_count_approx(payroll: DataFrame, branches: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate number of distinct reporting employers per branch and year.
+
+    A mergeable HyperLogLog sketch per group with 2^lg_k slots: relative
+    standard error 1.04 / sqrt(2^lg_k) (0.8 % at the default), and small sets
+    are kept as exact lists of hashed values, so small counts come out exact.
+    """
     rows = branch_rows(payroll, branches).filter(F.col("payroll_year").isNotNull())
     return rows.groupBy("branch", "payroll_year").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("reporter_id", rsd).alias("n_reporters"))
+        F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("reporter_id", lg_k)).alias("n_reporters"))
 
 
 def branch_code_coverage(payroll: DataFrame, branches: DataFrame) -> DataFrame:

@@ -205,7 +205,7 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
         active = _join_cells(kept, dropped.select(*keys).distinct(), keys, "left_semi")
     final = kept.groupBy(*keys).agg(
         F.sum("m").alias("n_kept"),
-        (F.sum(F.col("value") * F.col("m")) / F.sum("m")).cast("double").alias("trimmed_mean"))
+        (F.sum(F.col("value") * F.col("m")).cast("double") / F.sum("m").cast("double")).alias("trimmed_mean"))
     return _join_cells(start, final, keys, "inner").select(*keys, "n_obs", "n_kept", "trimmed_mean")
 
 
@@ -235,13 +235,16 @@ def price_quantiles_approx(food_prices: DataFrame, categories: DataFrame, accura
                         *[F.col("_q")[i].cast(decimal(2)).alias(c) for i, c in enumerate(["p05", "p50", "p95"])])
 
 
-def outlet_count_approx(food_prices: DataFrame, regions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct outlets per region and year (HyperLogLog++)."""
+def outlet_count_approx(food_prices: DataFrame, regions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate number of distinct outlets per region and year.
+
+    A mergeable HyperLogLog sketch per group (see ``reporter_count_approx``).
+    """
     named = regions.filter(F.col("name").isNotNull()).select(
         F.col("code").alias("region_code"), F.col("name").alias("region"))
     rows = food_prices.join(named, "region_code", "inner")
     return rows.groupBy("region", F.year("date_from").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("outlet_id", rsd).alias("n_outlets"))
+        F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("outlet_id", lg_k)).alias("n_outlets"))
 
 
 def late_price_rows(food_prices: DataFrame, categories: DataFrame, max_delay_days: int = 14) -> DataFrame:
