@@ -82,9 +82,12 @@ def payroll_duplicate_report(payroll: DataFrame) -> DataFrame:
 
     A re-delivery is a row identical in every column to another; a revision is
     superseded when its id also appears with a later ``published_at``; the
-    current record of an id is its latest version.
+    current record of an id is its latest version. Copies of a row seldom
+    share an input split, so the rows are shuffled once by id; both the
+    de-duplication and the per-id latest version then run inside that
+    partitioning, and only the per-year counts are shuffled again.
     """
-    distinct = payroll.groupBy(*payroll.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = payroll.repartition("id").groupBy(*payroll.columns).agg(F.count(F.lit(1)).alias("_copies"))
     latest = F.max("published_at").over(Window.partitionBy("id"))
     marked = distinct.withColumn("_latest", latest)
     return marked.groupBy("payroll_year").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, mean, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
+from wagebasket.operators.joins import checked_broadcast
 from wagebasket.operators.panel import prior
 from wagebasket.session import shared_dir
 from wagebasket.plans.marts import PRICE_BY_REGION_YEAR_SQL, PRICE_BY_YEAR_SQL, WAGE_BY_BRANCH_YEAR_SQL, priced_rows
@@ -155,13 +156,15 @@ def price_anomalies(food_prices: DataFrame, categories: DataFrame, regions: Data
     """Observations more than ``factor`` times above or below their cell's lower median.
 
     The median is an exact aggregate over a value-to-count map, so a cell
-    holding many rows of few distinct prices stays small; the per-cell medians
-    are then joined back to the rows.
+    holding many rows of few distinct prices stays small. The per-cell
+    medians (one row per food, region and year) are broadcast back to the
+    rows after a size check, so the observations are never shuffled.
     """
+    shared_dir(food_prices.sparkSession)
     rows = priced_rows(food_prices, categories, regions).filter(F.col("value").isNotNull())
-    medians = (rows.groupBy(F.col("food").alias("_food"), F.col("region").alias("_region"), F.col("year").alias("_year"))
-               .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)")
-                    .cast(decimal(2)).alias("cell_median")))
+    cells = rows.groupBy(F.col("food").alias("_food"), F.col("region").alias("_region"), F.col("year").alias("_year"))
+    medians = checked_broadcast(cells.agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast(decimal(2)).alias("cell_median")))
     on = (rows["food"].eqNullSafe(medians["_food"]) & (rows["region"] == medians["_region"])
           & (rows["year"] == medians["_year"]))
     joined = rows.join(medians, on, "inner").filter(F.col("cell_median") > 0)
@@ -180,7 +183,8 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     the cells still changing; the test ``(n*v - S)^2 > sigmas^2 * (n*Q - S^2)``
     uses exact decimal sums (S of values, Q of squares), so no floating-point
     rounding decides which value goes. Cells that dropped nothing are final.
-    Each round's state is checkpointed to the shared checkpoint folder, which
+    The per-cell sums and the dropped values are broadcast after a size
+    check. Each round's state is checkpointed to the shared checkpoint folder, which
     cuts the lineage and survives lost executors. Rounds continue until no
     cell drops a value; every round removes at least one value, so it ends.
     """
@@ -192,13 +196,13 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     active = kept
     while True:
         v = F.col("value").cast(T.DecimalType(20, 2))
-        sums = active.groupBy(*keys).agg(
-            F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q"))
+        sums = checked_broadcast(active.groupBy(*keys).agg(
+            F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q")))
         judged = _join_cells(active, sums, keys, "inner")
         spread = F.col("n") * F.col("value") - F.col("s")
         variance_n2 = F.col("n") * F.col("q") - F.col("s") * F.col("s")
-        dropped = (judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
-                   .select(*keys, "value")).checkpoint()
+        dropped = checked_broadcast(judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
+                                    .select(*keys, "value"))
         if dropped.isEmpty():
             break
         kept = _join_cells(kept, dropped, keys + ["value"], "left_anti").checkpoint()
