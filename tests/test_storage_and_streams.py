@@ -66,6 +66,7 @@ def test_ingest_twice_adds_nothing(spark, scratch):
 
 
 def test_ingest_rejects_files_that_do_not_fit(spark, scratch):
+    # A made-up file with a single BIGINT column named like a payroll column.
     spark.range(3).withColumnRenamed("id", "value").write.parquet(f"{scratch}/bad")
     src = Sources(spark, f"{data_root()}/sf0.001")
     with pytest.raises(ingest.SchemaMismatch):

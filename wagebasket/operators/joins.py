@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.session import shared_dir
+
 # Rows a derived lookup table may hold and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -17,5 +19,6 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     (to the shared checkpoint folder) materialises it once; its row count then
     decides between a broadcast join and an ordinary shuffle join.
     """
+    shared_dir(small.sparkSession)
     small = small.checkpoint()
     return F.broadcast(small) if small.count() <= max_rows else small
