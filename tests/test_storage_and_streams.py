@@ -137,3 +137,23 @@ def test_price_stream_ignores_arrival_order(spark, scratch):
                              f"{scratch}/ckpt").awaitTermination()
     assert spark_rows(panels.read_price_panel(spark, f"{scratch}/panel")) == spark_rows(
         jobs.price_by_region_year(spark, folder))
+
+
+def test_price_merge_rewrites_only_touched_years(spark, scratch):
+    from wagebasket.storage.partitioned import partitions
+    src = Sources(spark, f"{data_root()}/sf0.001")
+    merge.merge_price_observations(scratch, src.food_prices)
+    before = dict(partitions(spark, scratch))
+    late = src.food_prices.filter(F.year("date_from") == 2010).limit(5).withColumn("id", F.col("id") + 10**9)
+    merge.merge_price_observations(scratch, late.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")))
+    after = dict(partitions(spark, scratch))
+    assert after[2010] == before[2010] + 1
+    assert all(after[y] == w for y, w in before.items() if y != 2010)
+
+
+def test_merge_refuses_another_bucket_layout(spark, scratch):
+    from wagebasket.storage.partitioned import LayoutMismatch
+    src = Sources(spark, f"{data_root()}/sf0.001")
+    merge.merge_payroll_revisions(scratch, src.payroll, buckets=8)
+    with pytest.raises(LayoutMismatch):
+        merge.merge_payroll_revisions(scratch, src.payroll, buckets=4)

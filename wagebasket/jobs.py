@@ -386,15 +386,17 @@ def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFra
 # Stored marts, answers and lookups
 
 def primary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.build_primary_mart(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+    target = publish.default_target(spark, source_dir, "marts/primary_build")
+    return publish.build_primary_mart(Sources(spark, source_dir), target)
 
 
 def secondary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.build_secondary_mart(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+    target = publish.default_target(spark, source_dir, "marts/secondary_build")
+    return publish.build_secondary_mart(Sources(spark, source_dir), target)
 
 
 def marts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.publish_marts(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts"))
+    return publish.publish_marts(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts/published"))
 
 
 def research_answers_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,7 +414,7 @@ LOOKUP_BRANCH = "Kancelářská podpora pro firmy, úřady, spolky, družstva a
 
 
 def mart_branch_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = publish.default_target(spark, source_dir, "marts")
+    target = publish.default_target(spark, source_dir, "marts/lookup")
     publish.build_primary_mart(Sources(spark, source_dir), target)
     return publish.lookup_branch(spark, target, LOOKUP_BRANCH)
 
@@ -437,12 +439,12 @@ def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payroll_revision_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = publish.default_target(spark, source_dir, "payroll_current")
+    target = publish.default_target(spark, source_dir, "payroll_current_by_id_bucket")
     return merge.merge_payroll_revisions(target, Sources(spark, source_dir).payroll)
 
 
 def prices_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = publish.default_target(spark, source_dir, "price_history")
+    target = publish.default_target(spark, source_dir, "price_history_by_year")
     return merge.merge_price_observations(target, Sources(spark, source_dir).food_prices)
 
 

@@ -1,29 +1,31 @@
 """Merging deliveries into current-state tables.
 
-Both merges are a union of the stored table with the arriving rows followed by
-one aggregate per key that keeps the winning version, written as a new table
-version. The winner depends only on the rows, not on their order or batch
-split, so merging the same rows again, in any order, gives the same table.
+Both merges keep one winning version per key: the union of the stored rows
+with the arriving rows, then one aggregate per key. The winner depends only
+on the rows, not on their order or batch split, so merging the same rows
+again, in any order, gives the same table.
+
+The tables are stored partitioned (see ``wagebasket.storage.partitioned``)
+by a value that is a function of the key, so a delivery rewrites only the
+partitions it touches: price history by the year of the observed week (late
+and re-submitted rows touch few years), payroll by a hash bucket of the
+record id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagebasket.plans.payroll import latest_versions
-from wagebasket.storage.tables import exists, read_table, replace_table
+from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
+from wagebasket.storage.partitioned import read_partitions, write_partitions
 
 PRICE_KEY = ("category_code", "region_code", "outlet_id", "date_from")
-
-
-def _merge(target: str, batch: DataFrame, keep) -> DataFrame:
-    spark = batch.sparkSession
-    rows = batch
-    if exists(spark, target):
-        rows = read_table(spark, target).select(*batch.columns).unionByName(batch)
-    replace_table(keep(rows), target)
-    return read_table(spark, target)
+# Hash buckets of the payroll current-state table. A delivery rewrites the buckets its ids fall in;
+# choose about one bucket per gigabyte of current state.
+ID_BUCKETS = 16
 
 
 def latest_observations(food_prices: DataFrame) -> DataFrame:
@@ -37,14 +39,27 @@ def latest_observations(food_prices: DataFrame) -> DataFrame:
     return best.select(*PRICE_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*food_prices.columns)
 
 
-def merge_payroll_revisions(target: str, batch: DataFrame) -> DataFrame:
+def _merge(target: str, batch: DataFrame, part: str, part_value: Column, schema: T.StructType,
+           keep, layout: str) -> DataFrame:
+    spark = batch.sparkSession
+    full = T.StructType(list(schema) + [T.StructField(part, T.IntegerType())])
+    arriving = batch.select(*schema.fieldNames()).withColumn(part, part_value.cast("int"))
+    touched = [r[0] for r in arriving.select(part).distinct().collect()]
+    rows = read_partitions(spark, target, part, full, only=touched).unionByName(arriving)
+    write_partitions(keep(rows), target, part, layout)
+    return read_partitions(spark, target, part, full).select(*schema.fieldNames())
+
+
+def merge_payroll_revisions(target: str, batch: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Upsert a payroll delivery: each id keeps its version with the greatest ``published_at``."""
-    return _merge(target, batch, latest_versions)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
+    return _merge(target, batch, "id_bucket", bucket, PAYROLL, latest_versions, f"xxhash64(id) mod {buckets}")
 
 
 def merge_price_observations(target: str, batch: DataFrame) -> DataFrame:
     """Merge arriving observations; re-submitted copies of an observation collapse to the latest."""
-    return _merge(target, batch, latest_observations)
+    return _merge(target, batch, "week_year", F.year("date_from"), FOOD_PRICES, latest_observations,
+                  "year(date_from)")
 
 
 PRICES_INCREMENTAL_MERGE_SQL = """

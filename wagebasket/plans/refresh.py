@@ -1,19 +1,11 @@
 """A primary mart that is refreshed year by year as new payroll and price rows arrive.
 
-Layout under ``target``:
-
-* ``data/r=<k>/payroll_year=<Y>/``: the mart rows of year Y as written by
-  refresh k (the build is refresh 1);
-* ``manifest``: a stored table (see ``wagebasket.storage.tables``) with one
-  row per year naming the refresh whose folder holds it.
-
-A refresh recomputes only the years that new rows touch, from all rows of
-those years (a mean changes when a late row arrives, so the year is rebuilt
-whole), writes them under a new refresh number, and then publishes a new
-manifest version. Readers follow the latest committed manifest, so they see
-either the old or the new mart, never a mix. A refresh stopped before its
-manifest commits is repeated with the same refresh number, which Spark
-overwrites.
+The mart is stored as a partitioned table by ``payroll_year`` (see
+``wagebasket.storage.partitioned``). A refresh recomputes only the years that
+new rows touch, from all rows of those years (a mean changes when a late row
+arrives, so the year is rebuilt whole), and replaces just those partitions.
+Readers see the mart before or after a refresh, never a mix, and a refresh
+stopped part way is repeated safely.
 """
 
 from __future__ import annotations
@@ -22,41 +14,28 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagebasket.plans import marts
-from wagebasket.storage.tables import committed_versions, exists, read_table, replace_table
+from wagebasket.storage.partitioned import partitions, read_partitions, write_partitions
 
-MART_COLUMNS = ["branch", "payroll_year", "avg_wage_per_branch", "foodstuff", "avg_price_year"]
-
-
-def _write_years(mart: DataFrame, target: str, refresh: int) -> DataFrame:
-    """Write mart rows by year under refresh ``refresh``; return the (year, refresh) rows written."""
-    path = f"{target}/data/r={refresh}"
-    mart.write.mode("overwrite").partitionBy("payroll_year").parquet(path)
-    written = mart.sparkSession.read.parquet(path)
-    return (written.select(F.col("payroll_year").cast("int").alias("payroll_year")).distinct()
-            .withColumn("refresh", F.lit(refresh)))
+MART_SCHEMA = T.StructType([
+    T.StructField("branch", T.StringType()),
+    T.StructField("payroll_year", T.IntegerType()),
+    T.StructField("avg_wage_per_branch", T.DecimalType(18, 0)),
+    T.StructField("foodstuff", T.StringType()),
+    T.StructField("avg_price_year", T.DecimalType(18, 2)),
+])
 
 
 def build(wages: DataFrame, prices: DataFrame, target: str) -> None:
-    """Store the full mart as refresh 1."""
-    written = _write_years(marts.wage_price_mart(wages, prices), target, 1)
-    replace_table(written, f"{target}/manifest")
+    """Store the full mart."""
+    write_partitions(marts.wage_price_mart(wages, prices), target, "payroll_year", "payroll_year")
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
-    """The mart as of the latest committed manifest.
-
-    The manifest is joined to the partition columns of the data folder, so
-    Spark prunes the folders of other refreshes instead of reading them.
-    """
-    manifest = read_table(spark, f"{target}/manifest").select(
-        F.col("payroll_year").alias("_y"), F.col("refresh").alias("_r"))
-    data = spark.read.option("basePath", f"{target}/data").parquet(f"{target}/data")
-    data = data.withColumn("payroll_year", F.col("payroll_year").cast("int")).withColumn("r", F.col("r").cast("int"))
-    rows = data.join(manifest, data["payroll_year"].eqNullSafe(manifest["_y"]) & (data["r"] == manifest["_r"]),
-                     "left_semi")
-    return rows.select(*MART_COLUMNS)
+    """The mart as of the latest committed refresh."""
+    return read_partitions(spark, target, "payroll_year", MART_SCHEMA).select(*MART_SCHEMA.fieldNames())
 
 
 def _years_of(df: DataFrame, year) -> list[int | None]:
@@ -72,7 +51,6 @@ def refresh(payroll: DataFrame, branches: DataFrame, food_prices: DataFrame, cat
     collected to the driver to build the year filters, which Spark pushes
     down to the Parquet scans as ranges.
     """
-    spark = payroll.sparkSession
     years = sorted(set(_years_of(new_payroll, F.col("payroll_year")))
                    | set(_years_of(new_prices, F.year("date_from"))), key=lambda y: (y is None, y))
     if not years:
@@ -86,13 +64,9 @@ def refresh(payroll: DataFrame, branches: DataFrame, food_prices: DataFrame, cat
         price_ranges = price_ranges | F.col("date_from").between(dt.date(y, 1, 1), dt.date(y, 12, 31))
     w = marts.wage_by_branch_year(payroll.filter(in_years), branches)
     p = marts.price_panel(food_prices.filter(price_ranges), categories, regions)
-    current = read_table(spark, f"{target}/manifest")
-    step = max(committed_versions(spark, f"{target}/manifest")) + 1
-    written = _write_years(marts.wage_price_mart(w, p), target, step)
-    kept = current.join(written, current["payroll_year"].eqNullSafe(written["payroll_year"]), "left_anti")
-    replace_table(kept.unionByName(written), f"{target}/manifest")
+    write_partitions(marts.wage_price_mart(w, p), target, "payroll_year", "payroll_year")
     return years
 
 
 def exists_mart(spark: SparkSession, target: str) -> bool:
-    return exists(spark, f"{target}/manifest")
+    return bool(partitions(spark, target))
