@@ -80,125 +80,153 @@ class Panels:
 # Panels and marts
 
 def wage_by_branch_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wage panel W: mean gross wage per branch name and year, in whole units."""
     return Panels(spark, source_dir).wages
 
 
 def price_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean food price per food, region and calendar year, to two places."""
     return Panels(spark, source_dir).regional_prices
 
 
 def price_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price panel P: per food and year, the unweighted mean of the rounded regional means."""
     return Panels(spark, source_dir).prices
 
 
 def primary_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary mart rows (each wage beside every national price of its year), not stored."""
     p = Panels(spark, source_dir)
     return marts.wage_price_mart(p.wages, p.prices)
 
 
 def eligible_economies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-years with known GDP in 2000-2021 of countries that govern themselves."""
     return Panels(spark, source_dir).eligible
 
 
 def secondary_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secondary mart rows (year-on-year GDP growth of European countries), not stored."""
     return Panels(spark, source_dir).growth
 
 
 # Question 1: wages by branch
 
 def wage_growth_national_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National mean wage per year and its growth to the next listed year (rounded means)."""
     return wages.wage_growth_national_lead(Panels(spark, source_dir).wages)
 
 
 def wage_growth_national_matched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National wage growth over branches present in both years (unrounded means)."""
     return wages.wage_growth_national_matched(Panels(spark, source_dir).wages)
 
 
 def wage_growth_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total wage growth per branch over 21 years, largest first."""
     return wages.wage_growth_span(Panels(spark, source_dir).wages)
 
 
 def wage_yoy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year wage change per branch, labelled Increase, No change or Decrease."""
     return wages.wage_yoy_trend(Panels(spark, source_dir).wages)
 
 
 def wage_declines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branch-years whose wage fell; also registered as the temporary view wage_declines."""
     return Panels(spark, source_dir).declines()
 
 
 def wage_declines_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All wage declines, steepest first."""
     return wages.wage_declines_ranked(Panels(spark, source_dir).declines())
 
 
 def wage_declines_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of branches whose wage fell, per year."""
     return wages.wage_declines_per_year(Panels(spark, source_dir).declines())
 
 
 def wage_declines_per_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of declines per branch, most frequent first."""
     return wages.wage_declines_per_branch(Panels(spark, source_dir).declines())
 
 
 def wage_decline_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of consecutive decline years per branch, longest first."""
     return wages.wage_decline_streaks(Panels(spark, source_dir).declines())
 
 
 def wage_growth_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compound yearly wage growth per branch over 21 years."""
     return wages.wage_growth_cagr(Panels(spark, source_dir).wages)
 
 
 def wage_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each branch by wage within its year, and its change from the year before."""
     return wages.wage_rank_by_year(Panels(spark, source_dir).wages)
 
 
 def wage_dispersion_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of branch wages within each year: extremes, their ratio, coefficient of variation."""
     return wages.wage_dispersion_by_year(Panels(spark, source_dir).wages)
 
 
 def wage_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares wage trend per branch and its value for the year after its last."""
     return wages.wage_trend_forecast(Panels(spark, source_dir).wages)
 
 
 # Question 2 and 4: affordability and prices against wages
 
 def purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole units of milk and bread the national mean wage buys in 2006 and 2018."""
     p = Panels(spark, source_dir)
     return affordability.purchasing_power(p.wages, p.prices)
 
 
 def purchasing_power_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct unit counts of the purchasing-power answer, as one column."""
     p = Panels(spark, source_dir)
     return affordability.purchasing_power_values(affordability.purchasing_power(p.wages, p.prices))
 
 
 def wage_price_by_item_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded national wage beside each food's price per year; also the view wage_price_by_item_year."""
     return Panels(spark, source_dir).item_year()
 
 
 def price_wage_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food-years whose price growth beat national wage growth by more than 10 points."""
     return affordability.price_wage_gap(Panels(spark, source_dir).item_year())
 
 
 def price_wage_gap_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branch, food and year triples whose price growth beat the branch's wage growth by 10 points."""
     p = Panels(spark, source_dir)
     return affordability.price_wage_gap_by_branch(p.wages, p.prices)
 
 
 def affordability_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of every food each branch's mean wage buys, per year."""
     p = Panels(spark, source_dir)
     return affordability.affordability_panel(p.wages, p.prices)
 
 
 def affordability_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units the national wage bought of each food in its first and last comparable year."""
     p = Panels(spark, source_dir)
     return affordability.affordability_change(p.wages, p.prices)
 
 
 def food_basket_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly cost of one unit of every food priced in all comparable years."""
     p = Panels(spark, source_dir)
     return affordability.food_basket_cost(p.wages, p.prices)
 
 
 def basket_affordability_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many such baskets each branch's mean wage buys per year."""
     p = Panels(spark, source_dir)
     return affordability.basket_affordability_by_branch(p.wages, affordability.food_basket_cost(p.wages, p.prices))
 
@@ -206,69 +234,84 @@ def basket_affordability_by_branch(spark: SparkSession, source_dir: str) -> Data
 # Question 3: prices
 
 def price_lowest_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The single smallest one-year price change of any food between wage years."""
     return prices.price_lowest_yoy(Panels(spark, source_dir).prices_with_wages)
 
 
 def price_growth_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total price change of each food over 12 years, slowest first."""
     return prices.price_growth_span(Panels(spark, source_dir).prices_with_wages)
 
 
 def price_yoy_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year change of each food's mean price within each region."""
     return prices.price_yoy_by_region(Panels(spark, source_dir).regional_prices)
 
 
 def price_growth_span_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total price change of each food in each region over 12 years."""
     return prices.price_growth_span_by_region(Panels(spark, source_dir).regional_prices)
 
 
 def regional_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cheapest and dearest region of each food and year, and the spread."""
     return prices.regional_price_dispersion(Panels(spark, source_dir).regional_prices)
 
 
 def price_weekly_national(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National mean price of each food per observed week."""
     s = Sources(spark, source_dir)
     return prices.price_weekly_national(s.food_prices, s.food_categories)
 
 
 def price_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical ratio of a month's mean price to its year's mean, per food."""
     s = Sources(spark, source_dir)
     return prices.price_seasonality(s.food_prices, s.food_categories)
 
 
 def price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficient of variation of observed prices per food, region and year."""
     s = Sources(spark, source_dir)
     return prices.price_volatility(s.food_prices, s.food_categories, s.price_regions)
 
 
 def chained_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain-linked price index per food, restarting after each missing year."""
     return prices.chained_price_index(Panels(spark, source_dir).prices)
 
 
 def price_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares price trend per food and its value for the year after its last."""
     return prices.price_trend_forecast(Panels(spark, source_dir).prices)
 
 
 def price_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations more than three times above or below their cell's median."""
     s = Sources(spark, source_dir)
     return prices.price_anomalies(s.food_prices, s.food_categories, s.price_regions)
 
 
 def price_outlier_trim_iterative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price per cell after repeatedly dropping values beyond three standard deviations."""
     s = Sources(spark, source_dir)
     return prices.price_outlier_trim_iterative(s.food_prices, s.food_categories, s.price_regions)
 
 
 def price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of prices per food and year."""
     s = Sources(spark, source_dir)
     return prices.price_quantiles_approx(s.food_prices, s.food_categories)
 
 
 def outlet_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct outlets per region and year."""
     s = Sources(spark, source_dir)
     return prices.outlet_count_approx(s.food_prices, s.price_regions)
 
 
 def late_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations loaded more than 14 days after their week ended, per food and year."""
     s = Sources(spark, source_dir)
     return prices.late_price_rows(s.food_prices, s.food_categories)
 
@@ -276,67 +319,81 @@ def late_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # Question 5 and country panels
 
 def boom_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years in which the home country's GDP grew more than 5 %."""
     return economy.boom_years(Panels(spark, source_dir).growth)
 
 
 def gdp_wage_same_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National wage growth in each GDP boom year against the boom's growth."""
     p = Panels(spark, source_dir)
     return economy.gdp_wage_same_year(p.wages, p.growth)
 
 
 def gdp_wage_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National wage growth in the year after each GDP boom."""
     p = Panels(spark, source_dir)
     return economy.gdp_wage_next_year(p.wages, p.growth)
 
 
 def gdp_price_same_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each food's price growth in each GDP boom year."""
     p = Panels(spark, source_dir)
     return economy.gdp_price_same_year(p.prices_with_wages, p.growth)
 
 
 def gdp_price_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each food's price growth in the year after each GDP boom."""
     p = Panels(spark, source_dir)
     return economy.gdp_price_next_year(p.prices_with_wages, p.growth)
 
 
 def economies_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly country figures conformed: one row per country and year, conflicts flagged."""
     return Panels(spark, source_dir).conformed_economies
 
 
 def gdp_growth_all_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year GDP growth of every eligible country, from conformed figures."""
     return Panels(spark, source_dir).all_growth
 
 
 def gdp_growth_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean GDP growth per continent and year, with country and boom counts."""
     return economy.gdp_growth_by_continent(Panels(spark, source_dir).all_growth)
 
 
 def gdp_per_capita_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GDP per inhabitant per country and year, and its growth."""
     p = Panels(spark, source_dir)
     return economy.gdp_per_capita_panel(p.conformed_economies, p.src.countries)
 
 
 def gini_change_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in the Gini index between each country's first and last year with a figure."""
     p = Panels(spark, source_dir)
     return economy.gini_change_by_country(p.conformed_economies, p.src.countries)
 
 
 def country_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Economies names without an exact country match, and their match ignoring case."""
     s = Sources(spark, source_dir)
     return economy.country_match_report(s.economies, s.countries)
 
 
 def gdp_wage_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of home-country GDP growth with national wage growth, same and next year."""
     p = Panels(spark, source_dir)
     return economy.gdp_wage_correlation(p.wages, p.all_growth)
 
 
 def gdp_wage_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares line of national wage growth on GDP growth, same and next year."""
     p = Panels(spark, source_dir)
     return economy.gdp_wage_elasticity(p.wages, p.all_growth)
 
 
 def gdp_price_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food, correlation of GDP growth with price growth, same and next year."""
     p = Panels(spark, source_dir)
     return economy.gdp_price_lag_correlation(p.prices, p.all_growth)
 
@@ -344,41 +401,49 @@ def gdp_price_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame
 # Payroll detail and data quality
 
 def wage_by_branch_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean wage per branch, year, quarter and calculation basis."""
     s = Sources(spark, source_dir)
     return payroll.wage_by_branch_quarter(s.payroll, s.industry_branches)
 
 
 def headcount_by_branch_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean reported headcount per branch and year."""
     s = Sources(spark, source_dir)
     return payroll.headcount_by_branch_year(s.payroll, s.industry_branches)
 
 
 def payroll_bill_by_branch_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated yearly wage bill per branch."""
     p = Panels(spark, source_dir)
     head = payroll.headcount_by_branch_year(p.src.payroll, p.src.industry_branches)
     return payroll.payroll_bill_by_branch_year(p.wages, head)
 
 
 def wage_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of reported wages per branch and year."""
     s = Sources(spark, source_dir)
     return payroll.wage_quantiles_approx(s.payroll, s.industry_branches)
 
 
 def reporter_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct reporting employers per branch and year."""
     s = Sources(spark, source_dir)
     return payroll.reporter_count_approx(s.payroll, s.industry_branches)
 
 
 def branch_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payroll branch codes without a branch name, with their row counts."""
     s = Sources(spark, source_dir)
     return payroll.branch_code_coverage(s.payroll, s.industry_branches)
 
 
 def payroll_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: rows, exact re-deliveries, superseded revisions and current records."""
     return payroll.payroll_duplicate_report(Sources(spark, source_dir).payroll)
 
 
 def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wage panel from the latest published version of each payroll record."""
     s = Sources(spark, source_dir)
     return marts.wage_by_branch_year(payroll.latest_versions(s.payroll), s.industry_branches)
 
@@ -386,25 +451,31 @@ def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFra
 # Stored marts, answers and lookups
 
 def primary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the primary mart (staged, clustered by branch); return its stored rows."""
     target = publish.default_target(spark, source_dir, "marts/primary_build")
     return publish.build_primary_mart(Sources(spark, source_dir), target)
 
 
 def secondary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the secondary mart; return its stored rows."""
     target = publish.default_target(spark, source_dir, "marts/secondary_build")
     return publish.build_secondary_mart(Sources(spark, source_dir), target)
 
 
 def marts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.publish_marts(Sources(spark, source_dir), publish.default_target(spark, source_dir, "marts/published"))
+    """Build and store both marts; one row per table with its row count."""
+    target = publish.default_target(spark, source_dir, "marts/published")
+    return publish.publish_marts(Sources(spark, source_dir), target)
 
 
 def research_answers_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer the five questions, storing sixteen answers and two views; one row per output."""
     target = publish.default_target(spark, source_dir, "research")
     return publish.answer_research_questions(Sources(spark, source_dir), target)
 
 
 def branch_name_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branch names too long for a 70-character column."""
     return publish.branch_name_length_check(Sources(spark, source_dir).industry_branches)
 
 
@@ -414,6 +485,7 @@ LOOKUP_BRANCH = "Kancelářská podpora pro firmy, úřady, spolky, družstva a
 
 
 def mart_branch_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored primary-mart rows of one branch, read from the branch-clustered layout."""
     target = publish.default_target(spark, source_dir, "marts/lookup")
     publish.build_primary_mart(Sources(spark, source_dir), target)
     return publish.lookup_branch(spark, target, LOOKUP_BRANCH)
@@ -422,28 +494,33 @@ def mart_branch_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 # Ingest, validation and merges
 
 def payroll_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the payroll file, quarantining invalid rows; return the rejected rows with reasons."""
     s = Sources(spark, source_dir)
     target = publish.default_target(spark, source_dir, "ingest/payroll")
     return ingest.ingest_payroll(spark, [table_path(source_dir, "payroll")], s.payroll_codes, target)
 
 
 def prices_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the price file, quarantining invalid rows; return the rejected rows with reasons."""
     s = Sources(spark, source_dir)
     target = publish.default_target(spark, source_dir, "ingest/food_prices")
     return ingest.ingest_prices(spark, [table_path(source_dir, "food_prices")], s.food_categories, target)
 
 
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per table and reason, with their share of the input."""
     s = Sources(spark, source_dir)
     return ingest.validation_summary(s.payroll, s.payroll_codes, s.food_prices, s.food_categories)
 
 
 def payroll_revision_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the payroll rows into the current-state table; return the stored table."""
     target = publish.default_target(spark, source_dir, "payroll_current_by_id_bucket")
     return merge.merge_payroll_revisions(target, Sources(spark, source_dir).payroll)
 
 
 def prices_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the price rows into the observation history; return the stored table."""
     target = publish.default_target(spark, source_dir, "price_history_by_year")
     return merge.merge_price_observations(target, Sources(spark, source_dir).food_prices)
 
@@ -461,4 +538,5 @@ def economies_dedup_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 # Branch wage paths and robust prices
 
 def branch_wage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of branches whose yearly wage growth paths are alike (k-means)."""
     return clusters.branch_wage_clusters(Panels(spark, source_dir).wages)

@@ -11,6 +11,7 @@ run stopped part way and started again ends in the same state.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from wagebasket.sources.tables import Sources
 from wagebasket.storage.tables import read_table, remove_if_empty, remove_path, replace_table, too_long
 
 MART_BRANCH_LENGTH = 70
+ANSWER_WRITERS = 4
 
 
 def default_target(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -151,7 +153,11 @@ def answer_research_questions(src: Sources, target: str) -> DataFrame:
         "gdp_price_same_year": economy.gdp_price_same_year(pw, growth),
         "gdp_price_next_year": economy.gdp_price_next_year(pw, growth),
     }
-    stored = {name: store(name, df) for name, df in outputs.items()}
+    # The answers are independent small jobs; submitting them from a few threads lets Spark run them
+    # side by side instead of paying each job's start-up in turn.
+    with ThreadPoolExecutor(max_workers=ANSWER_WRITERS) as pool:
+        futures = {name: pool.submit(store, name, df) for name, df in outputs.items()}
+        stored = {name: f.result() for name, f in futures.items()}
     stored["wage_declines"] = declines
     stored["wage_price_by_item_year"] = item_year
     staging.clean()
