@@ -43,6 +43,9 @@ CASES = {
     "food_basket_cost": (jobs.food_basket_cost, affordability.FOOD_BASKET_COST_SQL),
     "basket_affordability_by_branch": (jobs.basket_affordability_by_branch,
                                        affordability.BASKET_AFFORDABILITY_BY_BRANCH_SQL),
+    "real_wage_index": (jobs.real_wage_index, affordability.REAL_WAGE_INDEX_SQL),
+    "branch_purchasing_power_change": (jobs.branch_purchasing_power_change,
+                                       affordability.BRANCH_PURCHASING_POWER_CHANGE_SQL),
     "price_lowest_yoy": (jobs.price_lowest_yoy, prices.PRICE_LOWEST_YOY_SQL),
     "price_growth_span": (jobs.price_growth_span, prices.PRICE_GROWTH_SPAN_SQL),
     "price_yoy_by_region": (jobs.price_yoy_by_region, prices.PRICE_YOY_BY_REGION_SQL),

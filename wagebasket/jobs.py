@@ -231,6 +231,18 @@ def basket_affordability_by_branch(spark: SparkSession, source_dir: str) -> Data
     return affordability.basket_affordability_by_branch(p.wages, affordability.food_basket_cost(p.wages, p.prices))
 
 
+def real_wage_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National mean wage in food baskets per year, indexed to 100 in the first comparable year."""
+    p = Panels(spark, source_dir)
+    return affordability.real_wage_index(p.wages, affordability.food_basket_cost(p.wages, p.prices))
+
+
+def branch_purchasing_power_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch and food, units bought in the first and last comparable year, and the change."""
+    p = Panels(spark, source_dir)
+    return affordability.branch_purchasing_power_change(p.wages, p.prices)
+
+
 # Question 3: prices
 
 def price_lowest_yoy(spark: SparkSession, source_dir: str) -> DataFrame:

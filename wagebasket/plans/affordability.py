@@ -180,6 +180,50 @@ def basket_affordability_by_branch(wages: DataFrame, cost: DataFrame) -> DataFra
         "branch", "payroll_year", WAGE, "basket_cost", div_round(WAGE, "basket_cost", 2).alias("baskets"))
 
 
+def real_wage_index(wages: DataFrame, cost: DataFrame) -> DataFrame:
+    """The national mean wage measured in food baskets, indexed to 100 in the first comparable year.
+
+    Comparable years have wages and a non-zero basket cost. The index compares
+    the exact quotients ``S / (n * C)`` (wage sum, branch count, basket cost),
+    cross-multiplied with the first year's so that the only division is the last.
+    The first year is attached with a window over the comparable years, one
+    row per calendar year.
+    """
+    sums = national_wage_sums(wages).filter(F.col("wage_n") > 0)
+    c = cost.filter(F.col("basket_cost").isNotNull() & (F.col("basket_cost") != 0))
+    years = sums.join(c.select("year", "basket_cost"), "year", "inner")
+    first = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    point = F.first(F.struct("wage_sum", "wage_n", "basket_cost")).over(first)
+    years = years.withColumn("_f", point)
+    s0, n0, c0 = F.col("_f.wage_sum"), F.col("_f.wage_n"), F.col("_f.basket_cost")
+    index = div_round(F.col("wage_sum") * n0 * c0 * 100, F.col("wage_n") * F.col("basket_cost") * s0, 2)
+    return years.select(
+        "year", div_round("wage_sum", "wage_n", 0).alias("avg_wage"), "basket_cost",
+        div_round(F.col("wage_sum"), F.col("wage_n") * F.col("basket_cost"), 2).alias("baskets"),
+        index.alias("real_wage_index"))
+
+
+def branch_purchasing_power_change(wages: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per branch and food: units bought in their first and last comparable year, and the change.
+
+    Comparable years have the branch's wage and a non-zero price of the food.
+    The change compares the exact quotients ``wage / price``.
+    """
+    w = wages.filter(F.col("branch").isNotNull() & F.col(WAGE).isNotNull())
+    p = prices.filter(F.col("foodstuff").isNotNull() & F.col("avg_price_year").isNotNull()
+                      & (F.col("avg_price_year") != 0)).select(
+        F.col("year").alias("payroll_year"), "foodstuff", "avg_price_year")
+    point = F.struct(F.col(WAGE).alias("w"), F.col("avg_price_year").alias("p"))
+    ends = w.join(p, "payroll_year", "inner").groupBy("branch", "foodstuff").agg(
+        F.min("payroll_year").alias("first_year"), F.max("payroll_year").alias("last_year"),
+        F.min_by(point, "payroll_year").alias("f"), F.max_by(point, "payroll_year").alias("l"))
+    wf, pf, wl, pl = F.col("f.w"), F.col("f.p"), F.col("l.w"), F.col("l.p")
+    return ends.select(
+        "branch", "foodstuff", "first_year", "last_year",
+        div_round(wf, pf, 0).alias("units_first"), div_round(wl, pl, 0).alias("units_last"),
+        div_round((wl * pf - wf * pl) * 100, wf * pl, 2).alias("change_pct"))
+
+
 # Reference SQL (DuckDB).
 
 _WP = f"w AS ({WAGE_BY_BRANCH_YEAR_SQL}), p AS ({PRICE_BY_YEAR_SQL})"
@@ -272,3 +316,31 @@ SELECT w.branch, w.payroll_year, w.avg_wage_per_branch, bc.basket_cost,
 FROM w JOIN bc ON bc.year = w.payroll_year
 WHERE w.branch IS NOT NULL AND w.avg_wage_per_branch IS NOT NULL AND bc.basket_cost IS NOT NULL AND bc.basket_cost <> 0
 """
+
+REAL_WAGE_INDEX_SQL = f"""
+WITH {_WP}, {_NAT}, bc AS ({FOOD_BASKET_COST_SQL}),
+y AS (SELECT nat.year, nat.s, nat.n, {cents('bc.basket_cost')} AS c, bc.basket_cost
+      FROM nat JOIN bc ON bc.year = nat.year WHERE nat.n > 0 AND bc.basket_cost IS NOT NULL AND bc.basket_cost <> 0),
+f AS (SELECT * FROM y ORDER BY year LIMIT 1)
+SELECT y.year, {round_div('y.s', 'y.n', 0)} AS avg_wage, y.basket_cost,
+       {round_div('y.s * 100', 'y.n * y.c', 2)} AS baskets,
+       {round_div('y.s * f.n * f.c * 100', 'y.n * y.c * f.s', 2)} AS real_wage_index
+FROM y, f
+"""
+
+BRANCH_PURCHASING_POWER_CHANGE_SQL = f"""
+WITH {_WP},
+j AS (SELECT w.branch, p.foodstuff, w.payroll_year, {cents('w.avg_wage_per_branch', 0)} AS wg,
+             {cents('p.avg_price_year')} AS pc
+      FROM w JOIN p ON p.year = w.payroll_year
+      WHERE w.branch IS NOT NULL AND w.avg_wage_per_branch IS NOT NULL AND p.foodstuff IS NOT NULL
+        AND p.avg_price_year IS NOT NULL AND p.avg_price_year <> 0),
+e AS (SELECT branch, foodstuff, min(payroll_year) AS first_year, max(payroll_year) AS last_year,
+             arg_min(wg, payroll_year) AS wf, arg_min(pc, payroll_year) AS pf,
+             arg_max(wg, payroll_year) AS wl, arg_max(pc, payroll_year) AS pl
+      FROM j GROUP BY branch, foodstuff)
+SELECT branch, foodstuff, first_year, last_year, {round_div('wf * 100', 'pf', 0)} AS units_first,
+       {round_div('wl * 100', 'pl', 0)} AS units_last,
+       {round_div('(wl * pf - wf * pl) * 100', 'wf * pl', 2)} AS change_pct
+FROM e
+"""
