@@ -46,9 +46,10 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     q_late = (late.writeStream.foreachBatch(write_late)
               .option("checkpointLocation", f"{checkpoint}/late").trigger(**trig).start())
 
-    on_time = named_food_rows(stream, categories).filter(F.col("loaded_at") <= close)
-    weekly = on_time.groupBy("food", F.col("date_from").alias("week_start")).agg(
-        F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n_obs"),
+    # Every row of a known food advances the arrival clock; only on-time rows enter the sums.
+    on_time = F.col("loaded_at") <= close
+    weekly = named_food_rows(stream, categories).groupBy("food", F.col("date_from").alias("week_start")).agg(
+        F.sum(F.when(on_time, F.col("value"))).alias("value_sum"), F.count_if(on_time).alias("n_obs"),
         F.max(close).alias("closes_at"), F.max("loaded_at").alias("last_loaded"))
     keys = ["food", "week_start"]
 
@@ -75,10 +76,16 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
 
 
 def read_weekly_index(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, f"{target}/weekly").select(
+    return read_table(spark, f"{target}/weekly").filter(F.col("n_obs") > 0).select(
         "food", "week_start", div_round("value_sum", "n_obs", 2).alias("avg_price"), "n_obs")
 
 
+def read_closed_weeks(spark: SparkSession, target: str) -> DataFrame:
+    """Weeks already closed, with the micro-batch that closed them."""
+    return read_table(spark, f"{target}/weekly").filter(F.col("closed_in_batch").isNotNull()).select(
+        "food", "week_start", "closed_in_batch")
+
+
 def read_late_rows(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{target}/late")
 
