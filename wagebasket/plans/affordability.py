@@ -76,7 +76,12 @@ def price_wage_gap(item_year: DataFrame, threshold: float = 10) -> DataFrame:
 
 
 def price_wage_gap_by_branch(wages: DataFrame, prices: DataFrame, threshold: float = 10) -> DataFrame:
-    """Branch, food and year triples whose price growth beats the branch's wage growth."""
+    """Branch, food and year triples whose price growth beats the branch's wage growth.
+
+    The threshold test refers to both sides, so Catalyst evaluates it inside
+    the join on year: candidate pairs that fail it are never materialised.
+    Both sides are small panels (branches x years, foods x years).
+    """
     w = prior(wages, ["branch"], "payroll_year", [WAGE]).select(
         "branch", "payroll_year", WAGE, pct_change(WAGE, f"prev_{WAGE}").alias("salary_raise"))
     p = prior(prices, ["foodstuff"], "year", ["avg_price_year"]).select(
