@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from wagebasket.session import SESSION_SETTINGS
+from wagebasket.session import SESSION_SETTINGS, STARTUP_SETTINGS
 
 
 def data_root() -> str:
@@ -19,7 +19,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
-    for k, v in SESSION_SETTINGS.items():
+    for k, v in {**STARTUP_SETTINGS, **SESSION_SETTINGS}.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -19,12 +19,19 @@ SESSION_SETTINGS = {
 }
 
 
+# Settings fixed when the application starts: checkpoints that no DataFrame refers to any more (the
+# rounds of an iterative job, size-checked broadcast sides) are deleted by Spark's cleaner.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wagebasket", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **conf}.items():
+    for key, value in {**STARTUP_SETTINGS, **SESSION_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_settings(spark)
