@@ -18,7 +18,7 @@ Partition values are integers (years, hash buckets); NULL is allowed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,7 @@ def read_partitions(spark: SparkSession, target: str, column: str, schema: T.Str
 
     The manifest holds one row per partition, so its folders are listed on
     the driver and read directly: folders of older writes are never scanned.
+    ``schema`` gives the columns (with or without ``column``) and their types.
     """
     root = f"{target.rstrip('/')}/data"
     wanted = None if only is None else set(only)
@@ -64,9 +65,38 @@ def read_partitions(spark: SparkSession, target: str, column: str, schema: T.Str
     return data.select(*[F.col(f.name).cast(f.dataType) for f in full])
 
 
-def write_partitions(df: DataFrame, target: str, column: str, layout: str = "") -> list[int | None]:
+def keys_match(left: DataFrame, right: DataFrame, keys) -> Column:
+    """Equality of ``keys`` between two DataFrames, NULL matching NULL."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def touched_values(df: DataFrame, column: str) -> list[int | None]:
+    """The partition values present in ``df``; a short list, one entry per partition."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def upsert_partitions(target: str, updates: DataFrame, keys, column: str, layout: str = "") -> None:
+    """Replace the rows of ``target`` whose keys appear in ``updates``; touch only their partitions.
+
+    ``updates`` carries the partition ``column``, which must be a function of the keys.
+    """
+    spark = updates.sparkSession
+    touched = touched_values(updates, column)
+    current = read_partitions(spark, target, column, updates.schema, only=touched)
+    rows = current.join(updates, keys_match(current, updates, keys), "left_anti").unionByName(
+        updates.select(*current.columns))
+    write_partitions(rows, target, column, layout)
+
+
+def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
+                     replace: list[int | None] | None = None) -> list[int | None]:
     """Replace the partitions of ``target`` present in ``df``; return their values.
 
+    Partitions listed in ``replace`` but absent from ``df`` are emptied.
     ``layout`` names how partition values are derived (for example the number
     of hash buckets); it is recorded in the manifest, and a write with another
     layout is refused, since its partitions would not line up with the stored ones.
@@ -88,7 +118,8 @@ def write_partitions(df: DataFrame, target: str, column: str, layout: str = "")
         if status.isDirectory() and name.startswith(f"{column}="):
             value = name.split("=", 1)[1]
             written.append(None if value == NULL_PARTITION else int(value))
-    kept = [(v, w) for v, w in partitions(spark, target) if v not in set(written)]
+    dropped = set(written) | set(replace or [])
+    kept = [(v, w) for v, w in partitions(spark, target) if v not in dropped]
     rows = kept + [(v, step) for v in written]
     manifest = spark.createDataFrame([(v, w, layout) for v, w in rows], "part int, write int, layout string")
     replace_table(manifest.coalesce(1), _manifest(target))

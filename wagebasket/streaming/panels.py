@@ -3,7 +3,9 @@
 The streaming aggregate keeps the running sum and count of every panel cell
 in Spark's state store, checkpointed with the query, and emits the cells a
 micro-batch changed (``update`` mode). Each emitted batch is upserted into a
-stored table by key. Because the upsert writes totals, not increments,
+stored table by key; the table is partitioned by year (see
+``wagebasket.storage.partitioned``), so a micro-batch reads and rewrites
+only the years it touches. Because the upsert writes totals, not increments,
 replaying a batch after a restart writes the same rows again, so nothing is
 counted twice, and rows arriving in any order or batch split end in the same
 totals. No watermark is set: a late row for an old year updates that year.
@@ -15,37 +17,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.functions.columns import div_round
 from wagebasket.plans.marts import WAGE_VALUE_TYPE, branch_rows, priced_rows
-from wagebasket.storage.tables import exists, read_table, replace_table
+from wagebasket.storage.partitioned import read_partitions, upsert_partitions
 
+# Partition column of the stream-maintained tables: the calendar year of a row's key.
+PART = "part_year"
 
-def keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+WAGE_PANEL = T.StructType([
+    T.StructField("branch", T.StringType()), T.StructField("payroll_year", T.IntegerType()),
+    T.StructField("avg_wage_per_branch", T.DecimalType(18, 0))])
+PRICE_PANEL = T.StructType([
+    T.StructField("food", T.StringType()), T.StructField("year", T.IntegerType()),
+    T.StructField("region", T.StringType()), T.StructField("avg_price", T.DecimalType(18, 2))])
 
 
-def upsert(target: str, updates: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the rows of ``target`` whose keys appear in ``updates`` (NULL keys match NULL)."""
-    spark = updates.sparkSession
-    rows = updates
-    if exists(spark, target):
-        current = read_table(spark, target)
-        rows = current.join(updates, keys_match(current, updates, keys), "left_anti").unionByName(updates)
-    replace_table(rows, target)
-
-
-def _start(totals: DataFrame, target: str, checkpoint: str, keys: Sequence[str], finish,
+def _start(totals: DataFrame, target: str, checkpoint: str, keys: Sequence[str], year: Column, finish,
            trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(target, finish(batch), keys)
+        upsert_partitions(target, finish(batch).withColumn(PART, year), keys, PART, "year")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -62,11 +57,11 @@ def start_wage_panel(stream: DataFrame, branches: DataFrame, target: str, checkp
     def finish(batch: DataFrame) -> DataFrame:
         return batch.withColumn("avg_wage_per_branch", div_round("value_sum", "year_n", 0))
 
-    return _start(totals, target, checkpoint, ["branch", "payroll_year"], finish, trigger)
+    return _start(totals, target, checkpoint, ["branch", "payroll_year"], F.col("payroll_year"), finish, trigger)
 
 
 def read_wage_panel(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).select("branch", "payroll_year", "avg_wage_per_branch")
+    return read_partitions(spark, target, PART, WAGE_PANEL).select(*WAGE_PANEL.fieldNames())
 
 
 def start_price_panel(stream: DataFrame, categories: DataFrame, regions: DataFrame, target: str,
@@ -79,8 +74,8 @@ def start_price_panel(stream: DataFrame, categories: DataFrame, regions: DataFra
     def finish(batch: DataFrame) -> DataFrame:
         return batch.withColumn("avg_price", div_round("value_sum", "year_n", 2))
 
-    return _start(totals, target, checkpoint, ["food", "year", "region"], finish, trigger)
+    return _start(totals, target, checkpoint, ["food", "year", "region"], F.col("year"), finish, trigger)
 
 
 def read_price_panel(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).select("food", "year", "region", "avg_price")
+    return read_partitions(spark, target, PART, PRICE_PANEL).select(*PRICE_PANEL.fieldNames())

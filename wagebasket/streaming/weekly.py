@@ -3,21 +3,38 @@
 Both read observations in arrival (``loaded_at``) order. A streaming aggregate
 keeps running sums per week in checkpointed state; each micro-batch's changed
 weeks are merged into stored tables by key, which makes a replayed batch
-harmless.
+harmless. The tables are partitioned by the year of the week, so a
+micro-batch reads and rewrites only the years it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.functions.columns import div_round, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.plans.marts import priced_rows
 from wagebasket.plans.prices import named_food_rows
-from wagebasket.storage.tables import exists, read_table, replace_table
-from wagebasket.streaming.panels import keys_match, upsert
+from wagebasket.storage.partitioned import (keys_match, partitions, read_partitions, touched_values,
+                                            upsert_partitions, write_partitions)
+from wagebasket.streaming.panels import PART
+
+WEEKLY = T.StructType([
+    T.StructField("food", T.StringType()), T.StructField("week_start", T.DateType()),
+    T.StructField("value_sum", T.DecimalType(28, 2)), T.StructField("n_obs", T.LongType()),
+    T.StructField("closes_at", T.TimestampType()), T.StructField("last_loaded", T.TimestampType()),
+    T.StructField("closed_in_batch", T.LongType())])
+REGIONAL_WEEKLY = T.StructType([
+    T.StructField("food", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("week_start", T.DateType()), T.StructField("value_sum", T.DecimalType(28, 2)),
+    T.StructField("n_obs", T.LongType()), T.StructField("avg_price", T.DecimalType(18, 2))])
+ALERTS = T.StructType([
+    T.StructField("food", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("week_start", T.DateType()), T.StructField("avg_price", T.DecimalType(18, 2)),
+    T.StructField("prev_avg_price", T.DecimalType(18, 2)), T.StructField("change_pct", T.DecimalType(18, 2))])
 
 
 def closing_time(max_delay_days: int):
@@ -25,6 +42,10 @@ def closing_time(max_delay_days: int):
     return F.to_timestamp(F.date_add("date_to", max_delay_days))
 
 
+def _week_year(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, F.year("week_start"))
+
+
 def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, checkpoint: str,
                        max_delay_days: int = 14, trigger: dict | None = None) -> list[StreamingQuery]:
     """National weekly mean price per food, each week closed ``max_delay_days`` after it ends.
@@ -33,8 +54,9 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     week closed) to ``{target}/late``, keyed by micro-batch so a replay
     rewrites the same folder. The other aggregates on-time rows per food and
     week into ``{target}/weekly``; once the arrival clock (the latest
-    ``loaded_at`` seen) passes a week's closing time, the week is marked
-    closed in the batch that closed it and is never changed again.
+    ``loaded_at`` seen, late rows included) passes a week's closing time, the
+    week is marked closed in the batch that closed it and is never changed
+    again.
     """
     trig = trigger or {"availableNow": True}
     close = closing_time(max_delay_days)
@@ -56,19 +78,21 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     def write_weekly(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         path = f"{target}/weekly"
-        updates = batch.withColumn("closed_in_batch", F.lit(None).cast("long"))
-        if exists(spark, path):
-            current = read_table(spark, path)
-            closed = current.filter(F.col("closed_in_batch").isNotNull())
-            updates = updates.join(closed, keys_match(updates, closed, keys), "left_anti")
-        upsert(path, updates, keys)
+        updates = _week_year(batch.withColumn("closed_in_batch", F.lit(None).cast("long")))
+        closed = read_partitions(spark, path, PART, WEEKLY, only=touched_values(updates, PART)).filter(
+            F.col("closed_in_batch").isNotNull())
+        updates = updates.join(closed, keys_match(updates, closed, keys), "left_anti")
+        upsert_partitions(path, updates, keys, PART, "year(week_start)")
         clock = batch.agg(F.max("last_loaded")).first()[0]
-        if clock is not None:
-            rows = read_table(spark, path)
-            closing = F.col("closed_in_batch").isNull() & (F.col("closes_at") < F.lit(clock))
-            replace_table(rows.withColumn("closed_in_batch",
-                                          F.when(closing, F.lit(batch_id)).otherwise(F.col("closed_in_batch"))),
-                          path)
+        if clock is None:
+            return
+        closing = F.col("closed_in_batch").isNull() & (F.col("closes_at") < F.lit(clock))
+        years = touched_values(read_partitions(spark, path, PART, WEEKLY).filter(closing), PART)
+        if years:
+            rows = read_partitions(spark, path, PART, WEEKLY, only=years)
+            marked = rows.withColumn("closed_in_batch",
+                                     F.when(closing, F.lit(batch_id)).otherwise(F.col("closed_in_batch")))
+            write_partitions(marked, path, PART, "year(week_start)")
 
     q_weekly = (weekly.writeStream.outputMode("update").foreachBatch(write_weekly)
                 .option("checkpointLocation", f"{checkpoint}/weekly").trigger(**trig).start())
@@ -76,14 +100,14 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
 
 
 def read_weekly_index(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, f"{target}/weekly").filter(F.col("n_obs") > 0).select(
+    return read_partitions(spark, f"{target}/weekly", PART, WEEKLY).filter(F.col("n_obs") > 0).select(
         "food", "week_start", div_round("value_sum", "n_obs", 2).alias("avg_price"), "n_obs")
 
 
 def read_closed_weeks(spark: SparkSession, target: str) -> DataFrame:
     """Weeks already closed, with the micro-batch that closed them."""
-    return read_table(spark, f"{target}/weekly").filter(F.col("closed_in_batch").isNotNull()).select(
-        "food", "week_start", "closed_in_batch")
+    return read_partitions(spark, f"{target}/weekly", PART, WEEKLY).filter(
+        F.col("closed_in_batch").isNotNull()).select("food", "week_start", "closed_in_batch")
 
 
 def read_late_rows(spark: SparkSession, target: str, schema) -> DataFrame:
@@ -107,12 +131,16 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        means = f"{target}/weekly"
-        upsert(means, batch.withColumn("avg_price", div_round("value_sum", "n_obs", 2)), keys)
-        m = read_table(spark, means)
-        touched = (batch.select(*keys)
-                   .unionByName(batch.select("food", "region", F.date_add("week_start", 7).alias("week_start")))
-                   .distinct())
+        means, alerts = f"{target}/weekly", f"{target}/alerts"
+        upsert_partitions(means, _week_year(batch.withColumn("avg_price", div_round("value_sum", "n_obs", 2))),
+                          keys, PART, "year(week_start)")
+        touched = _week_year(batch.select(*keys).unionByName(
+            batch.select("food", "region", F.date_add("week_start", 7).alias("week_start"))).distinct())
+        years = touched_values(touched, PART)
+        # The weeks before the touched ones may lie in the previous year.
+        m = read_partitions(spark, means, PART, REGIONAL_WEEKLY,
+                            only=sorted({y for y in years} | {y - 1 for y in years if y is not None},
+                                        key=lambda y: (y is None, y)))
         cur = m.join(touched, keys_match(m, touched, keys), "left_semi")
         prev = m.select(F.col("food").alias("_f"), F.col("region").alias("_r"),
                         F.col("week_start").alias("_w"), F.col("avg_price").alias("prev_avg_price"))
@@ -122,8 +150,7 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
                  .select(*keys, "avg_price", "prev_avg_price",
                          pct_change("avg_price", "prev_avg_price").alias("change_pct"))
                  .filter(F.abs("change_pct") > threshold_pct))
-        alerts = f"{target}/alerts"
-        old = read_table(spark, alerts) if exists(spark, alerts) else fresh.limit(0)
+        old = read_partitions(spark, alerts, PART, ALERTS, only=years).drop(PART)
         old_touched = old.join(touched, keys_match(old, touched, keys), "left_semi")
         withdrawn = old_touched.join(fresh, keys_match(old_touched, fresh, keys), "left_anti")
         raised = fresh.join(old_touched, keys_match(fresh, old_touched, keys), "left_anti")
@@ -132,15 +159,14 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
                .withColumn("batch_id", F.lit(batch_id)))
         log.write.mode("overwrite").parquet(f"{target}/alert_log/batch={batch_id}")
         kept = old.join(touched, keys_match(old, touched, keys), "left_anti")
-        replace_table(kept.unionByName(fresh), alerts)
+        write_partitions(_week_year(kept.unionByName(fresh)), alerts, PART, "year(week_start)", replace=years)
 
     return (weekly.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, f"{target}/alerts").select(
-        "food", "region", "week_start", "avg_price", "prev_avg_price", "change_pct")
+    return read_partitions(spark, f"{target}/alerts", PART, ALERTS).select(*ALERTS.fieldNames())
 
 
 # Reference SQL (DuckDB): the final state each stream must reach once all rows have arrived.
