@@ -102,7 +102,8 @@ def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
     layout is refused, since its partitions would not line up with the stored ones.
     """
     spark = df.sparkSession
-    stored = {r["layout"] for r in _manifest_rows(spark, target)}
+    current = _manifest_rows(spark, target)
+    stored = {r["layout"] for r in current}
     if stored and stored != {layout}:
         raise LayoutMismatch(f"{target} is partitioned as {sorted(stored)}, not {layout!r}")
     versions = committed_versions(spark, _manifest(target))
@@ -119,7 +120,7 @@ def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
             value = name.split("=", 1)[1]
             written.append(None if value == NULL_PARTITION else int(value))
     dropped = set(written) | set(replace or [])
-    kept = [(v, w) for v, w in partitions(spark, target) if v not in dropped]
+    kept = [(r["part"], r["write"]) for r in current if r["part"] not in dropped]
     rows = kept + [(v, step) for v in written]
     manifest = spark.createDataFrame([(v, w, layout) for v, w in rows], "part int, write int, layout string")
     replace_table(manifest.coalesce(1), _manifest(target))
