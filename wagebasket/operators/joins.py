@@ -12,7 +12,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` checkpointed, and marked for broadcast when it has at most ``max_rows`` rows.
+    """``small`` checkpointed, and marked for broadcast when it has at most ``max_rows`` rows."""
+    return counted_broadcast(small, max_rows)[0]
+
+
+def counted_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """``small`` checkpointed and its row count; broadcast-marked when the count is at most ``max_rows``.
 
     Catalyst cannot size an aggregate before it runs, so a join to per-group
     results would shuffle the large side. Checkpointing the small side first
@@ -21,4 +26,5 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     shared_dir(small.sparkSession)
     small = small.checkpoint()
-    return F.broadcast(small) if small.count() <= max_rows else small
+    n = small.count()
+    return (F.broadcast(small) if n <= max_rows else small), n

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, mean, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
-from wagebasket.operators.joins import checked_broadcast
+from wagebasket.operators.joins import checked_broadcast, counted_broadcast
 from wagebasket.operators.panel import prior
 from wagebasket.session import shared_dir
 from wagebasket.plans.marts import PRICE_BY_REGION_YEAR_SQL, PRICE_BY_YEAR_SQL, WAGE_BY_BRANCH_YEAR_SQL, priced_rows
@@ -201,9 +201,9 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
         judged = _join_cells(active, sums, keys, "inner")
         spread = F.col("n") * F.col("value") - F.col("s")
         variance_n2 = F.col("n") * F.col("q") - F.col("s") * F.col("s")
-        dropped = checked_broadcast(judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
-                                    .select(*keys, "value"))
-        if dropped.isEmpty():
+        dropped, n_dropped = counted_broadcast(judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
+                                               .select(*keys, "value"))
+        if n_dropped == 0:
             break
         kept = _join_cells(kept, dropped, keys + ["value"], "left_anti").checkpoint()
         active = _join_cells(kept, dropped.select(*keys).distinct(), keys, "left_semi")
