@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.functions.columns import decimal, div_round, growth_of_means, mean, pct_change, trend_label
+from wagebasket.functions.columns import div_round, growth_of_means, mean, pct_change, trend_label
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.operators.panel import prior
 from wagebasket.plans.marts import WAGE_BY_BRANCH_YEAR_SQL

@@ -18,7 +18,7 @@ from wagebasket.functions.columns import div_round, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.plans.marts import priced_rows
 from wagebasket.plans.prices import named_food_rows
-from wagebasket.storage.partitioned import (keys_match, partitions, read_partitions, touched_values,
+from wagebasket.storage.partitioned import (keys_match, read_partitions, touched_values,
                                             upsert_partitions, write_partitions)
 from wagebasket.streaming.panels import PART
 
