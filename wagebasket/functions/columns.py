@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def decimal(places: int, precision: int = 18) -> T.DecimalType:
+    """The decimal type with ``places`` fractional digits used for outputs."""
     return T.DecimalType(precision, places)
 
 

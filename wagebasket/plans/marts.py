@@ -71,6 +71,7 @@ def price_panel(food_prices: DataFrame, categories: DataFrame, regions: DataFram
 
 
 def wage_years(wages: DataFrame) -> DataFrame:
+    """The distinct non-NULL years of the wage panel, as ``year``."""
     return wages.select(F.col("payroll_year").alias("year")).filter(F.col("year").isNotNull()).distinct()
 
 

@@ -69,4 +69,5 @@ def refresh(payroll: DataFrame, branches: DataFrame, food_prices: DataFrame, cat
 
 
 def exists_mart(spark: SparkSession, target: str) -> bool:
+    """Whether a refreshable mart has been stored under ``target``."""
     return bool(partitions(spark, target))

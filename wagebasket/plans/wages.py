@@ -105,16 +105,19 @@ def wage_declines(wages: DataFrame) -> DataFrame:
 
 
 def wage_declines_ranked(declines: DataFrame) -> DataFrame:
+    """All declines, steepest first, then by branch and year."""
     return (declines.select("branch", F.col("cur_year").alias("year"), "salary_decrease_pct")
             .orderBy("salary_decrease_pct", "branch", "year"))
 
 
 def wage_declines_per_year(declines: DataFrame) -> DataFrame:
+    """Number of declining branches per year; years without a decline are absent."""
     return (declines.groupBy(F.col("cur_year").alias("year"))
             .agg(F.count(F.lit(1)).alias("count_of_branches_with_salary_decrease")))
 
 
 def wage_declines_per_branch(declines: DataFrame) -> DataFrame:
+    """Number of declines per branch, most frequent first."""
     return (declines.groupBy("branch")
             .agg(F.count(F.lit(1)).alias("frequency_of_salary_decrease_in_branch"))
             .orderBy(F.desc("frequency_of_salary_decrease_in_branch")))
@@ -152,6 +155,7 @@ def wage_growth_cagr(wages: DataFrame, span: int = 21) -> DataFrame:
 
 
 def ranked_wages(wages: DataFrame) -> DataFrame:
+    """W rows with a branch, a year and a wage: the rows that can be ranked and compared."""
     return wages.filter(F.col("branch").isNotNull() & F.col("payroll_year").isNotNull() & F.col(WAGE).isNotNull())
 
 

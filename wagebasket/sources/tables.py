@@ -10,6 +10,7 @@ from wagebasket.sources.schemas import SCHEMAS
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of source table ``name`` in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path object and the JVM view (for listing and renames)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -37,11 +38,13 @@ def committed_versions(spark: SparkSession, target: str) -> list[int]:
 
 
 def current_path(spark: SparkSession, target: str) -> str | None:
+    """Folder of the latest committed version of ``target``, or None."""
     versions = committed_versions(spark, target)
     return f"{target.rstrip('/')}/v={versions[-1]}" if versions else None
 
 
 def exists(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` has a committed version."""
     return current_path(spark, target) is not None
 
 
@@ -97,5 +100,6 @@ def enforce_max_length(df: DataFrame, column: str, n: int = 70) -> DataFrame:
 
 
 def too_long(c: Column | str, n: int) -> Column:
+    """True for non-NULL text longer than ``n`` characters (not bytes)."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & (F.char_length(c) > n)

@@ -61,6 +61,7 @@ def start_wage_panel(stream: DataFrame, branches: DataFrame, target: str, checkp
 
 
 def read_wage_panel(spark: SparkSession, target: str) -> DataFrame:
+    """The stream-maintained wage panel as it stands."""
     return read_partitions(spark, target, PART, WAGE_PANEL).select(*WAGE_PANEL.fieldNames())
 
 
@@ -78,4 +79,5 @@ def start_price_panel(stream: DataFrame, categories: DataFrame, regions: DataFra
 
 
 def read_price_panel(spark: SparkSession, target: str) -> DataFrame:
+    """The stream-maintained regional price panel as it stands."""
     return read_partitions(spark, target, PART, PRICE_PANEL).select(*PRICE_PANEL.fieldNames())

@@ -100,6 +100,7 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
 
 
 def read_weekly_index(spark: SparkSession, target: str) -> DataFrame:
+    """The weekly index: weeks with at least one on-time observation, closed or still open."""
     return read_partitions(spark, f"{target}/weekly", PART, WEEKLY).filter(F.col("n_obs") > 0).select(
         "food", "week_start", div_round("value_sum", "n_obs", 2).alias("avg_price"), "n_obs")
 
@@ -111,6 +112,7 @@ def read_closed_weeks(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_late_rows(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The observations set aside because they arrived after their week closed."""
     return spark.read.schema(schema).parquet(f"{target}/late")
 
 
@@ -166,6 +168,7 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts standing after the latest micro-batch."""
     return read_partitions(spark, f"{target}/alerts", PART, ALERTS).select(*ALERTS.fieldNames())
 
 
