@@ -113,3 +113,17 @@ def test_late_row_can_withdraw_a_price_jump_alert(spark):
     assert weekly.read_alerts(spark, f"{scratch}/out").count() == 0
     log = spark.read.parquet(f"{scratch}/out/alert_log").orderBy("batch_id").collect()
     assert [(r.event, r.change_pct) for r in log] == [("raised", D("30.00")), ("withdrawn", D("30.00"))]
+
+
+def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
+    from compare import spark_rows
+    from conftest import data_root
+    from wagebasket import jobs
+    folder = f"{data_root()}/odd"
+    utc = spark_rows(jobs.late_price_rows(spark, folder))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = spark_rows(jobs.late_price_rows(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other and sum(utc.values()) > 0

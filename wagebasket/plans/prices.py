@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wagebasket.functions.columns import decimal, mean, pct_change
+from wagebasket.functions.columns import decimal, mean, pct_change, utc_day_start, utc_days_after
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.operators.joins import checked_broadcast, counted_broadcast
 from wagebasket.operators.panel import prior
@@ -255,8 +255,8 @@ def late_price_rows(food_prices: DataFrame, categories: DataFrame, max_delay_day
     """Observations loaded more than ``max_delay_days`` after their week ended, per food and year."""
     foods = categories.select(F.col("code").alias("category_code"), F.col("name").alias("food"))
     rows = food_prices.join(foods, "category_code", "left")
-    late = F.col("loaded_at") > F.to_timestamp(F.date_add("date_to", max_delay_days))
-    delay = F.datediff(F.to_date("loaded_at"), F.col("date_to"))
+    late = F.col("loaded_at") > utc_day_start("date_to", max_delay_days)
+    delay = utc_days_after("loaded_at", "date_to")
     stats = rows.groupBy("food", F.year("date_from").alias("year")).agg(
         F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_rows"),
         F.max(F.when(late, delay)).cast("int").alias("max_delay_days_seen"))

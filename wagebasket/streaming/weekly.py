@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wagebasket.functions.columns import div_round, pct_change
+from wagebasket.functions.columns import div_round, pct_change, utc_day_start
 from wagebasket.functions.sqltext import cents, pct, round_div
 from wagebasket.plans.marts import priced_rows
 from wagebasket.plans.prices import named_food_rows
@@ -39,7 +39,7 @@ ALERTS = T.StructType([
 
 def closing_time(max_delay_days: int):
     """When the week of a row closes: ``max_delay_days`` after the start of its ``date_to`` (UTC)."""
-    return F.to_timestamp(F.date_add("date_to", max_delay_days))
+    return utc_day_start("date_to", max_delay_days)
 
 
 def _week_year(df: DataFrame) -> DataFrame:
