@@ -40,7 +40,12 @@ PRICE_PANEL = T.StructType([
 def _start(totals: DataFrame, target: str, checkpoint: str, keys: Sequence[str], year: Column, finish,
            trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(target, finish(batch).withColumn(PART, year), keys, PART, "year")
+        # The micro-batch is used twice (touched years, rows); keep it instead of recomputing it.
+        batch.persist()
+        try:
+            upsert_partitions(target, finish(batch).withColumn(PART, year), keys, PART, "year")
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

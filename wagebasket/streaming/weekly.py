@@ -76,6 +76,13 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     keys = ["food", "week_start"]
 
     def write_weekly(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _merge_weeks(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge_weeks(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         path = f"{target}/weekly"
         updates = _week_year(batch.withColumn("closed_in_batch", F.lit(None).cast("long")))
@@ -132,6 +139,13 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
     keys = ["food", "region", "week_start"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _merge_alerts(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge_alerts(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         means, alerts = f"{target}/weekly", f"{target}/alerts"
         upsert_partitions(means, _week_year(batch.withColumn("avg_price", div_round("value_sum", "n_obs", 2))),
