@@ -5,6 +5,14 @@ keeps running sums per week in checkpointed state; each micro-batch's changed
 weeks are merged into stored tables by key, which makes a replayed batch
 harmless. The tables are partitioned by the year of the week, so a
 micro-batch reads and rewrites only the years it touches.
+
+The weekly index does not use an event-time watermark: whether a row is on
+time is decided by the row alone (loaded no later than its week's closing
+time), so the result cannot depend on how arrivals are cut into micro-batches,
+and the weeks still open when the input ends belong to the result too. A
+watermark in append mode would drop rows by batch progress and never emit
+those last weeks. The arrival clock (latest ``loaded_at`` seen) only marks
+weeks closed.
 """
 
 from __future__ import annotations
