@@ -6,7 +6,7 @@ gaps, and wages that may be NULL or zero.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -79,3 +79,23 @@ def test_staged_mean_counts_null_values_as_zero(spark, values):
         exact = sum(known) / len(values)
         assert abs(got - exact) <= Decimal("0.5")
         assert got == exact.quantize(Decimal(1), rounding="ROUND_HALF_UP")
+
+
+money = st.decimals(min_value=Decimal("-9999999999999.99"), max_value=Decimal("9999999999999.99"), places=2,
+                    allow_nan=False, allow_infinity=False)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(money, money), min_size=1, max_size=20), places=st.sampled_from([0, 2]))
+def test_div_round_is_exact_half_away_from_zero(spark, pairs, places):
+    from wagebasket.functions.columns import div_round
+    # Include exact half-way cases: n / d = k + 0.5 units.
+    pairs = pairs + [(Decimal("0.05"), Decimal("0.10")), (Decimal("-2.50"), Decimal("2.00")), (Decimal("1.005"), 1)]
+    df = spark.createDataFrame([(n, Decimal(d)) for n, d in pairs], "n decimal(18,3), d decimal(18,2)")
+    got = [r.q for r in df.select(div_round("n", "d", places, scale=3).alias("q")).collect()]
+    unit = Decimal(1).scaleb(-places)
+    with localcontext() as ctx:
+        ctx.prec = 60
+        want = [None if Decimal(d) == 0 else (Decimal(n) / Decimal(d)).quantize(unit, rounding="ROUND_HALF_UP")
+                for n, d in pairs]
+    assert got == want

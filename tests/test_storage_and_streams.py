@@ -157,3 +157,18 @@ def test_merge_refuses_another_bucket_layout(spark, scratch):
     merge.merge_payroll_revisions(scratch, src.payroll, buckets=8)
     with pytest.raises(LayoutMismatch):
         merge.merge_payroll_revisions(scratch, src.payroll, buckets=4)
+
+
+def test_ingest_a_folder_of_deliveries_file_by_file(spark, scratch):
+    src = Sources(spark, f"{data_root()}/odd")
+    cut = F.col("published_at") < F.lit("2012-01-01").cast("timestamp")
+    src.payroll.filter(cut).coalesce(1).write.parquet(f"{scratch}/in/part_a")
+    first = ingest.ingest_payroll(spark, ingest.files_under(spark, f"{scratch}/in"), src.payroll_codes,
+                                  f"{scratch}/out")
+    n_first = first.count()
+    src.payroll.filter(~cut).coalesce(1).write.parquet(f"{scratch}/in/part_b")
+    files = ingest.files_under(spark, f"{scratch}/in")
+    assert len(files) == 2
+    both = ingest.ingest_payroll(spark, files, src.payroll_codes, f"{scratch}/out")
+    assert both.count() >= n_first
+    assert ingest.clean_rows(spark, f"{scratch}/out", PAYROLL).count() + both.count() == src.payroll.count()

@@ -509,14 +509,16 @@ def payroll_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the payroll file, quarantining invalid rows; return the rejected rows with reasons."""
     s = Sources(spark, source_dir)
     target = publish.default_target(spark, source_dir, "ingest/payroll")
-    return ingest.ingest_payroll(spark, [table_path(source_dir, "payroll")], s.payroll_codes, target)
+    files = ingest.files_under(spark, table_path(source_dir, "payroll"))
+    return ingest.ingest_payroll(spark, files, s.payroll_codes, target)
 
 
 def prices_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the price file, quarantining invalid rows; return the rejected rows with reasons."""
     s = Sources(spark, source_dir)
     target = publish.default_target(spark, source_dir, "ingest/food_prices")
-    return ingest.ingest_prices(spark, [table_path(source_dir, "food_prices")], s.food_categories, target)
+    files = ingest.files_under(spark, table_path(source_dir, "food_prices"))
+    return ingest.ingest_prices(spark, files, s.food_categories, target)
 
 
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,6 +64,24 @@ def classify_prices(food_prices: DataFrame, categories: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_cat")
 
 
+def files_under(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
+    """``path`` itself if it is a file, else every data file below it (hidden files and folders skipped)."""
+    fs, root, _ = filesystem(spark, path)
+    if fs.getFileStatus(root).isFile():
+        return [path]
+    found, todo = [], [root]
+    while todo:
+        for status in fs.listStatus(todo.pop()):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                todo.append(status.getPath())
+            elif name.endswith(suffix):
+                found.append(str(status.getPath()))
+    return sorted(found)
+
+
 def _batch_id(spark: SparkSession, path: str) -> str:
     fs, p, _ = filesystem(spark, path)
     st = fs.getFileStatus(p)
