@@ -172,3 +172,26 @@ def test_ingest_a_folder_of_deliveries_file_by_file(spark, scratch):
     both = ingest.ingest_payroll(spark, files, src.payroll_codes, f"{scratch}/out")
     assert both.count() >= n_first
     assert ingest.clean_rows(spark, f"{scratch}/out", PAYROLL).count() + both.count() == src.payroll.count()
+
+
+def test_length_check_rejects_a_71_character_name(spark, scratch):
+    from pyspark.errors import PySparkException
+    from wagebasket.storage.tables import enforce_max_length
+    ok = spark.createDataFrame([("A", "x" * 70)], "code string, name string")
+    enforce_max_length(ok, "name").write.parquet(f"{scratch}/ok")
+    bad = spark.createDataFrame([("B", "Ž" * 71)], "code string, name string")  # made up: 71 characters
+    with pytest.raises(PySparkException):
+        enforce_max_length(bad, "name").write.parquet(f"{scratch}/bad")
+
+
+def test_branch_lookup_reads_only_that_branch(spark, scratch):
+    src = Sources(spark, f"{data_root()}/sf0.001")
+    mart = publish.build_primary_mart(src, scratch)
+    name = jobs.LOOKUP_BRANCH
+    got = publish.lookup_branch(spark, scratch, name)
+    assert got.count() == mart.filter(F.col("branch") == name).count() > 0
+    assert {r.branch for r in got.collect()} == {name}
+    assert publish.lookup_branch(spark, scratch, "no such branch").count() == 0
+    assert publish.lookup_branch(spark, scratch, None).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(branch," in plan
