@@ -21,7 +21,9 @@ def prior(df: DataFrame, keys: Sequence[str], year: str, cols: Sequence[str], of
     ``df`` must be unique on ``keys`` and ``year``. Rows without such a row
     are dropped; the earlier row's values may themselves be NULL. Adds
     ``{prefix}{year}`` and ``{prefix}{c}`` for each column. The window
-    partitions by the keys, so the work spreads over entities.
+    partitions by the keys, so the work spreads over entities; it is meant
+    for panels (one row per entity and year, a size set by code lists and the
+    calendar), not for raw rows, where one entity could hold a large share.
     """
     keys = list(keys)
     present = df

@@ -8,7 +8,7 @@ id, a key with no hot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.columns import decimal, mean, staged_mean
@@ -82,14 +82,16 @@ def payroll_duplicate_report(payroll: DataFrame) -> DataFrame:
 
     A re-delivery is a row identical in every column to another; a revision is
     superseded when its id also appears with a later ``published_at``; the
-    current record of an id is its latest version. Copies of a row seldom
-    share an input split, so the rows are shuffled once by id; both the
-    de-duplication and the per-id latest version then run inside that
-    partitioning, and only the per-year counts are shuffled again.
+    current record of an id is its latest version.
+
+    Both steps are aggregates with a partial step before the shuffle, so a
+    record re-delivered very many times collapses where it is read, and the
+    join of distinct rows to each id's latest time is an equi-join on id that
+    adaptive execution splits if one id is hot. No window over raw rows is used.
     """
-    distinct = payroll.repartition("id").groupBy(*payroll.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = F.max("published_at").over(Window.partitionBy("id"))
-    marked = distinct.withColumn("_latest", latest)
+    distinct = payroll.groupBy(*payroll.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    latest = payroll.groupBy("id").agg(F.max("published_at").alias("_latest"))
+    marked = distinct.join(latest, "id", "inner")
     return marked.groupBy("payroll_year").agg(
         F.sum("_copies").alias("n_rows"),
         F.sum(F.col("_copies") - 1).alias("n_redelivered"),
