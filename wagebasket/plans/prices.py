@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, mean, pct_change, utc_day_start, utc_days_after
 from wagebasket.functions.sqltext import cents, pct, round_div
-from wagebasket.operators.joins import checked_broadcast, counted_broadcast
+from wagebasket.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, counted_broadcast
 from wagebasket.operators.panel import prior
 from wagebasket.session import shared_dir
 from wagebasket.plans.marts import PRICE_BY_REGION_YEAR_SQL, PRICE_BY_YEAR_SQL, WAGE_BY_BRANCH_YEAR_SQL, priced_rows
@@ -183,8 +183,8 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     the cells still changing; the test ``(n*v - S)^2 > sigmas^2 * (n*Q - S^2)``
     uses exact decimal sums (S of values, Q of squares), so no floating-point
     rounding decides which value goes. Cells that dropped nothing are final.
-    The per-cell sums and the dropped values are broadcast after a size
-    check. Each round's state is checkpointed to the shared checkpoint folder, which
+    The per-cell sums are broadcast when the number of cells, counted once,
+    allows it; the dropped values after their own size check. Each round's state is checkpointed to the shared checkpoint folder, which
     cuts the lineage and survives lost executors. Rounds continue until no
     cell drops a value; every round removes at least one value, so it ends.
     """
@@ -192,12 +192,15 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     keys = ["food", "region", "year"]
     rows = priced_rows(food_prices, categories, regions).filter(F.col("value").isNotNull())
     kept = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("m")).checkpoint()
-    start = kept.groupBy(*keys).agg(F.sum("m").alias("n_obs"))
+    start, n_cells = counted_broadcast(kept.groupBy(*keys).agg(F.sum("m").alias("n_obs")))
+    # Every round's per-cell sums have at most one row per starting cell, so this count bounds them all.
+    sums_fit = n_cells <= BROADCAST_ROW_LIMIT
     active = kept
     while True:
         v = F.col("value").cast(T.DecimalType(20, 2))
-        sums = checked_broadcast(active.groupBy(*keys).agg(
-            F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q")))
+        sums = active.groupBy(*keys).agg(
+            F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q"))
+        sums = F.broadcast(sums) if sums_fit else sums
         judged = _join_cells(active, sums, keys, "inner")
         spread = F.col("n") * F.col("value") - F.col("s")
         variance_n2 = F.col("n") * F.col("q") - F.col("s") * F.col("s")
