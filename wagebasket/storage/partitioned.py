@@ -47,17 +47,19 @@ def partitions(spark: SparkSession, target: str) -> list[tuple[int | None, int]]
 
 
 def read_partitions(spark: SparkSession, target: str, column: str, schema: T.StructType,
-                    only: list[int | None] | None = None) -> DataFrame:
+                    only: list[int | None] | None = None, manifest: list | None = None) -> DataFrame:
     """The current rows of ``target`` (or of the partitions in ``only``), with ``column`` as INT.
 
     The manifest holds one row per partition, so its folders are listed on
     the driver and read directly: folders of older writes are never scanned.
     ``schema`` gives the columns (with or without ``column``) and their types.
+    ``manifest`` may pass rows already read by the caller.
     """
     root = f"{target.rstrip('/')}/data"
     wanted = None if only is None else set(only)
-    paths = [f"{root}/r={w}/{column}={NULL_PARTITION if v is None else v}"
-             for v, w in partitions(spark, target) if wanted is None or v in wanted]
+    rows = _manifest_rows(spark, target) if manifest is None else manifest
+    paths = [f"{root}/r={r['write']}/{column}={NULL_PARTITION if r['part'] is None else r['part']}"
+             for r in rows if wanted is None or r["part"] in wanted]
     full = T.StructType([f for f in schema if f.name != column] + [T.StructField(column, T.IntegerType())])
     if not paths:
         return spark.createDataFrame([], full)
@@ -86,23 +88,25 @@ def upsert_partitions(target: str, updates: DataFrame, keys, column: str, layout
     """
     spark = updates.sparkSession
     touched = touched_values(updates, column)
-    current = read_partitions(spark, target, column, updates.schema, only=touched)
+    manifest = _manifest_rows(spark, target)
+    current = read_partitions(spark, target, column, updates.schema, only=touched, manifest=manifest)
     rows = current.join(updates, keys_match(current, updates, keys), "left_anti").unionByName(
         updates.select(*current.columns))
-    write_partitions(rows, target, column, layout)
+    write_partitions(rows, target, column, layout, manifest=manifest)
 
 
 def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
-                     replace: list[int | None] | None = None) -> list[int | None]:
+                     replace: list[int | None] | None = None, manifest: list | None = None) -> list[int | None]:
     """Replace the partitions of ``target`` present in ``df``; return their values.
 
-    Partitions listed in ``replace`` but absent from ``df`` are emptied.
+    Partitions listed in ``replace`` but absent from ``df`` are emptied. ``manifest`` may pass the
+    manifest rows the caller read (the write must be based on the same version).
     ``layout`` names how partition values are derived (for example the number
     of hash buckets); it is recorded in the manifest, and a write with another
     layout is refused, since its partitions would not line up with the stored ones.
     """
     spark = df.sparkSession
-    current = _manifest_rows(spark, target)
+    current = _manifest_rows(spark, target) if manifest is None else manifest
     stored = {r["layout"] for r in current}
     if stored and stored != {layout}:
         raise LayoutMismatch(f"{target} is partitioned as {sorted(stored)}, not {layout!r}")
