@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import divergence, hilbert, near_duplicates
+from wagebasket.llm import divergence, hilbert, language_id, near_duplicates, phrase_index, warc
 from wagebasket.sources.tables import table_path
 
 
@@ -29,3 +29,27 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = hilbert.shard_documents(_table(spark, source_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "hilbert")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item, and the items."""
+    found = phrase_index.contaminated_words(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = language_id.predict_languages(docs, learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web archive records of all pages, written to compressed archives and read back."""
+    number = lambda c: F.expr(f"nullif(substring({c}, {len('urn:page:') + 1}), '')").cast("long")
+    return warc.archive_pages(_table(spark, source_dir, "pages")).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        number("refers_to").alias("refers_to"), "uri")
