@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import divergence, hilbert, language_id, near_duplicates, phrase_index, warc
+from wagebasket.llm import divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
 from wagebasket.sources.tables import table_path
 
 
@@ -53,3 +53,14 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.archive_pages(_table(spark, source_dir, "pages")).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         number("refers_to").alias("refers_to"), "uri")
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every page as one line of text."""
+    found = main_content.extract_main_text(_table(spark, source_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subword piece ids of every document, checked by decoding them."""
+    return pieces.encode_documents(_table(spark, source_dir, "documents"), pieces.PieceTable.read(pieces.model_path()))
