@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
+from wagebasket.llm import attention, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
 from wagebasket.sources.tables import table_path
 
 
@@ -64,3 +64,12 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subword piece ids of every document, checked by decoding them."""
     return pieces.encode_documents(_table(spark, source_dir, "documents"), pieces.PieceTable.read(pieces.model_path()))
+
+
+def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a count model and an attention model of six sevenths of them."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    with open(pieces.model_path(), "rb") as f:
+        found = attention.score_texts(docs, learn=~held_out, model=f.read())
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.llm.numeric import keep_freed_memory
 from wagebasket.llm.words import slices
 
 UNKNOWN = "und"
@@ -194,6 +195,7 @@ def predict_languages(docs: DataFrame, learn: Column, per_language: int = 800, w
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in slices(batches, "text"):
             spoken = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
             names, score = np.full(len(spoken), UNKNOWN, dtype=object), np.zeros(len(spoken))
