@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 from wagebasket.llm.staging import stage
 from wagebasket.llm.words import NON_ALPHANUMERIC, slices, words_of
 
-_FILTER_BITS = 20  # 2^20 flags say which terms matter, however many there are; false alarms only cost rows
+_FILTER_BITS = 20  # three times 2^20 flags tell which terms matter, however many there are; false alarms only cost rows
 
 
 def _flags(terms: DataFrame) -> np.ndarray:
-    """One flag for each value of the terms' lowest bits, true where a term has it."""
-    found = terms.select(F.col("term").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)).cast("int").alias("f")).distinct()
-    flags = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    flags[[r.f for r in found.collect()]] = True
+    """Flags of a Bloom filter: for each of three runs of bits in a term, the values that ``terms`` have."""
+    flags = np.zeros((3, 1 << _FILTER_BITS), dtype=bool)
+    for k in range(3):
+        part = F.shiftright("term", k * _FILTER_BITS).bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)).cast("int")
+        flags[k, [r.f for r in terms.select(part.alias("f")).distinct().collect()]] = True
     return flags
 
 
 def _flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return flags[(hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)]
+    part = lambda k: ((hashes >> np.uint64(k * _FILTER_BITS)) & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+    return flags[0][part(0)] & flags[1][part(1)] & flags[2][part(2)]
 
 
 def item_terms(items: DataFrame) -> DataFrame:
