@@ -30,6 +30,9 @@ def _lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
 def signatures(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     """Per document: set size, a 128-bit fingerprint of the set, four bits of each minimum, a key for each band.
 
+    ``parity`` has a bit for each of 1024 classes of shingles, set if the text has an odd number of them. Sets
+    that differ in n shingles differ in at most n bits.
+
     The minima are those of ``bands * rows`` universal hash functions a * x + b modulo 2^64, of which the
     upper half counts. Documents without words have no bands.
     """
@@ -56,13 +59,17 @@ def signatures(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFram
             four = np.zeros((len(filled), -(-bands * rows // 16) * 16), dtype=np.uint64)
             four[:, : bands * rows] = mix(minima) & np.uint64(15)
             packed = (four.reshape(len(filled), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
+            odd = np.bincount(np.repeat(np.arange(len(filled)), n[filled]) * 1024 + (x & np.uint64(1023)).astype(np.int64),
+                              minlength=len(filled) * 1024).reshape(-1, 1024) & 1
+            odd = np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()), pa.array(n.astype(np.int64)),
-                *(pa.array(m.view(np.int64)) for m in marks), _lists(packed, n > 0), _lists(keys, n > 0)],
-                ["doc_id", "n_shingles", "mark", "mark2", "signature", "bands"])
+                *(pa.array(m.view(np.int64)) for m in marks), _lists(packed, n > 0),
+                _lists(odd, n > 0), _lists(keys, n > 0)],
+                ["doc_id", "n_shingles", "mark", "mark2", "signature", "parity", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, mark long, mark2 long, signature array<long>, bands array<long>")
+        run, "doc_id long, n_shingles long, mark long, mark2 long, signature array<long>, parity array<long>, bands array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -112,20 +119,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle: int = 5,
     that is reachable) and kept (whether the document is that one), a row for each row.
 
     Texts with equal sets are one node from the start. Candidates share a band; a pair at 85 % is missed
-    with a chance of 1 in 100,000. In each bucket, all members are first compared with the smallest one,
-    and those still apart with the largest. What then lies outside a bucket's main component is compared
-    with every member of the others whose signature agrees, so no link is lost to a cap, and a large group
-    of copies costs as many comparisons as it has members.
+    with a chance of 1 in 100,000. Each member is first compared with the smallest document of its
+    buckets, and then with that of each bucket in which the two are still apart. What then lies outside a bucket's main component is compared
+    with every member of the others whose signature and parities allow a link, so no link is lost to a cap, and
+    a large group of copies costs as many comparisons as it has members. Only documents that are much alike,
+    yet not linked, are compared with each other one by one.
 
     Null, empty and blank texts have no shingles and stay alone. Rows with the same doc_id are one node. A
     null doc_id gets a null component and is not kept. Columns beyond doc_id and text are ignored.
     """
     marked = stage(signatures(docs, shingle, bands, rows), "signatures")
     classes = (marked.where("n_shingles > 0 and doc_id is not null").groupBy("mark", "mark2", "n_shingles")
-               .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
+               .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
+                    F.first("parity").alias("parity"), F.first("bands").alias("bands")))
     classes = stage(classes, "classes")
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stage(members.join(shared, "bucket"), "buckets")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,22 +148,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle: int = 5,
     sets = stage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
                  .mapInArrow(sets_of, "id long, shingles binary"), "shingle-sets")
 
-    links = stage(_confirm(buckets.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(),
-                           sets, percent), "links")
+    links = stage(_confirm(buckets.where("id > low").groupBy(F.col("id").alias("b")).agg(F.min("low").alias("a")), sets, percent), "links")
     apart = _labelled(buckets, links)
-    top = apart.select(F.col("id").alias("high"), F.col("component").alias("of_high")).distinct()
-    more = (apart.join(top, "high").where("component != of_high and id != low")
-            .select(F.col("id").alias("a"), F.col("high").alias("b")).distinct())
+    first = apart.where("id = low").select("low", F.col("component").alias("of_low")).distinct()
+    more = (apart.join(first, "low").where("component != of_low")
+            .select(F.col("low").alias("a"), F.col("id").alias("b")).distinct())
     links = stage(links.unionByName(_confirm(more, sets, percent)), "links")
 
     apart = stage(_labelled(buckets, links), "labelled")
     main = (apart.groupBy("bucket", "component").count().groupBy("bucket")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1"))
-    rest = apart.join(main, "bucket").join(classes.select("id", "n_shingles", "signature"), "id")
+    odd = " + ".join(f"bit_count(x.parity[{k}] ^ y.parity[{k}])" for k in range(16))
+    rest = apart.join(main, "bucket").join(classes.select("id", "n_shingles", "signature", "parity"), "id")
     pairs = (rest.where("component != main").alias("x").join(rest.alias("y"), F.expr(
         "x.bucket = y.bucket and x.component != y.component and (y.component = y.main or x.id < y.id)"
         f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+        f" and {100 + percent} * ({odd}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"
         f" and {_differing(bands * rows)} <= {_most_differing(bands * rows, percent / 100)}"))
         .select(F.expr("x.id").alias("a"), F.expr("y.id").alias("b")).distinct())
     links = stage(links.unionByName(_confirm(pairs, sets, percent)), "links")
