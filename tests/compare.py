@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -13,6 +14,10 @@ TABLES = ("payroll", "food_prices", "payroll_codes", "industry_branches", "food_
           "price_regions", "countries", "economies")
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

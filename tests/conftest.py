@@ -1,18 +1,14 @@
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import data_root
 from wagebasket.session import SESSION_SETTINGS, STARTUP_SETTINGS
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[*]")

@@ -117,7 +117,7 @@ def test_late_row_can_withdraw_a_price_jump_alert(spark):
 
 def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
     from compare import spark_rows
-    from conftest import data_root
+    from compare import data_root
     from wagebasket import jobs
     folder = f"{data_root()}/odd"
     utc = spark_rows(jobs.late_price_rows(spark, folder))
@@ -127,3 +127,23 @@ def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other and sum(utc.values()) > 0
+
+
+def test_far_dates_are_late_or_on_time_like_any_other(spark):
+    import datetime as dt
+
+    from wagebasket.functions.columns import utc_day_start, utc_days_after
+
+    rows = spark.createDataFrame([(dt.date(2040, 1, 1),), (dt.date(9999, 12, 31),)], "d date")
+    got = rows.select(utc_days_after(utc_day_start("d", 14), "d").alias("n")).collect()
+    assert [r.n for r in got] == [14, 14]
+
+
+def test_small_basket_quantities_count_in_full(spark):
+    from decimal import Decimal
+
+    from wagebasket.plans.affordability import food_basket_cost
+
+    wages = spark.createDataFrame([("A", 2010, Decimal(100))], "branch string, payroll_year int, avg_wage_per_branch decimal(18,2)")
+    prices = spark.createDataFrame([("saffron", 2010, Decimal(30000))], "foodstuff string, year int, avg_price_year decimal(18,2)")
+    assert [float(r.basket_cost) for r in food_basket_cost(wages, prices, {"saffron": 0.00004}).collect()] == [1.20]

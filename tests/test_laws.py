@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from wagebasket import jobs
 from wagebasket.sources.tables import Sources
 

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from wagebasket import jobs
 
 # Jobs that store tables or run streams do their work when called; their plans are checked elsewhere.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, same_rows, spark_rows
-from conftest import data_root
+from compare import data_root
 from wagebasket import jobs
 from wagebasket.plans import affordability, economy, marts, payroll, prices, wages
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
-from conftest import data_root
+from compare import data_root
 from wagebasket import jobs
 from wagebasket.plans import marts, merge, publish, refresh
 from wagebasket.sources import ingest

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from wagebasket import jobs
 
 FOLDERS = ("sf0.01", "odd")

@@ -72,12 +72,12 @@ DAY_SECONDS = 86400
 
 def utc_day_start(date: Column | str, plus_days: int = 0) -> Column:
     """The instant a calendar day starts in UTC, ``plus_days`` later; independent of the session time zone."""
-    return F.timestamp_seconds((F.unix_date(col(date)) + plus_days) * DAY_SECONDS)
+    return F.timestamp_seconds((F.unix_date(col(date)).cast("long") + plus_days) * DAY_SECONDS)
 
 
 def utc_days_after(ts: Column | str, date: Column | str) -> Column:
     """Whole days from the UTC start of ``date`` to the instant ``ts``."""
-    return F.floor((F.unix_seconds(col(ts)) - F.unix_date(col(date)) * DAY_SECONDS) / DAY_SECONDS).cast("int")
+    return F.floor((F.unix_seconds(col(ts)) - F.unix_date(col(date)).cast("long") * DAY_SECONDS) / DAY_SECONDS).cast("int")
 
 
 def trend_label(change: Column | str) -> Column:

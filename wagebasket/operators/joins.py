@@ -1,30 +1,18 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins whose method Spark picks by the measured size of their small side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wagebasket.session import shared_dir
+from wagebasket.session import run_dir
 
-# Rows a derived lookup table may hold and still be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def measured(small: DataFrame) -> DataFrame:
+    """``small`` written to the shared folder and read back.
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` checkpointed, and marked for broadcast when it has at most ``max_rows`` rows."""
-    return counted_broadcast(small, max_rows)[0]
-
-
-def counted_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """``small`` checkpointed and its row count; broadcast-marked when the count is at most ``max_rows``.
-
-    Catalyst cannot size an aggregate before it runs, so a join to per-group
-    results would shuffle the large side. Checkpointing the small side first
-    (to the shared checkpoint folder) materialises it once; its row count then
-    decides between a broadcast join and an ordinary shuffle join.
+    Catalyst cannot size an aggregate before it runs, so a join to per-group results would shuffle the
+    large side. Written, the small side is computed once and has a size in bytes, by which Spark decides.
     """
-    shared_dir(small.sparkSession)
-    small = small.checkpoint()
-    n = small.count()
-    return (F.broadcast(small) if n <= max_rows else small), n
+    path = run_dir(small.sparkSession, "join-side")
+    small.write.parquet(path)
+    return small.sparkSession.read.schema(small.schema).parquet(path)

@@ -36,9 +36,3 @@ def prior(df: DataFrame, keys: Sequence[str], year: str, cols: Sequence[str], of
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_earlier.{c}"))
     return out.drop("_earlier")
-
-
-def shift_join(df: DataFrame, other: DataFrame, on_df: str, on_other: str, lag: int,
-               how: str = "inner") -> DataFrame:
-    """Join ``other`` whose ``on_other`` equals ``df[on_df] - lag``."""
-    return df.join(other, df[on_df] - lag == other[on_other], how)

@@ -9,9 +9,11 @@ branches x foods x years by definition and does not grow with the raw rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, div_round, mean, pct_change
 from wagebasket.functions.sqltext import cents, pct, round_div
@@ -152,7 +154,7 @@ def default_basket(wages: DataFrame, prices: DataFrame) -> DataFrame:
             .select("foodstuff", F.lit(1).cast(decimal(4)).alias("quantity")))
 
 
-def food_basket_cost(wages: DataFrame, prices: DataFrame, basket: Mapping[str, float] | None = None) -> DataFrame:
+def food_basket_cost(wages: DataFrame, prices: DataFrame, basket: Mapping[str, float | Decimal] | None = None) -> DataFrame:
     """Yearly cost of a basket of foods at national prices.
 
     With no basket given, the basket is one unit of every food priced in all
@@ -164,8 +166,11 @@ def food_basket_cost(wages: DataFrame, prices: DataFrame, basket: Mapping[str, f
         items = default_basket(wages, prices)
         size = None
     else:
-        items = spark.createDataFrame([(k, float(v)) for k, v in basket.items()], "foodstuff string, quantity double")
-        items = items.select("foodstuff", F.col("quantity").cast(decimal(4)).alias("quantity"))
+        exact = {k: Decimal(str(v)) for k, v in basket.items()}
+        scale = max((max(0, -q.as_tuple().exponent) for q in exact.values()), default=0)
+        whole = max((max(1, q.adjusted() + 1) for q in exact.values()), default=1)
+        items = spark.createDataFrame(list(exact.items()), T.StructType([
+            T.StructField("foodstuff", T.StringType()), T.StructField("quantity", T.DecimalType(whole + scale, scale))]))
         size = len(basket)
     priced = (prices.filter(F.col("avg_price_year").isNotNull())
               .join(items, "foodstuff", "inner")

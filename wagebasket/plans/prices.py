@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, mean, pct_change, utc_day_start, utc_days_after
 from wagebasket.functions.sqltext import cents, pct, round_div
-from wagebasket.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, counted_broadcast
+from wagebasket.operators.joins import measured
 from wagebasket.operators.panel import prior
 from wagebasket.session import shared_dir
 from wagebasket.plans.marts import PRICE_BY_REGION_YEAR_SQL, PRICE_BY_YEAR_SQL, WAGE_BY_BRANCH_YEAR_SQL, priced_rows
@@ -105,9 +105,9 @@ def price_seasonality(food_prices: DataFrame, categories: DataFrame) -> DataFram
                .agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("n")))
     in_year = Window.partitionBy("food", "year")
     ratios = (monthly
-              .withColumn("year_mean", F.sum("s").over(in_year) / F.sum("n").over(in_year))
+              .withColumn("year_mean", F.sum("s").over(in_year).cast("double") / F.sum("n").over(in_year))
               .filter(F.col("year_mean") != 0)
-              .withColumn("ratio", (F.col("s") / F.col("n")).cast("double") / F.col("year_mean").cast("double")))
+              .withColumn("ratio", F.col("s").cast("double") / F.col("n") / F.col("year_mean")))
     return ratios.groupBy("food", "month").agg(
         F.avg("ratio").alias("seasonal_index"), F.count(F.lit(1)).alias("n_years"))
 
@@ -157,13 +157,13 @@ def price_anomalies(food_prices: DataFrame, categories: DataFrame, regions: Data
 
     The median is an exact aggregate over a value-to-count map, so a cell
     holding many rows of few distinct prices stays small. The per-cell
-    medians (one row per food, region and year) are broadcast back to the
-    rows after a size check, so the observations are never shuffled.
+    medians (one row per food, region and year) are written first, so Spark
+    knows their bytes and broadcasts them to the rows as long as they are small.
     """
     shared_dir(food_prices.sparkSession)
     rows = priced_rows(food_prices, categories, regions).filter(F.col("value").isNotNull())
     cells = rows.groupBy(F.col("food").alias("_food"), F.col("region").alias("_region"), F.col("year").alias("_year"))
-    medians = checked_broadcast(cells.agg(
+    medians = measured(cells.agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast(decimal(2)).alias("cell_median")))
     on = (rows["food"].eqNullSafe(medians["_food"]) & (rows["region"] == medians["_region"])
           & (rows["year"] == medians["_year"]))
@@ -183,8 +183,8 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     the cells still changing; the test ``(n*v - S)^2 > sigmas^2 * (n*Q - S^2)``
     uses exact decimal sums (S of values, Q of squares), so no floating-point
     rounding decides which value goes. Cells that dropped nothing are final.
-    The per-cell sums are broadcast when the number of cells, counted once,
-    allows it; the dropped values after their own size check. Each round's state is checkpointed to the shared checkpoint folder, which
+    Spark picks the joins by the measured bytes of the sums and of the dropped
+    values. Each round's state is checkpointed to the shared checkpoint folder, which
     cuts the lineage and survives lost executors. Rounds continue until no
     cell drops a value; every round removes at least one value, so it ends.
     """
@@ -192,21 +192,18 @@ def price_outlier_trim_iterative(food_prices: DataFrame, categories: DataFrame,
     keys = ["food", "region", "year"]
     rows = priced_rows(food_prices, categories, regions).filter(F.col("value").isNotNull())
     kept = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("m")).checkpoint()
-    start, n_cells = counted_broadcast(kept.groupBy(*keys).agg(F.sum("m").alias("n_obs")))
-    # Every round's per-cell sums have at most one row per starting cell, so this count bounds them all.
-    sums_fit = n_cells <= BROADCAST_ROW_LIMIT
+    start = measured(kept.groupBy(*keys).agg(F.sum("m").alias("n_obs")))
     active = kept
     while True:
         v = F.col("value").cast(T.DecimalType(20, 2))
         sums = active.groupBy(*keys).agg(
             F.sum("m").alias("n"), F.sum(v * F.col("m")).alias("s"), F.sum(v * v * F.col("m")).alias("q"))
-        sums = F.broadcast(sums) if sums_fit else sums
         judged = _join_cells(active, sums, keys, "inner")
         spread = F.col("n") * F.col("value") - F.col("s")
         variance_n2 = F.col("n") * F.col("q") - F.col("s") * F.col("s")
-        dropped, n_dropped = counted_broadcast(judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
-                                               .select(*keys, "value"))
-        if n_dropped == 0:
+        dropped = measured(judged.filter(spread * spread > F.lit(sigmas * sigmas) * variance_n2)
+                           .select(*keys, "value"))
+        if dropped.isEmpty():
             break
         kept = _join_cells(kept, dropped, keys + ["value"], "left_anti").checkpoint()
         active = _join_cells(kept, dropped.select(*keys).distinct(), keys, "left_semi")

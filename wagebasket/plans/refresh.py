@@ -66,8 +66,3 @@ def refresh(payroll: DataFrame, branches: DataFrame, food_prices: DataFrame, cat
     p = marts.price_panel(food_prices.filter(price_ranges), categories, regions)
     write_partitions(marts.wage_price_mart(w, p), target, "payroll_year", "payroll_year")
     return years
-
-
-def exists_mart(spark: SparkSession, target: str) -> bool:
-    """Whether a refreshable mart has been stored under ``target``."""
-    return bool(partitions(spark, target))

@@ -1,23 +1,22 @@
 """Loading raw payroll and price files: valid rows to the clean table, invalid ones to quarantine.
 
-Each input file is one batch, identified by its path, size and modification
-time. Clean and quarantined rows are written partitioned by batch, with
+Each input file is one batch, identified by its path and its rows, so a file
+delivered again unchanged is the same batch. Clean and quarantined rows are written partitioned by batch, with
 dynamic partition overwrite, so loading a file again rewrites exactly its own
 partition: reloading the same files adds nothing twice, and a load stopped
 part way is repaired by running it again. Files whose batch already committed
-are skipped without being read.
+are not loaded again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wagebasket.operators.joins import measured
 from wagebasket.sources.schemas import FOOD_PRICES, PAYROLL
 from wagebasket.storage.tables import filesystem
 
@@ -82,10 +81,15 @@ def files_under(spark: SparkSession, path: str, suffix: str = ".parquet") -> lis
     return sorted(found)
 
 
-def _batch_id(spark: SparkSession, path: str) -> str:
-    fs, p, _ = filesystem(spark, path)
-    st = fs.getFileStatus(p)
-    return hashlib.sha1(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}".encode()).hexdigest()[:16]
+def _with_file(spark: SparkSession, files: Sequence[str], declared: T.StructType) -> DataFrame:
+    return spark.read.schema(declared).parquet(*files).withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _batches(spark: SparkSession, files: Sequence[str], declared: T.StructType) -> DataFrame:
+    """The batch of each file, named by its path and rows: a file delivered again unchanged keeps its batch."""
+    rows = _with_file(spark, files, declared).select("_file", F.xxhash64(*declared.names).alias("h"))
+    content = rows.groupBy("_file").agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.shiftright("h", 32)).alias("s"))
+    return content.select("_file", F.substring(F.sha1(F.concat_ws("|", "_file", "n", "x", "s")), 1, 16).alias("batch"))
 
 
 def _committed_batches(spark: SparkSession, folder: str) -> set[str]:
@@ -100,21 +104,20 @@ def _load(spark: SparkSession, files: Sequence[str], declared: T.StructType, tar
           keep: Sequence[str]) -> DataFrame:
     for f in files:
         check_schema(spark, f, declared)
-    batches = {f: _batch_id(spark, f) for f in files}
-    done = _committed_batches(spark, f"{target}/_loaded")
-    todo = [f for f in files if batches[f] not in done]
+    batches = measured(_batches(spark, files, declared)) if files else None
+    wanted = [r["batch"] for r in batches.select("batch").collect()] if files else []
+    todo = sorted(set(wanted) - _committed_batches(spark, f"{target}/_loaded"))
     if todo:
-        parts = [spark.read.schema(declared).parquet(f).withColumn("batch", F.lit(batches[f])) for f in todo]
-        raw = reduce(DataFrame.unionByName, parts)
+        new = batches.filter(F.col("batch").isin(todo))
+        raw = _with_file(spark, files, declared).join(new, "_file").drop("_file")
         classified = classify(raw)
         dynamic = {"partitionOverwriteMode": "dynamic"}
         (classified.filter(F.col("reason").isNull()).drop("reason")
          .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{target}/clean"))
         (classified.filter(F.col("reason").isNotNull()).select(*keep, "reason", "batch")
          .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{target}/quarantine"))
-        marks = spark.createDataFrame([(batches[f], f) for f in todo], "batch string, file string")
+        marks = new.select("batch", F.col("_file").alias("file"))
         marks.write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{target}/_loaded")
-    wanted = [batches[f] for f in files]
     fields = [declared[c] for c in keep] + [T.StructField("reason", T.StringType()),
                                             T.StructField("batch", T.StringType())]
     quarantine = spark.read.schema(T.StructType(fields)).parquet(f"{target}/quarantine")

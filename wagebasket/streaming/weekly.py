@@ -28,6 +28,7 @@ from wagebasket.plans.marts import priced_rows
 from wagebasket.plans.prices import named_food_rows
 from wagebasket.storage.partitioned import (keys_match, read_partitions, touched_values,
                                             upsert_partitions, write_partitions)
+from wagebasket.storage.tables import filesystem
 from wagebasket.streaming.panels import PART
 
 WEEKLY = T.StructType([
@@ -63,8 +64,8 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     rewrites the same folder. The other aggregates on-time rows per food and
     week into ``{target}/weekly``; once the arrival clock (the latest
     ``loaded_at`` seen, late rows included) passes a week's closing time, the
-    week is marked closed in the batch that closed it and is never changed
-    again.
+    week is marked closed in the batch that closed it. An on-time row that
+    reaches the stream after that still counts.
     """
     trig = trigger or {"availableNow": True}
     close = closing_time(max_delay_days)
@@ -93,10 +94,12 @@ def start_weekly_index(stream: DataFrame, categories: DataFrame, target: str, ch
     def _merge_weeks(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         path = f"{target}/weekly"
-        updates = _week_year(batch.withColumn("closed_in_batch", F.lit(None).cast("long")))
+        updates = _week_year(batch)
         closed = read_partitions(spark, path, PART, WEEKLY, only=touched_values(updates, PART)).filter(
-            F.col("closed_in_batch").isNotNull())
-        updates = updates.join(closed, keys_match(updates, closed, keys), "left_anti")
+            F.col("closed_in_batch").isNotNull()).select(*keys, "closed_in_batch")
+        # On-time rows can arrive in any order: a closed week takes their sums and stays closed.
+        updates = updates.join(closed, keys_match(updates, closed, keys), "left").select(
+            *(updates[c] for c in updates.columns), closed["closed_in_batch"])
         upsert_partitions(path, updates, keys, PART, "year(week_start)")
         clock = batch.agg(F.max("last_loaded")).first()[0]
         if clock is None:
@@ -181,7 +184,11 @@ def start_price_jump_alerts(stream: DataFrame, categories: DataFrame, regions: D
         log = (raised.withColumn("event", F.lit("raised"))
                .unionByName(withdrawn.withColumn("event", F.lit("withdrawn")))
                .withColumn("batch_id", F.lit(batch_id)))
-        log.write.mode("overwrite").parquet(f"{target}/alert_log/batch={batch_id}")
+        # A replayed batch finds its own alerts already stored; what it logged the first time stays.
+        logged = f"{target}/alert_log/batch={batch_id}"
+        fs, done, _ = filesystem(spark, f"{logged}/_SUCCESS")
+        if not fs.exists(done):
+            log.write.mode("overwrite").parquet(logged)
         kept = old.join(touched, keys_match(old, touched, keys), "left_anti")
         write_partitions(_week_year(kept.unionByName(fresh)), alerts, PART, "year(week_start)", replace=years)
 
