@@ -336,7 +336,7 @@ def score_texts(docs: DataFrame, learn: Column, model: bytes, classes: int = 102
             hashes, row = found.hashes.view(np.int64), np.repeat(np.arange(n), found.counts)
             at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
             known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            base = np.bincount(row[known], value[at[known]], n)
+            base = np.bincount(row[known], value[at[known]], n).astype(np.float64)
             rare = np.concatenate(([0], np.cumsum(np.bincount(row[~known], minlength=n)))).astype(np.int32)
             ids, first = pieces.encode(batch.column("text"))
             x, text, _ = windows_of(kinds.of_piece[ids], first)

@@ -58,7 +58,7 @@ def signatures(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFram
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::rows])
             four = np.zeros((len(filled), -(-bands * rows // 16) * 16), dtype=np.uint64)
             four[:, : bands * rows] = mix(minima) & np.uint64(15)
-            packed = (four.reshape(len(filled), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
+            packed = (four.reshape(len(filled), four.shape[1] // 16, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
             odd = np.bincount(np.repeat(np.arange(len(filled)), n[filled]) * 1024 + (x & np.uint64(1023)).astype(np.int64),
                               minlength=len(filled) * 1024).reshape(-1, 1024) & 1
             odd = np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)
