@@ -112,7 +112,7 @@ def frequent_units(docs: DataFrame, most: int) -> DataFrame:
             .orderBy(F.desc("n"), "unit").limit(most).select("unit"))
 
 
-def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 16) -> DataFrame:
+def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18) -> DataFrame:
     """The piece ids of every text, and whether they give the text back.
 
     ``docs`` has doc_id and text. Returns doc_id, ids, n_pieces and exact (whether decoding the ids gives the
