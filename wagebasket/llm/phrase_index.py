@@ -124,9 +124,9 @@ def phrase_matches(index: DataFrame, terms: DataFrame, rarest: DataFrame, phrase
     postings = index.where("term is not null")
     starts = stage(_starts(postings, rarest), "phrase-starts")
     wanted = starts.join(terms, "item").withColumn("at", F.col("shift") + F.col("place")).where("at >= 0")
-    hits = (wanted.join(postings.select("doc_id", "mark", "term", "positions").distinct(), ["mark", "term"])
+    hits = (wanted.join(postings.select("doc_id", "mark", "term", "positions"), ["mark", "term"])
             .where(wanted["doc_id"].eqNullSafe(postings["doc_id"]) & F.expr("array_contains(positions, at)"))
-            .select(wanted["doc_id"], "mark", "item", "item_id", "n", "shift", "place"))
+            .select(wanted["doc_id"], "mark", "item", "item_id", "n", "shift", "place").distinct())  # repeated documents have the same hits
     in_order = Window.partitionBy("doc_id", "mark", "item", "shift").orderBy("place")
     runs = (hits.withColumn("run", F.col("place") - F.row_number().over(in_order))
             .groupBy("doc_id", "mark", "item", "item_id", "n", "shift", "run")
