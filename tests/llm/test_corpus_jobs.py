@@ -75,6 +75,28 @@ def test_contaminated_words_match_brute_force(spark, docs):
     assert sum(r.n_hit > 0 for r in found) == 3
 
 
+def test_contaminated_words_equal_a_search_window_by_window(spark):
+    rng = random.Random(5)
+    words = lambda n: [rng.choice("abcde") + str(rng.randrange(3)) for _ in range(n)]
+    items = [words(n) for n in (30, 25, 12, 10, 4, 1)]
+    texts = [words(40) for _ in range(20)]
+    for i, text in enumerate(texts):  # stretches of 8 to 12 words, at the start, inside and at the end
+        item, n = rng.choice(items[:3]), rng.randrange(8, 13)
+        at = (0, 15, 40 - n)[i % 3]
+        text[at:at + n] = item[:n] if i % 2 else item[-n:]
+    found = phrase_index.contaminated_words(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                            spark.createDataFrame([(str(i), " ".join(t)) for i, t in enumerate(items)], "item_id string, text string"))
+    for r in found.collect():
+        text, hit, ids = texts[r.doc_id], set(), set()
+        for k, item in enumerate(items):
+            size = min(10, len(item))
+            windows = {tuple(item[j:j + size]) for j in range(len(item) - size + 1)}
+            at = [j for j in range(len(text) - size + 1) if tuple(text[j:j + size]) in windows]
+            hit |= {j + d for j in at for d in range(size)}
+            ids |= {str(k)} if at else set()
+        assert (r.n_hit, r.item_ids) == (len(hit), sorted(ids))
+
+
 def test_words_near_each_other_are_found_in_any_order(spark):
     docs = spark.createDataFrame([(1, "alpha x beta y gamma"), (2, "gamma beta alpha"), (3, "alpha " + "x " * 30 + "beta gamma")], "doc_id long, text string")
     terms = phrase_index.item_terms(spark.createDataFrame([("i", "alpha beta gamma")], "item_id string, text string"))

@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.staging import stage
-from wagebasket.llm.words import NON_ALPHANUMERIC, slices, words_of
+from wagebasket.llm.words import NON_ALPHANUMERIC, Words, mix, slices, words_of
 
 _FILTER_BITS = 20  # three times 2^20 flags tell which terms matter, however many there are; false alarms only cost rows
 
 
-def _flags(terms: DataFrame) -> np.ndarray:
+def _flags(terms: DataFrame, column: str = "term") -> np.ndarray:
     """Flags of a Bloom filter: for each of three runs of bits in a term, the values that ``terms`` have."""
     flags = np.zeros((3, 1 << _FILTER_BITS), dtype=bool)
     for k in range(3):
-        part = F.shiftright("term", k * _FILTER_BITS).bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)).cast("int")
-        flags[k, [r.f for r in terms.select(part.alias("f")).distinct().collect()]] = True
+        part = F.shiftright(column, k * _FILTER_BITS).bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)).cast("int")
+        flags[k, [r.f for r in terms.where(F.col(column).isNotNull()).select(part.alias("f")).distinct().collect()]] = True
     return flags
 
 
@@ -34,22 +34,47 @@ def _flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return flags[0][part(0)] & flags[1][part(1)] & flags[2][part(2)]
 
 
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with the next one, and whether its text has a next one."""
+    pairs = words.hashes.copy()
+    pairs[:-1] = mix(pairs[:-1] * np.uint64(3) + pairs[1:])
+    last = np.zeros(len(pairs), dtype=bool)
+    last[words.first[1:][words.counts > 0] - 1] = True
+    return pairs, ~last
+
+
+def _stretches(linked: np.ndarray, phrase: int) -> np.ndarray:
+    """Which words lie in ``phrase`` consecutive words that are each ``linked`` to the next."""
+    upto = np.concatenate(([0], np.cumsum(linked)))
+    first = np.flatnonzero(upto[phrase - 1:] - upto[:max(len(upto) - phrase + 1, 0)] == phrase - 1)
+    first = first[first + phrase <= len(linked)]
+    change = np.zeros(len(linked) + 1, dtype=np.int64)
+    change[first] += 1
+    change[first + phrase] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
 def item_terms(items: DataFrame) -> DataFrame:
-    """Every word of every item: item (a key of id and text), item_id (string), n (words), place, term."""
+    """Every word of every item: item (a key of id and text), item_id (string), n (words), place, term.
+
+    ``pair`` is a hash of the word with the next one, null for the last.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"), NON_ALPHANUMERIC)
             row = np.repeat(np.arange(batch.num_rows), words.counts)
+            pairs, linked = _pairs(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item").take(pa.array(row)), batch.column("item_id").take(pa.array(row)),
                  pa.array(words.counts[row].astype(np.int32)),
                  pa.array((np.arange(len(row)) - words.first[:-1][row]).astype(np.int32)),
-                 pa.array(words.hashes.view(np.int64))], ["item", "item_id", "n", "place", "term"])
+                 pa.array(words.hashes.view(np.int64)), pa.array(pairs.view(np.int64), mask=~linked)],
+                ["item", "item_id", "n", "place", "term", "pair"])
 
     keyed = items.select(F.xxhash64(F.col("item_id").cast("string"), "text").alias("item"),
                          F.col("item_id").cast("string").alias("item_id"), "text").dropDuplicates(["item"])
-    return keyed.mapInArrow(run, "item long, item_id string, n int, place int, term long")
+    return keyed.mapInArrow(run, "item long, item_id string, n int, place int, term long, pair long")
 
 
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -77,13 +102,19 @@ def rarest_terms(terms: DataFrame, counts: DataFrame, phrase: int) -> DataFrame:
     return best.where(whole & (F.col("best.freq") > 0)).select("item", "best.place", "best.term").distinct()
 
 
-def build_index(docs: DataFrame, terms: DataFrame, rarest: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, terms: DataFrame, rarest: DataFrame, phrase: int | None = None) -> DataFrame:
     """Postings of ``terms`` in the documents that have any of ``rarest``: doc_id, mark, term, positions.
 
+    With ``phrase``, the index serves exact matches of that many words only: it leaves out positions that are
+    not in so many consecutive words whose neighbours are also neighbours in an item. Words of items shorter
+    than a phrase all stay. Searches by proximity need the index without it.
+
     ``mark`` tells texts with the same doc_id apart. Each document also has a row without a term that
     holds its number of words in ``n_words``.
     """
     wanted, start = _flags(terms), _flags(rarest)
+    if phrase:
+        neighbours, short = _flags(terms, "pair"), _flags(terms.where(F.col("n") < phrase))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "mark", "term", "positions", "n_words"]
@@ -93,9 +124,13 @@ def build_index(docs: DataFrame, terms: DataFrame, rarest: DataFrame) -> DataFra
             none = pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, np.int32)), pa.array([], pa.int32()))
             yield pa.RecordBatch.from_arrays([*ids.columns, pa.nulls(n, pa.int64()), none, pa.array(words.counts.astype(np.int64))], names)
             row = np.repeat(np.arange(n), words.counts)
+            keep = _flagged(wanted, words.hashes)
+            if phrase:
+                pairs, linked = _pairs(words)
+                keep &= _stretches(linked & _flagged(neighbours, pairs), phrase) | _flagged(short, words.hashes)
             has = np.zeros(n, dtype=bool)
-            has[row[_flagged(start, words.hashes)]] = True
-            at = np.flatnonzero(_flagged(wanted, words.hashes) & has[row])
+            has[row[keep & _flagged(start, words.hashes)]] = True
+            at = np.flatnonzero(keep & has[row])
             at = at[np.lexsort((at, words.hashes[at], row[at]))]
             new = np.ones(len(at), dtype=bool)
             new[1:] = (words.hashes[at][1:] != words.hashes[at][:-1]) | (row[at][1:] != row[at][:-1])
@@ -164,7 +199,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, phrase: int = 10) -> D
     """
     terms = stage(item_terms(items.select("item_id", "text")), "item-terms")
     rarest = stage(rarest_terms(terms, term_counts(docs, terms), phrase), "rarest-terms")
-    index = stage(build_index(docs, terms, rarest), "postings")
+    index = stage(build_index(docs, terms, rarest, phrase), "postings")
     found = phrase_matches(index, terms, rarest, phrase)
     hit = found.groupBy("doc_id", "mark").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))).cast("long").alias("n_hit"),
