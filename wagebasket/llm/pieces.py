@@ -1,28 +1,25 @@
 """Subword pieces for whole corpora, found with relational operations, and texts back from pieces.
 
 The lattice of a word is a table: its substrings, joined to the piece table. Edges are grouped by word, and a
-higher-order aggregate folds them into the path with the highest total score. Words that occur often are
+higher-order aggregate folds them into the path with the highest total score. Units that occur often are
 encoded once for all documents, the others where they occur.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.llm.staging import stage
-from wagebasket.llm.words import slices
+from wagebasket.llm.words import bytes_of, hash_spans, slices
 
-# No piece crosses the end of a word, so each run of spaces with its word, and of line feeds, stands alone.
-_UNIT = re.compile(r"\n+| *[^ \n]+| +")
 _SEGMENT = 256  # very long words are cut into substrings from segments of this many characters
 
 
@@ -58,16 +55,80 @@ class PieceTable:
         return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-def encode_units(units: DataFrame, table: PieceTable, keys: Sequence[str] = ()) -> DataFrame:
-    """The best pieces of each ``unit``, as (keys, unit, ids); repeated rows become one.
+def _gather(lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Places of all elements of the runs that begin at ``start``, one run after the other."""
+    upto = np.cumsum(lengths)
+    return np.repeat(start - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
+
+
+def crossed(table: PieceTable) -> np.ndarray:
+    """For each byte and the next one, whether a unit goes on between them.
+
+    It ends where no piece has the two side by side, so no piece crosses a cut and each unit can be encoded
+    alone. Characters stay whole.
+    """
+    pairs = np.zeros((256, 256), dtype=bool)
+    pairs[:, 0x80:0xC0] = True
+    for text in filter(None, table.texts):
+        raw = np.frombuffer(text.encode(), np.uint8)
+        pairs[raw[:-1], raw[1:]] = True
+    return pairs
+
+
+@dataclass
+class Units:
+    """Units of several texts, in order: hashes, the text of each, and their places in ``raw``, the texts' bytes."""
+
+    hashes: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    raw: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, pairs: np.ndarray) -> Units:
+        raw, bounds = bytes_of(texts)
+        first = np.ones(len(raw), dtype=bool)
+        first[1:] = ~pairs[raw[:-1], raw[1:]]
+        first[bounds[:-1][np.diff(bounds) > 0]] = True
+        start = np.flatnonzero(first)
+        end = np.append(start[1:], len(raw))[: len(start)]
+        return cls(hash_spans(raw, start, end), np.searchsorted(bounds, start, "right") - 1, start, end, raw, bounds)
+
+    def strings(self, at: np.ndarray) -> pa.Array:
+        """The units at the places ``at`` as strings."""
+        size = self.end[at] - self.start[at]
+        offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.raw[_gather(size, self.start[at])]))
+
+    def codes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each unit, and where the others first occur.
+
+        Units in ``known`` (sorted hashes) have their place there. The others follow, numbered anew for each
+        text in order of their hashes.
+        """
+        distinct, back = np.unique(self.hashes, return_inverse=True)
+        place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+        place = np.where(known[place] == distinct, place, -1) if len(known) else np.full(len(distinct), -1)
+        codes = place[back]
+        rare = np.flatnonzero(codes < 0)
+        rare = rare[np.lexsort((rare, back[rare], self.row[rare]))]
+        new = np.ones(len(rare), dtype=bool)
+        new[1:] = (back[rare][1:] != back[rare][:-1]) | (self.row[rare][1:] != self.row[rare][:-1])
+        codes[rare] = len(known) + np.cumsum(new) - 1
+        return codes, rare[new]
+
+
+def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit",)) -> DataFrame:
+    """The best pieces of each ``unit``, as (by, ids). Rows that are equal in the columns ``by`` have equal units.
 
     Of paths with the same score, that with the shorter last piece wins. A character without a piece is spelled
     in bytes, at less than the lowest score.
     """
-    by = [*keys, "unit"]
     longest = max((len(t) for t in table.texts if t), default=1)
     spelled = min(table.scores, default=0.0) - 10
-    cut = units.select(*by, F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
+    cut = units.select(*dict.fromkeys([*by, "unit"]), F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
         *by, F.col("k"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
     starts = cut.select("*", F.explode(F.expr(f"sequence(1, least(length(part), {_SEGMENT}))")).alias("i"))
     spans = starts.select("*", F.explode(F.expr(f"sequence(1, least({longest}, length(part) - i + 1))")).alias("len"))
@@ -90,83 +151,90 @@ def encode_units(units: DataFrame, table: PieceTable, keys: Sequence[str] = ())
     return lattice.select(*by, F.expr(back).alias("back")).select(*by, F.expr(path).alias("ids"))
 
 
-def _units(text: str) -> list[str]:
-    return _UNIT.findall(" " + text) if text else []
-
-
-def frequent_units(docs: DataFrame, most: int) -> DataFrame:
+def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
     """About the ``most`` most frequent units. They only save work, so each task passes on its own best."""
 
+    def best(counts: list[pa.Table], n: int) -> pa.Table:
+        total = pa.concat_tables(counts).group_by("unit").aggregate([("n", "sum")]).select(["unit", "n_sum"]).rename_columns(["unit", "n"])
+        return total.sort_by([("n", "descending")]).slice(0, n)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count: Counter[str] = Counter()
+        counts = [pa.table({"unit": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
         for batch in slices(batches, "text"):
-            for text in batch.column("text"):
-                count.update(_units(text.as_py()))
-            if len(count) > 8 * most:
-                count = Counter(dict(count.most_common(2 * most)))
-        best = [(u, n) for u, n in count.most_common(most) if n > 1 and len(u) < 64]
-        yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())],
-                                         ["unit", "n"])
-
-    return (docs.where("text is not null").select("text").mapInArrow(run, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+            units = Units.of(batch.column("text"), pairs)
+            _, at, n = np.unique(units.hashes, return_index=True, return_counts=True)
+            short = units.end[at] - units.start[at] < 64
+            counts.append(pa.table({"unit": units.strings(at[short]), "n": n[short]}))
+            if sum(map(len, counts)) > 16 * most:
+                counts = [best(counts, 8 * most)]
+        found = best(counts, most)
+        yield from found.filter(pc.greater(found["n"], 1)).to_batches()
+
+    return (docs.select("text").mapInArrow(run, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "unit").limit(most).select("unit"))
 
 
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each list, and all their elements in one run."""
+    return (pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64),
+            lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
+
+
 def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18) -> DataFrame:
     """The piece ids of every text, and whether they give the text back.
 
     ``docs`` has doc_id and text. Returns doc_id, ids, n_pieces and exact (whether decoding the ids gives the
-    same text), a row for each row. The ``frequent`` most frequent words go to every task; all others are
+    same text), a row for each row. The ``frequent`` most frequent units go to every task; all others are
     encoded per document, next to its text.
 
     Null and empty texts have no pieces and are exact. Repeated rows give equal rows. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    common = encode_units(stage(frequent_units(docs, frequent), "frequent-units"), table).collect()
-    known = docs.sparkSession.sparkContext.broadcast(({r.unit: i for i, r in enumerate(common)}, [r.ids for r in common]))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
+    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("who"), F.xxhash64("text").alias("mark"), text.alias("text"))
+    pairs = crossed(table)
+    units = stage(frequent_units(docs, pairs, frequent), "frequent-units").repartition("unit")
+    common = encode_units(units, table).toArrow().combine_chunks()
+    raw, bounds = bytes_of(pa.array(common["unit"].to_pylist(), pa.string()))
+    hashes = hash_spans(raw, bounds[:-1], bounds[1:])
+    order = np.argsort(hashes)
+    ids = common["ids"].take(pa.array(order)).combine_chunks()
+    known = docs.sparkSession.sparkContext.broadcast((hashes[order], *_flat(ids)))
+    size = np.array([len(r) for r in table.raw])
+    letters, letters_at = np.frombuffer(b"".join(table.raw), np.uint8), np.cumsum(size) - size
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = known.value[0]
         for batch in slices(batches, "text"):
-            row, unit = [], []
-            for i, text in enumerate(batch.column("text")):
-                new = {u for u in _units(text.as_py()) if u not in seen}
-                row += [i] * len(new)
-                unit += new
-            ids = batch.select(["doc_id", "mark"]).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(unit, pa.string())], ["doc_id", "mark", "unit"])
+            units = Units.of(batch.column("text"), pairs)
+            _, at = units.codes(known.value[0])
+            row = units.row[at]
+            place = np.arange(len(at)) - np.searchsorted(row, row)
+            keys = batch.select(["who", "mark"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(place.astype(np.int32)), units.strings(at)],
+                                             ["who", "mark", "place", "unit"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, ids = known.value
-        size = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.array([i for x in ids for i in x], dtype=np.int32)
+        seen, lengths, flat = known.value
         for batch in slices(batches, "text"):
-            texts, row, own, codes = batch.column("text").to_pylist(), [], [], []
-            for text, rare in zip(texts, batch.column("rare").to_pylist()):
-                new = {r["unit"]: len(ids) + len(own) + k for k, r in enumerate(rare or ())}
-                own += [r["ids"] for r in rare or ()]
-                found = [seen[u] if u in seen else new[u] for u in _units(text)]
-                codes += found
-                row.append(len(found))
-            sizes = np.concatenate((size, np.array([len(x) for x in own], np.int64)))
-            every = np.concatenate((flat, np.array([i for x in own for i in x], np.int32)))
-            codes = np.array(codes, dtype=np.int64)
-            n = sizes[codes]
-            upto = np.concatenate(([0], np.cumsum(n)))
-            at = np.repeat((np.cumsum(sizes) - sizes)[codes] - upto[:-1], n) + np.arange(upto[-1])
-            first = upto[np.concatenate(([0], np.cumsum(row))).astype(np.int64)]
-            out = every[at]
-            exact = [table.decode(out[a:b].tolist()) == t for a, b, t in zip(first, first[1:], texts)]
+            units = Units.of(batch.column("text"), pairs)
+            codes, _ = units.codes(seen)
+            own_lengths, own = _flat(batch.column("rare").flatten().field("ids"))
+            every = np.concatenate((lengths, own_lengths))
+            out = np.concatenate((flat, own))[_gather(every[codes], (np.cumsum(every) - every)[codes])]
+            upto = np.concatenate(([0], np.cumsum(every[codes])))
+            first = upto[np.searchsorted(units.start, units.bounds)]
+            decoded = letters[_gather(size[out], letters_at[out])]
+            cuts = np.concatenate(([0], np.cumsum(size[out])))[first]
+            exact = [np.array_equal(decoded[a:b], units.raw[c:d]) for a, b, c, d in zip(cuts, cuts[1:], units.bounds, units.bounds[1:])]
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(out))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(exact, pa.bool_())],
                                              ["doc_id", "ids", "n_pieces", "exact"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rare = docs.mapInArrow(others, f"doc_id {kind}, mark long, unit string").repartition("doc_id", "mark")
-    rare = (encode_units(rare, table, ["doc_id", "mark"]).groupBy("doc_id", "mark")
-            .agg(F.collect_list(F.struct("unit", "ids")).alias("rare")).alias("r"))
-    both = docs.alias("d").join(rare, F.expr("d.doc_id <=> r.doc_id and d.mark = r.mark"), "left").select("d.doc_id", "text", "rare")
+    rare = docs.mapInArrow(others, "who long, mark long, place int, unit string").repartition("who", "mark")
+    rare = (encode_units(rare, table, ["who", "mark", "place"]).groupBy("who", "mark")
+            .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("rare")))
+    both = docs.join(rare, ["who", "mark"], "left").select("doc_id", "text", "rare")
     return both.mapInArrow(join, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")
 
 

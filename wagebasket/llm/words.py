@@ -71,13 +71,25 @@ class Words:
         return mix(run[whole]), np.concatenate(([0], np.cumsum(np.where(n > 0, np.maximum(n - size + 1, 1), 0))))
 
 
-def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
-    """Words of every text: runs of bytes outside ``separators``, with A-Z as a-z if ``lower``. Null has none."""
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one run, and where each text begins and ends in it. Null has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64, count=len(texts) + 1 + texts.offset)[texts.offset:]
     raw = np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]] if data and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
-    bounds = bounds - bounds[0]
+    return raw, bounds - bounds[0]
+
+
+def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """A hash of each span of ``raw``, the same wherever the span lies."""
+    total = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(codes[raw] * _powers(_BASE, len(raw)), out=total[1:])
+    return mix((total[end] - total[start]) * _powers(_INVERSE, len(raw) + 1)[start])
+
+
+def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
+    """Words of every text: runs of bytes outside ``separators``, with A-Z as a-z if ``lower``. Null has none."""
+    raw, bounds = bytes_of(texts)
     codes, split = _CODES.copy(), np.zeros(256, dtype=bool)
     if lower:
         codes[65:91] = codes[97:123]
@@ -92,10 +104,7 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = Tru
     after[bounds[1:][filled] - 1] = False
     start = np.flatnonzero(inside[1:-1] & ~before)
     end = np.flatnonzero(inside[1:-1] & ~after) + 1
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(codes[raw] * _powers(_BASE, len(raw)), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _powers(_INVERSE, len(raw) + 1)[start])
-    return Words(hashes, np.searchsorted(start, bounds), start, end, raw)
+    return Words(hash_spans(raw, start, end, codes), np.searchsorted(start, bounds), start, end, raw)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
