@@ -90,6 +90,6 @@ def test_matches_reference_sql(spark, name, folder):
         pytest.skip("checked on the other folders")
     source_dir = f"{data_root()}/{folder}"
     job, sql = CASES[name]
-    got = spark_rows(job(spark, source_dir), float_digits=7)
-    want = duck_rows(duck(source_dir), sql, float_digits=7)
-    assert same_rows(got, want), f"{name} on {folder}: {sum(got.values())} vs {sum(want.values())} rows\n{diff(got, want)}"
+    got = spark_rows(job(spark, source_dir), float_digits=11)
+    want = duck_rows(duck(source_dir), sql, float_digits=11)
+    assert same_rows(got, want, rel=1e-9), f"{name} on {folder}: {sum(got.values())} vs {sum(want.values())} rows\n{diff(got, want)}"
