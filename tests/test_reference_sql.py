@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff, duck, duck_rows, same_rows, spark_rows
-from compare import data_root
+from compare import data_root, diff, duck, duck_rows, same_rows, spark_rows
 from wagebasket import jobs
-from wagebasket.plans import affordability, economy, marts, payroll, prices, wages
+from wagebasket.plans import affordability, economy, marts, payroll, prices, publish, sensitivity, summary, wages
+from wagebasket.sources import ingest
 
 CASES = {
     "wage_by_branch_year": (jobs.wage_by_branch_year, marts.WAGE_BY_BRANCH_YEAR_SQL),
@@ -77,6 +77,17 @@ CASES = {
     "branch_code_coverage": (jobs.branch_code_coverage, payroll.BRANCH_CODE_COVERAGE_SQL),
     "payroll_duplicate_report": (jobs.payroll_duplicate_report, payroll.PAYROLL_DUPLICATE_REPORT_SQL),
     "wage_by_branch_year_current": (jobs.wage_by_branch_year_current, payroll.WAGE_BY_BRANCH_YEAR_CURRENT_SQL),
+    "wage_basis_gap": (jobs.wage_basis_gap, sensitivity.WAGE_BASIS_GAP_SQL),
+    "wage_revision_impact": (jobs.wage_revision_impact, sensitivity.WAGE_REVISION_IMPACT_SQL),
+    "matched_outlet_price_change": (jobs.matched_outlet_price_change, sensitivity.MATCHED_OUTLET_PRICE_CHANGE_SQL),
+    "national_figures_reconciliation": (jobs.national_figures_reconciliation, sensitivity.NATIONAL_FIGURES_RECONCILIATION_SQL),
+    "price_region_convergence": (jobs.price_region_convergence, sensitivity.PRICE_REGION_CONVERGENCE_SQL),
+    "forecast_backtest": (jobs.forecast_backtest, sensitivity.FORECAST_BACKTEST_SQL),
+    "food_inflation_by_year": (jobs.food_inflation_by_year, affordability.FOOD_INFLATION_BY_YEAR_SQL),
+    "research_summary": (jobs.research_summary, summary.RESEARCH_SUMMARY_SQL),
+    "current_mart_build": (jobs.current_mart_build, publish.CURRENT_MART_SQL),
+    "mart_branch_lookup": (jobs.mart_branch_lookup, marts.PRIMARY_MART_SQL_FOR_BRANCH.format(branch=jobs.LOOKUP_BRANCH)),
+    "validation_summary": (jobs.validation_summary, ingest.VALIDATION_SUMMARY_SQL),
 }
 
 FOLDERS = ("sf0.001", "sf0.01", "odd")

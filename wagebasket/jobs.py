@@ -7,12 +7,17 @@ other parameters call the functions in ``wagebasket.plans`` directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.plans import affordability, clusters, economy, marts, merge, payroll, prices, publish, wages
+from wagebasket.operators.joins import measured
+from wagebasket.plans import (affordability, clusters, economy, marts, merge, payroll, prices, publish, sensitivity, summary,
+                              wages)
 from wagebasket.sources import ingest
 from wagebasket.sources.tables import Sources, table_path
-from wagebasket.storage.tables import read_table, replace_table
+from wagebasket.sources.schemas import FOOD_PRICES
+from wagebasket.storage.tables import exists, read_table, replace_table
 
 
 class Panels:
@@ -44,6 +49,14 @@ class Panels:
             self._p = marts.price_by_year(self.regional_prices)
         return self._p
 
+    def written(self, wages: bool = True, prices: bool = True) -> Panels:
+        """These panels, stored first: for analyses that read one several times, so raw rows are read once."""
+        if wages:
+            self._w = measured(self.wages)
+        if prices:
+            self._p = measured(self.prices)
+        return self
+
     @property
     def prices_with_wages(self) -> DataFrame:
         return marts.prices_in_wage_years(self.prices, self.wages)
@@ -221,19 +234,19 @@ def affordability_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def food_basket_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly cost of one unit of every food priced in all comparable years."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written()
     return affordability.food_basket_cost(p.wages, p.prices)
 
 
 def basket_affordability_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many such baskets each branch's mean wage buys per year."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written()
     return affordability.basket_affordability_by_branch(p.wages, affordability.food_basket_cost(p.wages, p.prices))
 
 
 def real_wage_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """National mean wage in food baskets per year, indexed to 100 in the first comparable year."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written()
     return affordability.real_wage_index(p.wages, affordability.food_basket_cost(p.wages, p.prices))
 
 
@@ -337,13 +350,13 @@ def boom_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gdp_wage_same_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """National wage growth in each GDP boom year against the boom's growth."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written(prices=False)
     return economy.gdp_wage_same_year(p.wages, p.growth)
 
 
 def gdp_wage_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """National wage growth in the year after each GDP boom."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written(prices=False)
     return economy.gdp_wage_next_year(p.wages, p.growth)
 
 
@@ -394,19 +407,19 @@ def country_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gdp_wage_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of home-country GDP growth with national wage growth, same and next year."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written(prices=False)
     return economy.gdp_wage_correlation(p.wages, p.all_growth)
 
 
 def gdp_wage_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares line of national wage growth on GDP growth, same and next year."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written(prices=False)
     return economy.gdp_wage_elasticity(p.wages, p.all_growth)
 
 
 def gdp_price_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food, correlation of GDP growth with price growth, same and next year."""
-    p = Panels(spark, source_dir)
+    p = Panels(spark, source_dir).written(wages=False)
     return economy.gdp_price_lag_correlation(p.prices, p.all_growth)
 
 
@@ -457,7 +470,50 @@ def payroll_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def wage_by_branch_year_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wage panel from the latest published version of each payroll record."""
     s = Sources(spark, source_dir)
-    return marts.wage_by_branch_year(payroll.latest_versions(s.payroll), s.industry_branches)
+    used = s.payroll.select("id", "published_at", "value", "value_type_code", "industry_branch_code", "payroll_year")
+    return marts.wage_by_branch_year(payroll.latest_versions(used), s.industry_branches)
+
+
+# How far figures depend on what they are built from
+
+def wage_basis_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean wage per head and per full-time job by branch and year, and the gap between them."""
+    s = Sources(spark, source_dir)
+    return sensitivity.wage_basis_gap(s.payroll, s.industry_branches)
+
+
+def wage_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far later revisions moved each branch's yearly mean wage from its first published figures."""
+    s = Sources(spark, source_dir)
+    return sensitivity.wage_revision_impact(s.payroll, s.industry_branches)
+
+
+def matched_outlet_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price change per food at outlets observed in both years."""
+    s = Sources(spark, source_dir)
+    return sensitivity.matched_outlet_price_change(s.food_prices, s.food_categories)
+
+
+def national_figures_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wages and prices reported for the whole country beside the national means of the panels."""
+    p = Panels(spark, source_dir)
+    return sensitivity.national_figures_reconciliation(p.src.payroll, p.src.food_prices, p.src.food_categories, p.wages, p.prices)
+
+
+def price_region_convergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relative spread of each food's regional prices per year, and whether it narrows."""
+    return sensitivity.price_region_convergence(Panels(spark, source_dir).regional_prices)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors the linear wage and price forecasts would have made in past years, beside repeating the last value."""
+    p = Panels(spark, source_dir)
+    return sensitivity.forecast_backtest(p.wages, p.prices)
+
+
+def food_inflation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food inflation over all foods against national wage growth, per year."""
+    return affordability.food_inflation_by_year(Panels(spark, source_dir).item_year())
 
 
 # Stored marts, answers and lookups
@@ -496,11 +552,64 @@ def branch_name_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
 LOOKUP_BRANCH = "Kancelářská podpora pro firmy, úřady, spolky, družstva a všechny ostatní druhy organizací"
 
 
-def mart_branch_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored primary-mart rows of one branch, read from the branch-clustered layout."""
-    target = publish.default_target(spark, source_dir, "marts/lookup")
-    publish.build_primary_mart(Sources(spark, source_dir), target)
-    return publish.lookup_branch(spark, target, LOOKUP_BRANCH)
+def _stored_primary(spark: SparkSession, source_dir: str) -> str:
+    """Where ``primary_mart_build`` keeps its mart, built first only if there is none."""
+    target = publish.default_target(spark, source_dir, "marts/primary_build")
+    if not exists(spark, f"{target}/primary"):
+        publish.build_primary_mart(Sources(spark, source_dir), target)
+    return target
+
+
+def mart_branch_lookup(spark: SparkSession, source_dir: str, *, branch: str = LOOKUP_BRANCH) -> DataFrame:
+    """Stored primary-mart rows of one branch, as of the last ``primary_mart_build``."""
+    return publish.lookup_branch(spark, _stored_primary(spark, source_dir), branch)
+
+
+def research_summary(spark: SparkSession, source_dir: str, *, country: str = economy.HOME_COUNTRY,
+                     min_growth: float = economy.MIN_GROWTH, items: Sequence[str] = affordability.PURCHASING_POWER_ITEMS,
+                     years: Sequence[int] = affordability.PURCHASING_POWER_YEARS) -> DataFrame:
+    """The five questions answered in one short stored table, from the marts of the last builds.
+
+    Also stores the views wage_declines and wage_price_by_item_year; ``stored_views`` names them in later sessions.
+    """
+    primary = read_table(spark, f"{_stored_primary(spark, source_dir)}/primary")
+    secondary = f"{publish.default_target(spark, source_dir, 'marts/secondary_build')}/secondary"
+    growth = read_table(spark, secondary) if exists(spark, secondary) else secondary_mart_build(spark, source_dir)
+    w, p = (measured(panel) for panel in summary.panels_of(primary))
+    target = publish.default_target(spark, source_dir, "summary")
+    replace_table(wages.wage_declines(w), f"{target}/wage_declines")
+    replace_table(affordability.wage_price_by_item_year(w, p), f"{target}/wage_price_by_item_year")
+    declines, item_year = stored_views(spark, source_dir)
+    found = summary.research_summary(w, p, growth, declines, item_year, items, years, country, min_growth)
+    replace_table(found, f"{target}/answers")
+    return read_table(spark, f"{target}/answers")
+
+
+def stored_views(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """Name the views stored by ``research_summary`` in this session, and return their rows."""
+    target = publish.default_target(spark, source_dir, "summary")
+    found = []
+    for name in ("wage_declines", "wage_price_by_item_year"):
+        found.append(read_table(spark, f"{target}/{name}"))
+        found[-1].createOrReplaceTempView(name)
+    return found
+
+
+def current_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary mart of current, valid figures: quarantine bad rows, merge revisions and copies, then build.
+
+    Every step can be repeated after a stop: loaded files are skipped, and merging the same rows changes nothing.
+    """
+    target = publish.default_target(spark, source_dir, "marts/current")
+    s = Sources(spark, source_dir)
+    ingest.ingest_payroll(spark, ingest.files_under(spark, table_path(source_dir, "payroll")), s.payroll_codes, f"{target}/loaded_payroll")
+    ingest.ingest_prices(spark, ingest.files_under(spark, table_path(source_dir, "food_prices")), s.food_categories, f"{target}/loaded_prices")
+    paid = merge.merge_payroll_revisions(f"{target}/payroll", ingest.clean_rows(spark, f"{target}/loaded_payroll"))
+    priced = merge.merge_price_observations(f"{target}/prices", ingest.clean_rows(spark, f"{target}/loaded_prices", FOOD_PRICES))
+    mart = marts.wage_price_mart(marts.wage_by_branch_year(paid, s.industry_branches),
+                                 marts.price_panel(priced, s.food_categories, s.price_regions))
+    replace_table(mart, f"{target}/primary", cluster_by="branch")
+    return read_table(spark, f"{target}/primary")
 
 
 # Ingest, validation and merges
@@ -553,4 +662,4 @@ def economies_dedup_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_wage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of branches whose yearly wage growth paths are alike (k-means)."""
-    return clusters.branch_wage_clusters(Panels(spark, source_dir).wages)
+    return clusters.branch_wage_clusters(Panels(spark, source_dir).written(prices=False).wages)

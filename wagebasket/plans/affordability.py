@@ -60,10 +60,10 @@ def wage_price_by_item_year(wages: DataFrame, prices: DataFrame) -> DataFrame:
         "year", "avg_slr_year", "foodstuff", F.col("avg_price_year").alias("avg_price_per_year"))
 
 
-def price_wage_gap(item_year: DataFrame, threshold: float = 10) -> DataFrame:
-    """Food-years whose price growth beats national wage growth by more than ``threshold`` points."""
+def _price_wage_pairs(item_year: DataFrame) -> DataFrame:
+    """Each food's price growth and the national wage growth between consecutive years."""
     pairs = prior(item_year, ["foodstuff"], "year", ["avg_price_per_year", "avg_slr_year"])
-    out = pairs.select(
+    return pairs.select(
         "foodstuff",
         F.col("avg_price_per_year").alias("price"),
         F.col("prev_avg_price_per_year").alias("prev_price"),
@@ -74,7 +74,23 @@ def price_wage_gap(item_year: DataFrame, threshold: float = 10) -> DataFrame:
         pct_change("avg_price_per_year", "prev_avg_price_per_year").alias("price_raise_pct"),
         pct_change("avg_slr_year", "prev_avg_slr_year").alias("salary_raise_pct"),
     ).withColumn("raise_diff", (F.col("price_raise_pct") - F.col("salary_raise_pct")).cast(decimal(2)))
-    return out.filter(F.col("raise_diff") > threshold).orderBy("year", F.desc("raise_diff"))
+
+
+def price_wage_gap(item_year: DataFrame, threshold: float = 10) -> DataFrame:
+    """Food-years whose price growth beats national wage growth by more than ``threshold`` points."""
+    return _price_wage_pairs(item_year).filter(F.col("raise_diff") > threshold).orderBy("year", F.desc("raise_diff"))
+
+
+def food_inflation_by_year(item_year: DataFrame, threshold: float = 10) -> DataFrame:
+    """Mean price growth over all foods, every food counting once, against national wage growth per year.
+
+    ``exceeds`` marks years in which food outgrew wages by more than ``threshold`` points; other years stay.
+    """
+    gap = (F.col("food_inflation_pct") - F.col("salary_raise_pct")).cast(decimal(2))
+    return (_price_wage_pairs(item_year).groupBy("year")
+            .agg(F.count("price_raise_pct").alias("n_foods"), mean("price_raise_pct", 2).alias("food_inflation_pct"),
+                 F.max("salary_raise_pct").alias("salary_raise_pct"))
+            .withColumn("gap", gap).withColumn("exceeds", F.col("gap") > threshold))
 
 
 def price_wage_gap_by_branch(wages: DataFrame, prices: DataFrame, threshold: float = 10) -> DataFrame:
@@ -258,17 +274,29 @@ SELECT nat.year, {round_div('nat.s', 'nat.n', 0)} AS avg_slr_year, p.foodstuff,
 FROM nat JOIN p ON p.year = nat.year WHERE p.avg_price_year IS NOT NULL
 """
 
-PRICE_WAGE_GAP_SQL = f"""
+_PAIRS = f"""
 WITH v AS ({WAGE_PRICE_BY_ITEM_YEAR_SQL}),
 t AS (SELECT c.foodstuff, c.avg_price_per_year AS price, b.avg_price_per_year AS prev_price, c.year,
              b.year AS previous, c.avg_slr_year AS salary, b.avg_slr_year AS prev_salary,
              {pct('c.avg_price_per_year', 'b.avg_price_per_year')} AS price_raise_pct,
              {pct('c.avg_slr_year', 'b.avg_slr_year', 0)} AS salary_raise_pct
       FROM v c JOIN v b ON c.foodstuff = b.foodstuff AND c.year - 1 = b.year)
+"""
+
+PRICE_WAGE_GAP_SQL = f"""{_PAIRS}
 SELECT *, CAST(price_raise_pct - salary_raise_pct AS DECIMAL(18,2)) AS raise_diff FROM t
 WHERE price_raise_pct - salary_raise_pct > 10
 """
 
+FOOD_INFLATION_BY_YEAR_SQL = f"""{_PAIRS},
+g AS (SELECT year, count(price_raise_pct) AS n_foods,
+             {round_div('sum(' + cents('price_raise_pct') + ')', '100 * count(price_raise_pct)', 2)} AS food_inflation_pct,
+             max(salary_raise_pct) AS salary_raise_pct
+      FROM t GROUP BY year)
+SELECT *, CAST(food_inflation_pct - salary_raise_pct AS DECIMAL(18,2)) AS gap, food_inflation_pct - salary_raise_pct > 10 AS exceeds
+FROM g
+"""
+
 PRICE_WAGE_GAP_BY_BRANCH_SQL = f"""
 WITH {_WP},
 wp AS (SELECT c.branch, c.payroll_year, c.avg_wage_per_branch,

@@ -8,7 +8,7 @@ id, a key with no hot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.functions.columns import decimal, mean, staged_mean
@@ -80,18 +80,16 @@ def branch_code_coverage(payroll: DataFrame, branches: DataFrame) -> DataFrame:
 def payroll_duplicate_report(payroll: DataFrame) -> DataFrame:
     """Per year: rows, exact re-deliveries, superseded revisions and current records.
 
-    A re-delivery is a row identical in every column to another; a revision is
-    superseded when its id also appears with a later ``published_at``; the
-    current record of an id is its latest version.
+    Rows equal in id and ``published_at`` are re-deliveries of one version; a
+    version is superseded when its id also appears with a later
+    ``published_at``; the current record of an id is its latest version.
 
-    Both steps are aggregates with a partial step before the shuffle, so a
-    record re-delivered very many times collapses where it is read, and the
-    join of distinct rows to each id's latest time is an equi-join on id that
-    adaptive execution splits if one id is hot. No window over raw rows is used.
+    Copies collapse where they are read, by an aggregate with a partial step
+    that carries three columns. The window then sees one row per version.
     """
-    distinct = payroll.groupBy(*payroll.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = payroll.groupBy("id").agg(F.max("published_at").alias("_latest"))
-    marked = distinct.join(latest, "id", "inner")
+    versions = payroll.groupBy("id", "published_at").agg(
+        F.count(F.lit(1)).alias("_copies"), F.any_value("payroll_year").alias("payroll_year"))
+    marked = versions.withColumn("_latest", F.max("published_at").over(Window.partitionBy("id")))
     return marked.groupBy("payroll_year").agg(
         F.sum("_copies").alias("n_rows"),
         F.sum(F.col("_copies") - 1).alias("n_redelivered"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.plans import affordability, economy, marts, prices, wages
+from wagebasket.plans.merge import PRICES_INCREMENTAL_MERGE_SQL
 from wagebasket.session import shared_dir
 from wagebasket.sources.tables import Sources
 from wagebasket.storage.tables import read_table, remove_if_empty, remove_path, replace_table, too_long
@@ -202,4 +203,17 @@ def _answer_counts_sql() -> str:
                                 for name, sql in answers.items())
 
 
+CURRENT_MART_SQL = f"""
+WITH valid_payroll AS (
+  SELECT p.* FROM main.payroll p WHERE p.value_type_code IN (SELECT code FROM payroll_codes WHERE kind = 'value_type')
+    AND p.payroll_year IS NOT NULL AND p.payroll_quarter BETWEEN 1 AND 4 AND NOT coalesce(p.value < 0, false)),
+valid_prices AS (
+  SELECT f.* FROM main.food_prices f WHERE f.category_code IN (SELECT code FROM food_categories)
+    AND NOT coalesce(f.date_to < f.date_from, false) AND NOT coalesce(f.value < 0, false)),
+payroll AS (SELECT DISTINCT * FROM valid_payroll p
+            WHERE published_at = (SELECT max(published_at) FROM valid_payroll q WHERE q.id = p.id)),
+food_prices AS ({PRICES_INCREMENTAL_MERGE_SQL.replace("FROM food_prices", "FROM valid_prices")})
+SELECT * FROM ({marts.PRIMARY_MART_SQL})
+"""
+
 RESEARCH_ANSWERS_RUN_SQL = _answer_counts_sql()

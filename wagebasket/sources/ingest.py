@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,15 +142,16 @@ def clean_rows(spark: SparkSession, target: str, declared: T.StructType = PAYROL
 
 def validation_summary(payroll: DataFrame, codes: DataFrame, food_prices: DataFrame,
                        categories: DataFrame) -> DataFrame:
-    """Rejected rows per table and reason, with their share of the table's input rows."""
+    """Rejected rows per table and reason, with their share of the table's input rows.
+
+    One count per table and reason, valid rows included, also gives the totals.
+    """
     p = classify_payroll(payroll, codes).select(F.lit("payroll").alias("table_name"), "reason")
     f = classify_prices(food_prices, categories).select(F.lit("food_prices").alias("table_name"), "reason")
-    rows = p.unionByName(f)
-    totals = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("_total"))
-    rejected = rows.filter(F.col("reason").isNotNull()).groupBy("table_name", "reason").agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    return rejected.join(totals, "table_name").select(
-        "table_name", "reason", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
+    counts = p.unionByName(f).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy("table_name"))
+    return counts.select("table_name", "reason", "n_rows", (F.col("n_rows") / total).alias("share")).filter(
+        F.col("reason").isNotNull())
 
 
 VALIDATION_SUMMARY_SQL = """
