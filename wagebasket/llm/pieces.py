@@ -121,7 +121,7 @@ class Units:
 
 
 def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit",)) -> DataFrame:
-    """The best pieces of each ``unit``, as (by, ids). Rows that are equal in the columns ``by`` have equal units.
+    """The best pieces of each ``unit``, as (by, ids). No two rows are equal in the columns ``by``.
 
     Of paths with the same score, that with the shorter last piece wins. A character without a piece is spelled
     in bytes, at less than the lowest score.
@@ -135,16 +135,20 @@ def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit
     spans = spans.select(*by, F.expr(f"int(k * {_SEGMENT} + i + len - 1)").alias("end"), "len", F.expr("substring(part, i, len)").alias("piece"))
     found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece", "left").where("id is not null or len = 1")
     spell = f"transform(sequence(1, octet_length(piece)), b -> int(conv(hex(substring(cast(piece as binary), b, 1)), 16, 10)) + {table.bytes_at})"
-    edges = found.select(*by, "end", F.struct("len", F.expr(f"coalesce(score, {spelled}D * octet_length(piece))").alias("score"),
-                                              F.expr(f"if(id is null, {spell}, array(id))").alias("ids")).alias("edge"))
-    ends = edges.groupBy(*by, "end").agg(F.collect_set("edge").alias("edges"))
-    lattice = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("end", "edges"))).alias("ends"))
-    # recent: best scores up to the last places, the nearest first; back: the last edge of the best path to each place.
-    best = "array_max(transform(x.edges, e -> struct(s.recent[e.len - 1] + e.score as score, -e.len as len, e.ids as ids)))"
-    back = f"""aggregate(ends, struct(array(0D) as recent, cast(array() as array<struct<len: int, ids: array<int>>>) as back),
-        (s, x) -> transform(array({best}), b -> struct(
-            slice(concat(array(b.score), s.recent), 1, {longest}) as recent,
-            concat(s.back, array(struct(-b.len as len, b.ids as ids))) as back))[0], s -> s.back)"""
+    edges = found.select(*by, F.struct("end", "len", F.expr(f"coalesce(score, {spelled}D * octet_length(piece))").alias("score"),
+                                       F.expr(f"if(id is null, {spell}, array(id))").alias("ids")).alias("edge"))
+    lattice = edges.groupBy(*by).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    # Edges come by their ends. at: the place they now end at; best: the best edge to it so far; recent: best scores up
+    # to the places before it, the nearest first; back: the last edge of the best path to each of them.
+    reach = "struct({0}[x.len - 1] + x.score as score, -x.len as len, x.ids as ids)"
+    chosen = "concat(s.back, array(struct(-s.best.len as len, s.best.ids as ids)))"
+    back = f"""aggregate(edges, struct(0 as at, struct(0D as score, 0 as len, cast(array() as array<int>) as ids) as best,
+            array(0D) as recent, cast(array() as array<struct<len: int, ids: array<int>>>) as back),
+        (s, x) -> if(x.end = s.at,
+            struct(s.at as at, greatest(s.best, {reach.format("s.recent")}) as best, s.recent as recent, s.back as back),
+            transform(array(if(s.at = 0, s.recent, slice(concat(array(s.best.score), s.recent), 1, {longest}))), r -> struct(
+                x.end as at, {reach.format("r")} as best, r as recent, if(s.at = 0, s.back, {chosen}) as back))[0]),
+        s -> {chosen})"""
     path = """aggregate(reverse(back), struct(0 as skip, cast(array() as array<array<int>>) as ids),
         (s, x) -> if(s.skip > 0, struct(s.skip - 1 as skip, s.ids as ids), struct(x.len - 1 as skip, concat(s.ids, array(x.ids)) as ids)),
         s -> flatten(reverse(s.ids)))"""
@@ -180,12 +184,17 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
             lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
 
 
+def _places(rows: np.ndarray) -> np.ndarray:
+    """The place of each element among those of its row; ``rows`` is sorted."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
 def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18) -> DataFrame:
     """The piece ids of every text, and whether they give the text back.
 
     ``docs`` has doc_id and text. Returns doc_id, ids, n_pieces and exact (whether decoding the ids gives the
-    same text), a row for each row. The ``frequent`` most frequent units go to every task; all others are
-    encoded per document, next to its text.
+    same text, by a 64-bit fingerprint), a row for each row. The ``frequent`` most frequent units go to every
+    task; all others are encoded per document and put into the gaps between them.
 
     Null and empty texts have no pieces and are exact. Repeated rows give equal rows. Other columns are
     ignored, and an empty table gives an empty one.
@@ -208,33 +217,54 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
         for batch in slices(batches, "text"):
             units = Units.of(batch.column("text"), pairs)
             _, at = units.codes(known.value[0])
-            row = units.row[at]
-            place = np.arange(len(at)) - np.searchsorted(row, row)
-            keys = batch.select(["who", "mark"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(place.astype(np.int32)), units.strings(at)],
+            keys = batch.select(["who", "mark"]).take(pa.array(units.row[at]))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(_places(units.row[at]).astype(np.int32)), units.strings(at)],
                                              ["who", "mark", "place", "unit"])
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of the frequent units, and -1 - place for each of the others: far smaller than the text."""
         seen, lengths, flat = known.value
+        codec = pa.Codec("zstd", 1)
         for batch in slices(batches, "text"):
             units = Units.of(batch.column("text"), pairs)
-            codes, _ = units.codes(seen)
+            codes, at = units.codes(seen)
+            every = np.concatenate((lengths, np.ones(len(at), dtype=np.int64)))
+            values = np.concatenate((flat, (-1 - _places(units.row[at])).astype(np.int32)))
+            out = values[_gather(every[codes], (np.cumsum(every) - every)[codes])]
+            first = np.concatenate(([0], np.cumsum(every[codes])))[np.searchsorted(units.start, units.bounds)]
+            packed = [codec.compress(out[a:b].tobytes(), asbytes=True) for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["doc_id", "who", "mark"]).columns, pa.array(np.diff(first)), pa.array(packed, pa.binary()),
+                 pa.array(hash_spans(units.raw, units.bounds[:-1], units.bounds[1:]).view(np.int64))],
+                ["doc_id", "who", "mark", "n", "packed", "print"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in slices(batches, "packed", 1 << 18):
+            n = batch.column("n").to_numpy()
+            parts = [np.frombuffer(codec.decompress(p.as_buffer(), 4 * int(k)), np.int32) for p, k in zip(batch.column("packed"), n)]
+            ids = np.concatenate(parts)
             own_lengths, own = _flat(batch.column("rare").flatten().field("ids"))
-            every = np.concatenate((lengths, own_lengths))
-            out = np.concatenate((flat, own))[_gather(every[codes], (np.cumsum(every) - every)[codes])]
-            upto = np.concatenate(([0], np.cumsum(every[codes])))
-            first = upto[np.searchsorted(units.start, units.bounds)]
+            rows = pc.fill_null(pc.list_value_length(batch.column("rare")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            gap = np.flatnonzero(ids < 0)
+            unit = np.repeat(np.cumsum(rows) - rows, n)[gap] - 1 - ids[gap]
+            lengths, start = np.ones(len(ids), dtype=np.int64), np.arange(len(ids))
+            lengths[gap] = own_lengths[unit]
+            start[gap] = len(ids) + (np.cumsum(own_lengths) - own_lengths)[unit]
+            out = np.concatenate((ids, own))[_gather(lengths, start)]
+            first = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(n)))]
             decoded = letters[_gather(size[out], letters_at[out])]
             cuts = np.concatenate(([0], np.cumsum(size[out])))[first]
-            exact = [np.array_equal(decoded[a:b], units.raw[c:d]) for a, b, c, d in zip(cuts, cuts[1:], units.bounds, units.bounds[1:])]
+            exact = hash_spans(decoded, cuts[:-1], cuts[1:]).view(np.int64) == batch.column("print").to_numpy()
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(out))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(exact, pa.bool_())],
                                              ["doc_id", "ids", "n_pieces", "exact"])
 
-    rare = docs.mapInArrow(others, "who long, mark long, place int, unit string").repartition("who", "mark")
+    rare = docs.mapInArrow(others, "who long, mark long, place int, unit string").repartition("who", "mark").distinct()
     rare = (encode_units(rare, table, ["who", "mark", "place"]).groupBy("who", "mark")
-            .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("rare")))
-    both = docs.join(rare, ["who", "mark"], "left").select("doc_id", "text", "rare")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("rare")))
+    packed = docs.mapInArrow(pack, f"doc_id {kind}, who long, mark long, n long, packed binary, print long")
+    both = packed.join(rare, ["who", "mark"], "left").select("doc_id", "n", "packed", "print", "rare")
     return both.mapInArrow(join, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")
 
 
