@@ -169,8 +169,8 @@ def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
             _, at, n = np.unique(units.hashes, return_index=True, return_counts=True)
             short = units.end[at] - units.start[at] < 64
             counts.append(pa.table({"unit": units.strings(at[short]), "n": n[short]}))
-            if sum(map(len, counts)) > 16 * most:
-                counts = [best(counts, 8 * most)]
+            if sum(map(len, counts)) > 6 * most:
+                counts = [best(counts, 3 * most)]
         found = best(counts, most)
         yield from found.filter(pc.greater(found["n"], 1)).to_batches()
 
