@@ -57,16 +57,19 @@ def needed_words(rows: list[tuple[str, str, float]], least: float) -> list[str]:
 
 
 def notices(files: DataFrame, templates: dict[str, str], least: float) -> DataFrame:
-    """The best licence of each path with a line at ``least`` as close to a template: path, licence, score."""
+    """The best licence of each path with a line at ``least`` as close to a template: path, licence, score.
+
+    Words are compared by their hashes. A repeated line counts as one longer vector, at the same angle to a template.
+    """
     rows, idf, other = template_weights(templates)
     spark = files.sparkSession
-    weights = spark.createDataFrame(rows, "licence string, word string, weight double")
-    rarity = spark.createDataFrame(list(idf.items()), "word string, idf double")
+    weights = spark.createDataFrame(rows, "licence string, word string, weight double").withColumn("word", F.xxhash64("word"))
+    rarity = spark.createDataFrame(list(idf.items()), "word string, idf double").withColumn("word", F.xxhash64("word"))
     words = "|".join(w.replace(".", r"\.") for w in needed_words(rows, least))
     lines = (files.select("path", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-             .where(F.col("line").rlike(f"(?:^|[^a-z0-9])(?:{words})(?:[^a-z0-9]|$)")).distinct())
+             .where(F.col("line").rlike(f"(?:^|[^a-z0-9])(?:{words})(?:[^a-z0-9]|$)")))
     counted = (lines.select("path", F.xxhash64("line").alias("id"), F.explode(F.expr(f"regexp_extract_all(line, '({_WORD})', 1)")).alias("word"))
-               .groupBy("path", "id", "word").count().join(F.broadcast(rarity), "word", "left")
+               .withColumn("word", F.xxhash64("word")).groupBy("path", "id", "word").count().join(F.broadcast(rarity), "word", "left")
                .select("path", "id", "word", (F.col("count") * F.coalesce("idf", F.lit(other))).alias("x")))
     counted = stage(counted, "notice-words")
     norms = counted.groupBy("path", "id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
