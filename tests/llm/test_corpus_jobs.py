@@ -228,6 +228,16 @@ def test_attention_scores_sum_up_windows_and_counts(spark, docs):
     assert by_id[5].base_score == pytest.approx(expected) and by_id[5].n_known == sum(w in train for w in own)
 
 
+def test_attention_learns_from_all_parts_of_a_text(spark):
+    """One long text of chapters, each repeating a phrase of its own: every phrase must be expected afterwards."""
+    phrases = ["sun moon tide river", "stone wind cloud light", "grass bird tree leaf", "bread milk salt corn",
+               "north south east west", "red green blue white", "iron gold lead tin", "king queen court law"]
+    rows = [(0, " ".join(" ".join([p] * 2500) for p in phrases))] + [(i + 1, " ".join([p] * 20)) for i, p in enumerate(phrases)]
+    with open(pieces.model_path(), "rb") as f:
+        found = attention.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0, f.read()).collect()
+    assert max(-r.score / r.n_tokens for r in found) < 2.5
+
+
 def test_licences_come_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", "x\nLicensed under the Apache License, Version 2.0."),
             ("a/y.py", None), ("z.py", "no notice"), ("a/own.py", "# This work is licensed under the GNU General Public License, version 3."), (None, "MIT License")]

@@ -2,8 +2,8 @@
 
 The network predicts one of the most frequent pieces, or that another one follows; the latter's share comes
 from piece counts over all training texts. Pieces are predicted in two steps, a group and then one of its
-members, which takes a few dozen exponentials instead of a thousand. It is trained here in numpy: tasks fit their own texts' windows
-and Spark averages the weights, round by round, so every training text takes part.
+members, which takes a few dozen exponentials instead of a thousand. It is trained here in numpy: tasks fit all windows of their own
+texts and Spark averages the weights, round by round, so the whole of every training text takes part.
 """
 
 from __future__ import annotations
@@ -229,52 +229,64 @@ def fit(w: dict[str, np.ndarray], x: np.ndarray, least_steps: int, rate: float,
     return w
 
 
-def _training_windows(docs: DataFrame, model: bytes, classes: Classes) -> DataFrame:
-    """One window of every text, from a place that its hash decides, as (window binary)."""
+def _windows(batches: Iterator[pa.RecordBatch], model: bytes, classes: Classes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of whole texts, some texts at a time, and each window's text."""
+    pieces = WordPieces(model)
+    for batch in slices(batches, "text"):
+        ids, first = pieces.encode(batch.column("text"))
+        yield windows_of(classes.of_piece[ids], first)[:2]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(model)
-        for batch in slices(batches, "part"):
-            x, text, _ = windows_of(*(lambda ids, first: (classes.of_piece[ids], first))(*pieces.encode(batch.column("part"))))
-            last = np.searchsorted(text, np.arange(batch.num_rows), "right") - 1
-            pick = np.searchsorted(text, np.arange(batch.num_rows)) + batch.column("h").to_numpy() % 4
-            yield pa.RecordBatch.from_arrays([pa.array([x[i].tobytes() for i in np.minimum(pick, last)], pa.binary())], ["window"])
 
-    # Characters enough for four windows, from anywhere in the text.
-    h = F.xxhash64("text")
-    start = F.pmod(h, F.greatest(F.length("text") - 600, F.lit(0)) + 1).cast("int") + 1
-    part = docs.where("text is not null").select(F.substring(F.col("text"), start, F.lit(600)).alias("part"), F.pmod(h, F.lit(4)).alias("h"))
-    return part.mapInArrow(run, "window binary")
+def _portions(found: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The windows in portions of ``size``; the last has up to twice as many, so that no small rest is fitted alone."""
+    held, n = [], 0
+    for x in found:
+        held.append(x)
+        n += len(x)
+        if n >= 2 * size:
+            x = np.concatenate(held)
+            while len(x) >= 2 * size:
+                yield x[:size]
+                x = x[size:]
+            held, n = [x.copy()], len(x)
+    if n:
+        yield np.concatenate(held)
 
 
 def train(docs: DataFrame, model: bytes, classes: Classes, rounds: int = 2, first_windows: int = 3000) -> dict[str, np.ndarray]:
-    """Weights fitted to a window of every text.
+    """Weights fitted to every window of every text.
 
-    ``first_windows`` of them give the start. In each round, every task improves the weights on its windows,
-    and their means, by number of windows, are the next round's start.
+    Windows of ``first_windows`` texts, one of each, give the start. In each round, every task improves the
+    weights on all windows of its texts, read as a stream, and their means, by number of windows, are the next
+    round's start.
     """
-    windows = stage(_training_windows(docs, model, classes), "training-windows")
-    read = lambda rows: np.frombuffer(b"".join(rows), np.int32).reshape(len(rows), -1)
+    texts = docs.where("text is not null").select("text")
+
+    def one_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(6)
+        for x, text in _windows(batches, model, classes):
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            pick = rng.integers(first, np.append(first[1:], len(text)))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i].tobytes() for i in pick], pa.binary())], ["window"])
+
     w = new_weights(classes.size)
-    if not (some := windows.limit(first_windows).collect()):
+    if not (some := texts.mapInArrow(one_each, "window binary").limit(first_windows).collect()):
         return w
-    w = fit(w, read([r.window for r in some]), 400, 0.01)
+    w = fit(w, np.frombuffer(b"".join(r.window for r in some), np.int32).reshape(len(some), -1), 400, 0.01)
     shapes = [(k, w[k].shape, w[k].size) for k in _ORDER]
     for _ in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], w=w) -> Iterator[pa.RecordBatch]:
             keep_freed_memory()
             n, mine = 0, w
-            for batch in batches:
-                for a in range(0, batch.num_rows, 10_000):
-                    x = read(batch.column("window").slice(a, 10_000).to_pylist())
-                    mine, n = fit(mine, x, 20, 0.002), n + len(x)
+            for x in _portions((x for x, _ in _windows(batches, model, classes)), 10_000):
+                mine, n = fit(mine, x, 20, 0.002), n + len(x)
             if n:
                 flat = np.concatenate([mine[k].reshape(-1) for k in _ORDER]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
                                                  ["i", "total", "n"])
 
-        found = windows.mapInArrow(run, "i long, total double, n long").groupBy("i").agg((F.sum("total") / F.sum("n")).alias("mean"))
+        found = texts.mapInArrow(run, "i long, total double, n long").groupBy("i").agg((F.sum("total") / F.sum("n")).alias("mean"))
         flat = np.array([r["mean"] for r in sorted(found.collect())], np.float32)
         ends = np.cumsum([size for _, _, size in shapes])
         w = {k: part.reshape(shape) for (k, shape, _), part in zip(shapes, np.split(flat, ends[:-1]))}
