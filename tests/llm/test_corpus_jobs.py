@@ -246,6 +246,22 @@ def test_licences_come_from_the_nearest_folder(spark):
                      "a/y.py": ("MIT", "a"), "z.py": (None, None), "a/own.py": ("GPL-3.0", "own"), None: (None, None)}
 
 
+def test_licence_texts_headers_and_notices_in_longer_lines(spark):
+    folder = os.path.join(os.path.dirname(__file__), "licence_files")
+    read = lambda name: open(os.path.join(folder, name)).read()
+    gpl = dict(licences.full_texts())["GPL-3.0"]
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    rows = [("m/LICENSE", read("MIT.txt"), "MIT"), ("m/x.py", "code", "MIT"), ("b/LICENSE", read("BSD-3-Clause.txt"), "BSD-3-Clause"),
+            ("g/COPYING", " ".join(gpl.split()), "GPL-3.0"), ("h.py", header + "\nimport os", "GPL-3.0"), ("s.py", "// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+            ("c.py", "Copyright 2020 Foo Inc. Released under the MIT License. All of it.", "MIT"),
+            ("p.txt", "The terms of the contract and the use of the work are subject to the law of the land. " * 50, None)]
+    found = licences.scan_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {path: licence for path, _, licence in rows}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     table = pieces.PieceTable.read(pieces.model_path())
