@@ -194,6 +194,16 @@ def test_main_text_of_pages(spark):
     assert (found[50], found[51], found[52]) == ("", "", "just text")
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form><nav>Home</nav><div>{}</div></form></body>",
+    "<body><div class='page with-sidebar'><div class='sidebar'>Links</div><article><p>{}</p></article></div></body>",
+    "<body><p class='notice'>Old<div>{}</div></body>",
+    "<body><ul><li class='share'>Send<li>{}</ul></body>"])
+def test_main_text_inside_wrappers_and_after_unclosed_elements(page):
+    words = " ".join(f"word{i}" for i in range(80))
+    assert main_content.main_text(page.format(words), main_content.train([])) == words
+
+
 def test_pieces_are_the_best_path_and_give_the_text_back(spark):
     table = pieces.PieceTable.read(pieces.model_path())
     score = {t: s for t, s in zip(table.texts, table.scores) if t}

@@ -10,6 +10,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,10 @@ ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "footer header menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
                   "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+# Elements whose start ends an open paragraph.
+ENDS_P = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+             "header hgroup hr li main menu nav ol p pre section table ul".split())
+
 Token = tuple[str, str, str]  # kind (text, open, close), text or tag, feature
 _LENGTH = "words"
 
@@ -45,18 +50,46 @@ def _feature(tag: str, attributes: str) -> tuple[str, bool]:
     return ("beside" if names and beside else tag), beside
 
 
+def _beside(found: list[Token], asides: list[tuple[int, int]], articles: list[tuple[int, int]], forms: set[int]) -> list[bool]:
+    """Whether each token lies in a part beside the article.
+
+    An element around the page's longest article is no such part, nor is a form around most of the text of a page without one.
+    """
+    if not asides:
+        return [False] * len(found)
+    upto = [0, *accumulate(len(t.strip()) if kind == "text" else 0 for kind, t, _ in found)]
+    size = lambda span: upto[span[1]] - upto[span[0]]
+    longest = max(articles, key=size, default=None)
+    change = [0] * (len(found) + 1)
+    for a, b in asides:
+        if a < longest[0] and longest[1] <= b if longest else a in forms and 2 * size((a, b)) > upto[-1]:
+            continue
+        change[a] += 1
+        change[b] -= 1
+    return [n > 0 for n in accumulate(change[:-1])]
+
+
 def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | None]:
     """Texts and tags of a page, whether each lies beside the article, and the marked main part if there is one."""
     found: list[Token] = []
-    beside: list[bool] = []
     marked, main_tag, main_depth = [], "", 0
-    skip, depth, at = "", 0, 0
-    open_names: dict[str, list[str]] = defaultdict(list)
+    at, lists = 0, 0
+    open_tags: dict[str, list[tuple[str, int, int]]] = defaultdict(list)  # feature, place, lists around it
+    aside_at, article_at, forms = set(), set(), set()
+    asides: list[tuple[int, int]] = []
+    articles: list[tuple[int, int]] = []
 
     def text(upto: int) -> None:
         if upto > at:
             found.append(("text", html.unescape(page[at:upto]), _LENGTH))
-            beside.append(bool(skip))
+
+    def end(tag: str, upto: int) -> str:
+        name, start, _ = open_tags[tag].pop()
+        if start in aside_at:
+            asides.append((start, upto))
+        if start in article_at:
+            articles.append((start, upto))
+        return name
 
     for m in _TOKEN.finditer(page):
         text(m.start())
@@ -64,33 +97,45 @@ def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | Non
         if not m[3]:
             continue
         tag = m[3].lower()
+        # Paragraphs and list items may lack an end tag.
+        if tag in ENDS_P and not (m[2] and tag == "p") or m[2] and tag in ("body", "td", "th"):
+            while open_tags["p"]:
+                end("p", len(found))
+        if tag == "li" and not m[2] or m[2] and tag in ("ul", "ol"):
+            while open_tags["li"] and open_tags["li"][-1][2] >= lists:
+                end("li", len(found))
+        if tag in ("ul", "ol"):
+            lists = max(0, lists - 1) if m[2] else lists + 1
         if m[2]:
-            name = open_names[tag].pop() if open_names[tag] else tag
+            name = end(tag, len(found) + 1) if open_tags[tag] else tag
             if main_tag == tag:
                 main_depth -= 1
                 if not main_depth:
                     marked[-1][1], main_tag = len(found), ""
             found.append(("close", tag, f"/{name}"))
-            beside.append(bool(skip))
-            if tag == skip:
-                depth -= 1
-                skip = skip if depth else ""
             continue
         name, aside = _feature(tag, m[4])
+        main = tag in ("article", "main") or bool(_MAIN.search(m[4]))
         if tag not in VOID:
-            open_names[tag].append(name)
-            if not skip and aside:
-                skip, depth = tag, 0
-            depth += tag == skip
+            open_tags[tag].append((name, len(found), lists))
+            if aside:
+                aside_at.add(len(found))
+                if tag == "form" and name == tag:
+                    forms.add(len(found))
+            elif main and name != "beside" and not (set(re.split(r"[^a-z]+", m[4].lower())) & {"comment", "comments", "related"}):
+                article_at.add(len(found))
         found.append(("open", tag, name))
-        beside.append(bool(skip))
         if main_tag == tag:
             main_depth += 1
-        elif not main_tag and not skip and (tag in ("article", "main") or _MAIN.search(m[4])):
+        elif not main_tag and main:
             main_tag, main_depth = tag, 1
             marked.append([len(found) - 1, None])
     text(len(page))
-    whole = [(a, len(found) if b is None else b) for a, b in marked]
+    for tag in list(open_tags):
+        while open_tags[tag]:
+            end(tag, len(found))
+    beside = _beside(found, asides, articles, forms)
+    whole = [(a, len(found) if b is None else b) for a, b in marked if not beside[a]]
     return found, beside, whole[0] if len(whole) == 1 else None
 
 
