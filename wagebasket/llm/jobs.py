@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import attention, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
+from wagebasket.llm import attention, byte_pairs, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
 from wagebasket.sources.tables import table_path
 
 
@@ -73,3 +73,11 @@ def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     with open(pieces.model_path(), "rb") as f:
         found = attention.score_texts(docs, learn=~held_out, model=f.read())
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of the byte-pair token ids of every document, and of the text they give back."""
+    vocabulary = byte_pairs.Vocabulary.read(pieces.model_path("byte_bpe_50k.json"))
+    encoded = byte_pairs.encode_documents(_table(spark, source_dir, "documents"), vocabulary)
+    found = byte_pairs.packed_digest(byte_pairs.decode_documents(encoded, vocabulary))
+    return found.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

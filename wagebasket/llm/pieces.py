@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.llm.staging import stage
-from wagebasket.llm.words import bytes_of, hash_spans, slices
+from wagebasket.llm.words import bytes_of, hash_spans, runs_at, slices
 
 _SEGMENT = 256  # very long words are cut into substrings from segments of this many characters
 
@@ -55,12 +55,6 @@ class PieceTable:
         return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-def _gather(lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Places of all elements of the runs that begin at ``start``, one run after the other."""
-    upto = np.cumsum(lengths)
-    return np.repeat(start - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
-
-
 def crossed(table: PieceTable) -> np.ndarray:
     """For each byte and the next one, whether a unit goes on between them.
 
@@ -100,7 +94,7 @@ class Units:
         """The units at the places ``at`` as strings."""
         size = self.end[at] - self.start[at]
         offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
-        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.raw[_gather(size, self.start[at])]))
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.raw[runs_at(size, self.start[at])]))
 
     def codes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A number for each unit, and where the others first occur.
@@ -230,7 +224,7 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
             codes, at = units.codes(seen)
             every = np.concatenate((lengths, np.ones(len(at), dtype=np.int64)))
             values = np.concatenate((flat, (-1 - _places(units.row[at])).astype(np.int32)))
-            out = values[_gather(every[codes], (np.cumsum(every) - every)[codes])]
+            out = values[runs_at(every[codes], (np.cumsum(every) - every)[codes])]
             first = np.concatenate(([0], np.cumsum(every[codes])))[np.searchsorted(units.start, units.bounds)]
             packed = [codec.compress(out[a:b].tobytes(), asbytes=True) for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -251,9 +245,9 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
             lengths, start = np.ones(len(ids), dtype=np.int64), np.arange(len(ids))
             lengths[gap] = own_lengths[unit]
             start[gap] = len(ids) + (np.cumsum(own_lengths) - own_lengths)[unit]
-            out = np.concatenate((ids, own))[_gather(lengths, start)]
+            out = np.concatenate((ids, own))[runs_at(lengths, start)]
             first = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(n)))]
-            decoded = letters[_gather(size[out], letters_at[out])]
+            decoded = letters[runs_at(size[out], letters_at[out])]
             cuts = np.concatenate(([0], np.cumsum(size[out])))[first]
             exact = hash_spans(decoded, cuts[:-1], cuts[1:]).view(np.int64) == batch.column("print").to_numpy()
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(out))

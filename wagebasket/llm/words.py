@@ -87,6 +87,12 @@ def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.nd
     return mix((total[end] - total[start]) * _powers(_INVERSE, len(raw) + 1)[start])
 
 
+def runs_at(lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Places of all elements of the runs that begin at ``start``, one run after the other."""
+    upto = np.cumsum(lengths)
+    return np.repeat(start - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
+
+
 def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
     """Words of every text: runs of bytes outside ``separators``, with A-Z as a-z if ``lower``. Null has none."""
     raw, bounds = bytes_of(texts)
