@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import attention, byte_pairs, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, warc
+from wagebasket.llm import attention, byte_pairs, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, vector_codes, warc
+from wagebasket.llm.staging import stage
 from wagebasket.sources.tables import table_path
 
 
@@ -81,3 +84,14 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     encoded = byte_pairs.encode_documents(_table(spark, source_dir, "documents"), vocabulary)
     found = byte_pairs.packed_digest(byte_pairs.decode_documents(encoded, vocabulary))
     return found.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code of every vector, with its error, the error of its label's vectors and a digest of the codebooks."""
+    found, books = vector_codes.compress_vectors(_table(spark, source_dir, "embeddings"))
+    found = stage(found, "vector-codes")
+    totals = stage(found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = "" if books is None else hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return found.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
