@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm import attention, byte_pairs, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, vector_codes, warc
+from wagebasket.llm import attention, byte_pairs, collocations, divergence, hilbert, language_id, main_content, near_duplicates, phrase_index, pieces, vector_codes, warc
 from wagebasket.llm.staging import stage
 from wagebasket.sources.tables import table_path
 
@@ -95,3 +95,8 @@ def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return found.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return collocations.mine_phrases(_table(spark, source_dir, "documents"), least=100, top=2000)
