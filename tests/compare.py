@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("payroll", "food_prices", "payroll_codes", "industry_branches", "food_categories",
-          "price_regions", "countries", "economies")
+          "price_regions", "countries", "economies", "household_spending")
 
 
 def data_root() -> str:

@@ -38,3 +38,8 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    return lambda name: f"{data_root()}/{name}"

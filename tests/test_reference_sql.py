@@ -10,7 +10,7 @@ import pytest
 
 from compare import data_root, diff, duck, duck_rows, same_rows, spark_rows
 from wagebasket import jobs
-from wagebasket.plans import affordability, economy, marts, payroll, prices, publish, sensitivity, summary, wages
+from wagebasket.plans import affordability, economy, hindsight, marts, payroll, prices, publish, sensitivity, summary, wages
 from wagebasket.sources import ingest
 
 CASES = {
@@ -84,6 +84,7 @@ CASES = {
     "price_region_convergence": (jobs.price_region_convergence, sensitivity.PRICE_REGION_CONVERGENCE_SQL),
     "forecast_backtest": (jobs.forecast_backtest, sensitivity.FORECAST_BACKTEST_SQL),
     "food_inflation_by_year": (jobs.food_inflation_by_year, affordability.FOOD_INFLATION_BY_YEAR_SQL),
+    "wage_known_at_price": (jobs.wage_known_at_price, hindsight.WAGE_KNOWN_AT_PRICE_SQL),
     "research_summary": (jobs.research_summary, summary.RESEARCH_SUMMARY_SQL),
     "current_mart_build": (jobs.current_mart_build, publish.CURRENT_MART_SQL),
     "mart_branch_lookup": (jobs.mart_branch_lookup, marts.PRIMARY_MART_SQL_FOR_BRANCH.format(branch=jobs.LOOKUP_BRANCH)),

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.operators.joins import measured
-from wagebasket.plans import (affordability, clusters, economy, marts, merge, payroll, prices, publish, sensitivity, summary,
-                              wages)
+from wagebasket.plans import (affordability, clusters, economy, hindsight, marts, merge, names, payroll, prices, publish, sensitivity,
+                              summary, wages)
 from wagebasket.sources import ingest
 from wagebasket.sources.tables import Sources, table_path
 from wagebasket.sources.schemas import FOOD_PRICES
@@ -516,6 +516,18 @@ def food_inflation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return affordability.food_inflation_by_year(Panels(spark, source_dir).item_year())
 
 
+def wage_known_at_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each price with the newest national wage figure that was public at the time."""
+    s = Sources(spark, source_dir)
+    return hindsight.wage_known_at_price(s.payroll, s.food_prices)
+
+
+def country_name_repair(spark: SparkSession, source_dir: str, *, max_distance: int = 2) -> DataFrame:
+    """Misspelled country names with their rows and the country meant."""
+    s = Sources(spark, source_dir)
+    return names.country_name_repair(s.economies, s.household_spending, s.countries, max_distance)
+
+
 # Stored marts, answers and lookups
 
 def primary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,21 +39,38 @@ def latest_observations(food_prices: DataFrame) -> DataFrame:
     return best.select(*PRICE_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*food_prices.columns)
 
 
-def _merge(target: str, batch: DataFrame, part: str, part_value: Column, schema: T.StructType,
-           keep, layout: str) -> DataFrame:
-    spark = batch.sparkSession
+def _touched(target: str, batch: DataFrame, part: str, part_value: Column, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The stored rows in the partitions that ``batch`` touches, and the batch with its partitions."""
     full = T.StructType(list(schema) + [T.StructField(part, T.IntegerType())])
     arriving = batch.select(*schema.fieldNames()).withColumn(part, part_value.cast("int"))
     touched = [r[0] for r in arriving.select(part).distinct().collect()]
-    rows = read_partitions(spark, target, part, full, only=touched).unionByName(arriving)
-    write_partitions(keep(rows), target, part, layout)
-    return read_partitions(spark, target, part, full).select(*schema.fieldNames())
+    return read_partitions(batch.sparkSession, target, part, full, only=touched), arriving
+
+
+def _merge(target: str, batch: DataFrame, part: str, part_value: Column, schema: T.StructType,
+           keep, layout: str) -> DataFrame:
+    stored, arriving = _touched(target, batch, part, part_value, schema)
+    write_partitions(keep(stored.unionByName(arriving)), target, part, layout)
+    return read_partitions(batch.sparkSession, target, part, arriving.schema).select(*schema.fieldNames())
+
+
+def _id_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets))
+
+
+def current_payroll(target: str, batch: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Stored payroll rows in the partitions that the ids of ``batch`` fall in."""
+    return _touched(target, batch, "id_bucket", _id_bucket(buckets), PAYROLL)[0].select(*PAYROLL.names)
+
+
+def current_observations(target: str, batch: DataFrame) -> DataFrame:
+    """Stored price observations of the years that ``batch`` has observations of."""
+    return _touched(target, batch, "week_year", F.year("date_from"), FOOD_PRICES)[0].select(*FOOD_PRICES.names)
 
 
 def merge_payroll_revisions(target: str, batch: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Upsert a payroll delivery: each id keeps its version with the greatest ``published_at``."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    return _merge(target, batch, "id_bucket", bucket, PAYROLL, latest_versions, f"xxhash64(id) mod {buckets}")
+    return _merge(target, batch, "id_bucket", _id_bucket(buckets), PAYROLL, latest_versions, f"xxhash64(id) mod {buckets}")
 
 
 def merge_price_observations(target: str, batch: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from wagebasket.plans import affordability, economy, marts, prices, wages
 from wagebasket.plans.merge import PRICES_INCREMENTAL_MERGE_SQL
 from wagebasket.session import shared_dir
 from wagebasket.sources.tables import Sources
-from wagebasket.storage.tables import read_table, remove_if_empty, remove_path, replace_table, too_long
+from wagebasket.storage.retention import RunLog
+from wagebasket.storage.tables import read_table, replace_table, too_long
 
 MART_BRANCH_LENGTH = 70
 ANSWER_WRITERS = 4
@@ -41,48 +42,48 @@ def branch_name_length_check(branches: DataFrame, max_length: int = MART_BRANCH_
 class _Staging:
     """Staging tables of one build; removed once the build has published."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: RunLog | None = None):
         self.spark = spark
         self.root = root
+        self.log = log or RunLog(spark)
         self.paths: list[str] = []
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/_staging/{name}"
-        df.write.mode("overwrite").parquet(path)
         self.paths.append(path)
+        self.log.staging[path] = f"{self.root}/_staging"
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def clean(self) -> None:
-        for path in self.paths:
-            remove_path(self.spark, path)
-        remove_if_empty(self.spark, f"{self.root}/_staging")
+        self.log.clear_staging(self.paths)
 
 
-def build_primary_mart(src: Sources, target: str) -> DataFrame:
+def build_primary_mart(src: Sources, target: str, log: RunLog | None = None) -> DataFrame:
     """Build and store the primary mart under ``target``; return the stored rows.
 
     Stages: wage panel, regional prices, national prices; then the mart, laid
     out by branch. Branch names too long for the mart's bounded branch column
-    are written to ``branch_name_report`` and kept whole in the mart.
+    are written to ``branch_name_report`` and kept whole in the mart. ``log`` notes what is written.
     """
-    spark = src.spark
-    staging = _Staging(spark, target)
+    spark, log = src.spark, log or RunLog(src.spark)
+    staging = _Staging(spark, target, log)
     w = staging.stage("wage_by_branch_year", marts.wage_by_branch_year(src.payroll, src.industry_branches))
     regional = staging.stage("price_by_region_year",
                              marts.price_by_region_year(src.food_prices, src.food_categories, src.price_regions))
     p = staging.stage("price_by_year", marts.price_by_year(regional))
-    replace_table(branch_name_length_check(src.industry_branches), f"{target}/branch_name_report")
-    replace_table(marts.wage_price_mart(w, p), f"{target}/primary", cluster_by="branch")
+    log.replace(branch_name_length_check(src.industry_branches), f"{target}/branch_name_report")
+    log.replace(marts.wage_price_mart(w, p), f"{target}/primary", cluster_by="branch")
     staging.clean()
     return read_table(spark, f"{target}/primary")
 
 
-def build_secondary_mart(src: Sources, target: str) -> DataFrame:
-    """Build and store the secondary mart under ``target``; return the stored rows."""
-    spark = src.spark
-    staging = _Staging(spark, target)
+def build_secondary_mart(src: Sources, target: str, log: RunLog | None = None) -> DataFrame:
+    """Build and store the secondary mart under ``target``; return the stored rows. ``log`` notes what is written."""
+    spark, log = src.spark, log or RunLog(src.spark)
+    staging = _Staging(spark, target, log)
     eligible = staging.stage("eligible_economies", marts.eligible_economies(src.economies, src.countries))
-    replace_table(marts.gdp_growth_mart(eligible), f"{target}/secondary")
+    log.replace(marts.gdp_growth_mart(eligible), f"{target}/secondary")
     staging.clean()
     return read_table(spark, f"{target}/secondary")
 
@@ -96,13 +97,24 @@ def _counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def publish_marts(src: Sources, target: str) -> DataFrame:
+def publish_marts(src: Sources, target: str, log: RunLog | None = None) -> DataFrame:
     """Build both marts; one row per stored table with its row count."""
-    primary = build_primary_mart(src, target)
-    secondary = build_secondary_mart(src, target)
+    primary = build_primary_mart(src, target, log)
+    secondary = build_secondary_mart(src, target, log)
     return _counts({"primary": primary, "secondary": secondary}, "table_name")
 
 
+def retain_marts(log: RunLog, target: str, keep: int = 2) -> DataFrame:
+    """Keep the newest ``keep`` versions of both marts under ``target``, and remove older ones and leftover staging tables.
+
+    Only what ``log`` notes is removed. One row per mart: the complete versions stored now, and the rows of the current one.
+    """
+    left = log.prune(keep)
+    counts = _counts({name: read_table(log.spark, f"{target}/{name}") for name in ("primary", "secondary")}, "table_name")
+    kept = F.create_map(*[F.lit(x) for name in ("primary", "secondary") for x in (name, left[f"{target}/{name}"])])
+    return counts.select("table_name", kept[F.col("table_name")].cast("long").alias("versions_kept"), "row_count")
+
+
 def lookup_branch(spark: SparkSession, target: str, branch: str | None) -> DataFrame:
     """All stored primary-mart rows of one branch; the mart is clustered by branch for this."""
     mart = read_table(spark, f"{target}/primary")
@@ -216,4 +228,7 @@ food_prices AS ({PRICES_INCREMENTAL_MERGE_SQL.replace("FROM food_prices", "FROM
 SELECT * FROM ({marts.PRIMARY_MART_SQL})
 """
 
+# After three runs on the same input, with two versions kept.
+MARTS_RETENTION_SQL = f"SELECT table_name, 2 AS versions_kept, row_count FROM ({MARTS_PUBLISH_SQL})"
+
 RESEARCH_ANSWERS_RUN_SQL = _answer_counts_sql()

@@ -79,6 +79,16 @@ ECONOMIES = T.StructType([
     T.StructField("mortality_under5", T.DoubleType()),
 ])
 
+HOUSEHOLD_SPENDING = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("household_id", T.LongType()),
+    T.StructField("household_type", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("survey_year", T.IntegerType()),
+    T.StructField("category_code", T.IntegerType()),
+    T.StructField("amount", MONEY),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "payroll": PAYROLL,
     "food_prices": FOOD_PRICES,
@@ -88,4 +98,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "price_regions": PRICE_REGIONS,
     "countries": COUNTRIES,
     "economies": ECONOMIES,
+    "household_spending": HOUSEHOLD_SPENDING,
 }

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The eight source tables of a folder, each read once on first use.
+    """The nine source tables of a folder, each read once on first use.
 
     Reads are lazy: a table that a plan never touches is never scanned, and
     Catalyst prunes the columns and pushes the filters of every plan into the
@@ -65,3 +65,7 @@ class Sources:
     @cached_property
     def economies(self) -> DataFrame:
         return self._read("economies")
+
+    @cached_property
+    def household_spending(self) -> DataFrame:
+        return self._read("household_spending")
