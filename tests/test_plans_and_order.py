@@ -13,7 +13,8 @@ from wagebasket import jobs
 STORING = {"primary_mart_build", "secondary_mart_build", "marts_publish", "research_answers_run",
            "mart_branch_lookup", "payroll_ingest", "prices_ingest", "payroll_revision_merge",
            "prices_incremental_merge", "economies_dedup_publish", "price_anomalies",
-           "price_outlier_trim_iterative", "branch_wage_clusters", "research_summary", "current_mart_build", "stored_views"}
+           "price_outlier_trim_iterative", "branch_wage_clusters", "research_summary", "current_mart_build", "stored_views",
+           "price_index_outlet_adjusted", "gdp_answers_range"}
 
 LAZY_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in STORING

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.operators.joins import measured
-from wagebasket.plans import (affordability, clusters, economy, hindsight, marts, merge, names, payroll, prices, publish, sensitivity,
-                              summary, wages)
+from wagebasket.plans import (affordability, clusters, economy, hindsight, marts, merge, names, outlets, payroll, phases, prices, publish,
+                              quantiles, ranges, sensitivity, summary, wages)
 from wagebasket.sources import ingest
 from wagebasket.sources.tables import Sources, table_path
 from wagebasket.sources.schemas import FOOD_PRICES
@@ -528,6 +528,30 @@ def country_name_repair(spark: SparkSession, source_dir: str, *, max_distance: i
     return names.country_name_repair(s.economies, s.household_spending, s.countries, max_distance)
 
 
+def price_index_outlet_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price change per food with each outlet's own price level taken out."""
+    s = Sources(spark, source_dir)
+    return outlets.price_index_outlet_adjusted(merge.latest_observations(s.food_prices), s.food_categories)
+
+
+def gdp_answers_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wage and price growth against GDP booms, with a 90 % range for each answer."""
+    p = Panels(spark, source_dir)
+    return ranges.gdp_answers_range(p.src.payroll, p.src.industry_branches, p.src.food_prices, p.src.food_categories, p.src.price_regions, p.growth)
+
+
+def wage_growth_phases(spark: SparkSession, source_dir: str, *, phases_wanted: int = 3) -> DataFrame:
+    """Each branch's years split into phases of like wage growth."""
+    return phases.wage_growth_phases(wages.wage_yoy_trend(Panels(spark, source_dir).wages), phases_wanted)
+
+
+def price_quantiles_rolling(spark: SparkSession, source_dir: str, *, months: int = 12) -> DataFrame:
+    """Low, middle and high price of each food over the past ``months`` months, from stored monthly summaries."""
+    s, target = Sources(spark, source_dir), publish.default_target(spark, source_dir, "price_summaries")
+    quantiles.store_summaries(s.food_prices, target)
+    return quantiles.price_quantiles_rolling(spark, target, s.food_categories, months)
+
+
 # Stored marts, answers and lookups
 
 def primary_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
