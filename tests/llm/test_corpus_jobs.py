@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from wagebasket.llm import (attention, divergence, hilbert, language_id, licences, main_content, near_duplicates,
                             phrase_index, pieces, warc)
@@ -204,25 +205,19 @@ def test_main_text_inside_wrappers_and_after_unclosed_elements(page):
     assert main_content.main_text(page.format(words), main_content.train([])) == words
 
 
-def test_pieces_are_the_best_path_and_give_the_text_back(spark):
-    table = pieces.PieceTable.read(pieces.model_path())
-    score = {t: s for t, s in zip(table.texts, table.scores) if t}
-    low = min(table.scores) - 10
-
-    def best(unit: str) -> float:
-        total = [0.0]
-        for e in range(1, len(unit) + 1):
-            total.append(max(total[s] + score.get(unit[s:e], low * len(unit[s:e].encode()) if e - s == 1 else -1e18) for s in range(max(0, e - 16), e)))
-        return total[-1]
-
-    texts = ["Hello  world\n\nagain ", "żółć ▁ 漢字 \t tab", "", None, "x" * 700 + " end", "Hello  world\n\nagain "]
-    docs = spark.createDataFrame([(i % 5, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = pieces.encode_documents(docs, table, frequent=2).collect()
-    assert len(found) == 6 and all(r.exact for r in found)
-    value = lambda i: low if table.bytes_at <= i < table.bytes_at + 256 else table.scores[i]
-    by_id = {r.doc_id: r.ids for r in found}
-    for i, t in enumerate(texts[:5]):
-        assert sum(map(value, by_id[i])) == pytest.approx(sum(best(u) for u in re.findall(r"\n+| *[^ \n]+| +", " " + t)) if t else 0)
+@pytest.mark.parametrize("frequent", [2, 1000])
+def test_pieces_equal_the_models_own_and_give_the_text_back(spark, frequent):
+    table, model = pieces.PieceTable.read(pieces.model_path()), SentencePieceProcessor(model_file=pieces.model_path())
+    rng = random.Random(7)
+    made = ["".join(rng.choices([*"etaoin shrdlu\n", "The ", "ing ", "é", "漢字", "🙂", "  ", "12"], k=rng.randrange(120))) for _ in range(200)]
+    texts = ["The tide", "Hello  world\n\nagain ", "żółć ▁ 漢字 \t tab", "", None, "x" * 700 + " end", "a" * 40, *made, made[0]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in pieces.encode_documents(docs, table, frequent).collect()}
+    assert len(found) == len(texts) and all(r.exact for r in found.values())
+    assert table.texts[found[0].ids[0]] == " The"
+    for i, text in enumerate(texts):
+        if "▁" not in (text or ""):  # the model takes this sign for a space
+            assert found[i].ids == (model.encode(text) if text else []), text
 
 
 def test_attention_scores_sum_up_windows_and_counts(spark, docs):

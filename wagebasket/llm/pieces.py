@@ -1,8 +1,8 @@
 """Subword pieces for whole corpora, found with relational operations, and texts back from pieces.
 
 The lattice of a word is a table: its substrings, joined to the piece table. Edges are grouped by word, and a
-higher-order aggregate folds them into the path with the highest total score. Units that occur often are
-encoded once for all documents, the others where they occur.
+higher-order aggregate folds them, from the highest score down, into the one path that the model's merges give. Units
+that occur often are encoded once for all documents, the others where they occur.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.llm.frequent import most_frequent
 from wagebasket.llm.staging import stage
 from wagebasket.llm.words import bytes_of, hash_spans, runs_at, slices
 
@@ -115,61 +116,46 @@ class Units:
 
 
 def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit",)) -> DataFrame:
-    """The best pieces of each ``unit``, as (by, ids). No two rows are equal in the columns ``by``.
+    """The pieces of each ``unit``, as (by, ids). No two rows are equal in the columns ``by``.
 
-    Of paths with the same score, that with the shorter last piece wins. A character without a piece is spelled
-    in bytes, at less than the lowest score.
+    The scores of a merge model rank its pieces; they aren't probabilities to add up. A unit begins as single characters.
+    Its edges are taken in the order of their scores, from left to right if equal, and one that spans exactly two of the
+    present pieces joins them. A piece's parts always score higher than the piece, so one pass is enough. A character
+    without a piece is spelled in bytes.
     """
     longest = max((len(t) for t in table.texts if t), default=1)
-    spelled = min(table.scores, default=0.0) - 10
     cut = units.select(*dict.fromkeys([*by, "unit"]), F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
-        *by, F.col("k"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
-    starts = cut.select("*", F.explode(F.expr(f"sequence(1, least(length(part), {_SEGMENT}))")).alias("i"))
-    spans = starts.select("*", F.explode(F.expr(f"sequence(1, least({longest}, length(part) - i + 1))")).alias("len"))
-    spans = spans.select(*by, F.expr(f"int(k * {_SEGMENT} + i + len - 1)").alias("end"), "len", F.expr("substring(part, i, len)").alias("piece"))
-    found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece", "left").where("id is not null or len = 1")
-    spell = f"transform(sequence(1, octet_length(piece)), b -> int(conv(hex(substring(cast(piece as binary), b, 1)), 16, 10)) + {table.bytes_at})"
-    edges = found.select(*by, F.struct("end", "len", F.expr(f"coalesce(score, {spelled}D * octet_length(piece))").alias("score"),
-                                       F.expr(f"if(id is null, {spell}, array(id))").alias("ids")).alias("edge"))
-    lattice = edges.groupBy(*by).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    # Edges come by their ends. at: the place they now end at; best: the best edge to it so far; recent: best scores up
-    # to the places before it, the nearest first; back: the last edge of the best path to each of them.
-    reach = "struct({0}[x.len - 1] + x.score as score, -x.len as len, x.ids as ids)"
-    chosen = "concat(s.back, array(struct(-s.best.len as len, s.best.ids as ids)))"
-    back = f"""aggregate(edges, struct(0 as at, struct(0D as score, 0 as len, cast(array() as array<int>) as ids) as best,
-            array(0D) as recent, cast(array() as array<struct<len: int, ids: array<int>>>) as back),
-        (s, x) -> if(x.end = s.at,
-            struct(s.at as at, greatest(s.best, {reach.format("s.recent")}) as best, s.recent as recent, s.back as back),
-            transform(array(if(s.at = 0, s.recent, slice(concat(array(s.best.score), s.recent), 1, {longest}))), r -> struct(
-                x.end as at, {reach.format("r")} as best, r as recent, if(s.at = 0, s.back, {chosen}) as back))[0]),
-        s -> {chosen})"""
-    path = """aggregate(reverse(back), struct(0 as skip, cast(array() as array<array<int>>) as ids),
-        (s, x) -> if(s.skip > 0, struct(s.skip - 1 as skip, s.ids as ids), struct(x.len - 1 as skip, concat(s.ids, array(x.ids)) as ids)),
-        s -> flatten(reverse(s.ids)))"""
-    return lattice.select(*by, F.expr(back).alias("back")).select(*by, F.expr(path).alias("ids"))
+        *dict.fromkeys([*by, "unit"]), F.expr(f"int(k * {_SEGMENT})").alias("skip"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
+    starts = cut.select("*", F.explode(F.expr(f"sequence(0, least(length(part), {_SEGMENT}) - 1)")).alias("i"))
+    # The empty substring at the very start meets the empty piece, so that units without any piece stay.
+    spans = starts.select("*", F.explode(F.expr(f"sequence(if(skip + i = 0, 0, 1), least({longest}, length(part) - i))")).alias("len"))
+    spans = spans.select(*dict.fromkeys([*by, "unit"]), F.expr("skip + i").alias("start"), "len", F.expr("substring(part, i + 1, len)").alias("piece"))
+    known = table.frame(units.sparkSession).unionByName(units.sparkSession.createDataFrame([("", -1, 0.0)], "piece string, id int, score double"))
+    edge = F.struct((-F.col("score")).alias("rank"), "start", (F.col("start") + F.col("len")).alias("end"), "id").alias("edge")
+    lattice = spans.join(F.broadcast(known), "piece").select(*dict.fromkeys([*by, "unit"]), edge).groupBy(*dict.fromkeys([*by, "unit"])).agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"))
+    bounds = """aggregate(filter(edges, x -> x.end > x.start + 1), sequence(0, length(unit)),
+        (b, x) -> if(array_position(b, x.end) = array_position(b, x.start) + 2 and array_position(b, x.start) > 0,
+            array_remove(b, b[array_position(b, x.start)]), b))"""
+    spell = f"transform(sequence(1, octet_length(c)), j -> int(conv(hex(substring(cast(c as binary), j, 1)), 16, 10)) + {table.bytes_at})"
+    own = "filter(edges, x -> x.start = bounds[i - 1] and x.end = bounds[i])"
+    spelled = f"transform(array(substring(unit, bounds[i - 1] + 1, 1)), c -> {spell})[0]"
+    ids = f"flatten(transform(sequence(1, size(bounds) - 1), i -> if(exists({own}, x -> true), transform({own}, x -> x.id), {spelled})))"
+    return lattice.select("*", F.expr(bounds).alias("bounds")).select(*by, F.expr(ids).alias("ids"))
 
 
 def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
-    """About the ``most`` most frequent units. They only save work, so each task passes on its own best."""
+    """The most frequent units, at most ``most``. They only save work: units found once in a megabyte aren't counted."""
 
-    def best(counts: list[pa.Table], n: int) -> pa.Table:
-        total = pa.concat_tables(counts).group_by("unit").aggregate([("n", "sum")]).select(["unit", "n_sum"]).rename_columns(["unit", "n"])
-        return total.sort_by([("n", "descending")]).slice(0, n)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = [pa.table({"unit": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             units = Units.of(batch.column("text"), pairs)
             _, at, n = np.unique(units.hashes, return_index=True, return_counts=True)
-            short = units.end[at] - units.start[at] < 64
-            counts.append(pa.table({"unit": units.strings(at[short]), "n": n[short]}))
-            if sum(map(len, counts)) > 6 * most:
-                counts = [best(counts, 3 * most)]
-        found = best(counts, most)
-        yield from found.filter(pc.greater(found["n"], 1)).to_batches()
-
-    return (docs.select("text").mapInArrow(run, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "unit").limit(most).select("unit"))
+            often = (units.end[at] - units.start[at] < 64) & (n > 1)
+            yield pa.RecordBatch.from_arrays([units.strings(at[often]), pa.array(n[often])], ["unit", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    return most_frequent(stage(counts, "unit-counts"), most).select("unit")
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
