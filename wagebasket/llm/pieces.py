@@ -47,9 +47,18 @@ class PieceTable:
         raw = [bytes([int(names[i][1:-1], 16)]) if model.is_byte(i) else (texts[i] or "").encode() for i in ids]
         return cls(texts, raw, [model.get_score(i) for i in ids], names.index("<0x00>"))
 
+    @property
+    def by_rank(self) -> np.ndarray:
+        """The ids of all pieces with text, from the highest score down."""
+        return np.array(sorted((i for i, t in enumerate(self.texts) if t), key=lambda i: -self.scores[i]), dtype=np.int32)
+
     def frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(t, i, s) for i, (t, s) in enumerate(zip(self.texts, self.scores)) if t]
-        return spark.createDataFrame(rows, "piece string, id int, score double")
+        """(piece, rank), and the empty piece, which is in every unit."""
+        return spark.createDataFrame([("", 0), *((self.texts[i], r) for r, i in enumerate(self.by_rank.tolist()))], "piece string, rank long")
+
+    def ids_of(self, codes: np.ndarray) -> np.ndarray:
+        """Ids from ranks, or from -1 - b for a byte b."""
+        return np.where(codes >= 0, self.by_rank[np.maximum(codes, 0)], self.bytes_at - 1 - codes).astype(np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -116,32 +125,35 @@ class Units:
 
 
 def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit",)) -> DataFrame:
-    """The pieces of each ``unit``, as (by, ids). No two rows are equal in the columns ``by``.
+    """The pieces of each ``unit``, as (by, codes), codes being what ``ids_of`` takes. No two rows are equal in ``by``.
 
     The scores of a merge model rank its pieces; they aren't probabilities to add up. A unit begins as single characters.
-    Its edges are taken in the order of their scores, from left to right if equal, and one that spans exactly two of the
-    present pieces joins them. A piece's parts always score higher than the piece, so one pass is enough. A character
-    without a piece is spelled in bytes.
+    Its edges are taken in the order of their ranks, from left to right if equal, and one that spans exactly two of the
+    present pieces joins them. A piece's parts always rank before the piece, so one pass is enough. A character without a
+    piece is spelled in bytes.
+
+    An edge is one number: 23 bits of rank, 32 of its start and 8 of its length.
     """
     longest = max((len(t) for t in table.texts if t), default=1)
-    cut = units.select(*dict.fromkeys([*by, "unit"]), F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
-        *dict.fromkeys([*by, "unit"]), F.expr(f"int(k * {_SEGMENT})").alias("skip"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
+    keys = list(dict.fromkeys([*by, "unit"]))
+    cut = units.select(*keys, F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
+        *keys, F.expr(f"int(k * {_SEGMENT})").alias("skip"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
     starts = cut.select("*", F.explode(F.expr(f"sequence(0, least(length(part), {_SEGMENT}) - 1)")).alias("i"))
-    # The empty substring at the very start meets the empty piece, so that units without any piece stay.
+    # The empty substring at the very start keeps units in which no piece is found.
     spans = starts.select("*", F.explode(F.expr(f"sequence(if(skip + i = 0, 0, 1), least({longest}, length(part) - i))")).alias("len"))
-    spans = spans.select(*dict.fromkeys([*by, "unit"]), F.expr("skip + i").alias("start"), "len", F.expr("substring(part, i + 1, len)").alias("piece"))
-    known = table.frame(units.sparkSession).unionByName(units.sparkSession.createDataFrame([("", -1, 0.0)], "piece string, id int, score double"))
-    edge = F.struct((-F.col("score")).alias("rank"), "start", (F.col("start") + F.col("len")).alias("end"), "id").alias("edge")
-    lattice = spans.join(F.broadcast(known), "piece").select(*dict.fromkeys([*by, "unit"]), edge).groupBy(*dict.fromkeys([*by, "unit"])).agg(
-        F.sort_array(F.collect_list("edge")).alias("edges"))
-    bounds = """aggregate(filter(edges, x -> x.end > x.start + 1), sequence(0, length(unit)),
-        (b, x) -> if(array_position(b, x.end) = array_position(b, x.start) + 2 and array_position(b, x.start) > 0,
-            array_remove(b, b[array_position(b, x.start)]), b))"""
-    spell = f"transform(sequence(1, octet_length(c)), j -> int(conv(hex(substring(cast(c as binary), j, 1)), 16, 10)) + {table.bytes_at})"
-    own = "filter(edges, x -> x.start = bounds[i - 1] and x.end = bounds[i])"
-    spelled = f"transform(array(substring(unit, bounds[i - 1] + 1, 1)), c -> {spell})[0]"
-    ids = f"flatten(transform(sequence(1, size(bounds) - 1), i -> if(exists({own}, x -> true), transform({own}, x -> x.id), {spelled})))"
-    return lattice.select("*", F.expr(bounds).alias("bounds")).select(*by, F.expr(ids).alias("ids"))
+    spans = spans.select(*keys, F.expr("shiftleft(bigint(skip + i), 8) + len").alias("_at"), F.expr("substring(part, i + 1, len)").alias("piece"))
+    found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece").select(*keys, F.expr("shiftleft(rank, 40) + _at").alias("edge"))
+    lattice = found.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    start, end = "int(shiftright(x, 8) & 4294967295L)", "int((shiftright(x, 8) & 4294967295L) + (x & 255))"
+    bounds = f"""aggregate(filter(edges, x -> (x & 255) > 1), sequence(0, length(unit)), (b, x) -> if(
+        array_position(b, {start}) > 0 and array_position(b, {end}) = array_position(b, {start}) + 2,
+        array_remove(b, b[array_position(b, {start})]), b))"""
+    own = "filter(edges, x -> (x & 1099511627775L) = shiftleft(bigint(bounds[i - 1]), 8) + bounds[i] - bounds[i - 1])"
+    spelled = """transform(array(cast(substring(unit, bounds[i - 1] + 1, 1) as binary)), c ->
+        transform(sequence(1, octet_length(c)), j -> -1 - int(conv(hex(substring(c, j, 1)), 16, 10))))[0]"""
+    codes = f"""flatten(transform(sequence(1, size(bounds) - 1), i -> transform(array({own}), e ->
+        if(size(e) > 0, array(int(shiftright(e[0], 40))), {spelled}))[0]))"""
+    return lattice.select("*", F.expr(bounds).alias("bounds")).select(*by, F.expr(codes).alias("codes"))
 
 
 def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
@@ -183,13 +195,14 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
     docs = docs.select("doc_id", F.xxhash64("doc_id").alias("who"), F.xxhash64("text").alias("mark"), text.alias("text"))
     pairs = crossed(table)
-    units = stage(frequent_units(docs, pairs, frequent), "frequent-units").repartition("unit")
+    units = stage(frequent_units(docs, pairs, frequent), "frequent-units").repartition(64, "unit")
     common = encode_units(units, table).toArrow().combine_chunks()
     raw, bounds = bytes_of(pa.array(common["unit"].to_pylist(), pa.string()))
     hashes = hash_spans(raw, bounds[:-1], bounds[1:])
     order = np.argsort(hashes)
-    ids = common["ids"].take(pa.array(order)).combine_chunks()
-    known = docs.sparkSession.sparkContext.broadcast((hashes[order], *_flat(ids)))
+    lengths, codes = _flat(common["codes"].take(pa.array(order)).combine_chunks())
+    known = docs.sparkSession.sparkContext.broadcast((hashes[order], lengths, table.ids_of(codes)))
+    pieces = docs.sparkSession.sparkContext.broadcast(table)
     size = np.array([len(r) for r in table.raw])
     letters, letters_at = np.frombuffer(b"".join(table.raw), np.uint8), np.cumsum(size) - size
 
@@ -224,7 +237,8 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
             n = batch.column("n").to_numpy()
             parts = [np.frombuffer(codec.decompress(p.as_buffer(), 4 * int(k)), np.int32) for p, k in zip(batch.column("packed"), n)]
             ids = np.concatenate(parts)
-            own_lengths, own = _flat(batch.column("rare").flatten().field("ids"))
+            own_lengths, own = _flat(batch.column("rare").flatten().field("codes"))
+            own = pieces.value.ids_of(own)
             rows = pc.fill_null(pc.list_value_length(batch.column("rare")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             gap = np.flatnonzero(ids < 0)
             unit = np.repeat(np.cumsum(rows) - rows, n)[gap] - 1 - ids[gap]
@@ -242,7 +256,7 @@ def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18
 
     rare = docs.mapInArrow(others, "who long, mark long, place int, unit string").repartition("who", "mark").distinct()
     rare = (encode_units(rare, table, ["who", "mark", "place"]).groupBy("who", "mark")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("rare")))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "codes"))).alias("rare")))
     packed = docs.mapInArrow(pack, f"doc_id {kind}, who long, mark long, n long, packed binary, print long")
     both = packed.join(rare, ["who", "mark"], "left").select("doc_id", "n", "packed", "print", "rare")
     return both.mapInArrow(join, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")
