@@ -139,21 +139,21 @@ def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit
     cut = units.select(*keys, F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
         *keys, F.expr(f"int(k * {_SEGMENT})").alias("skip"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
     starts = cut.select("*", F.explode(F.expr(f"sequence(0, least(length(part), {_SEGMENT}) - 1)")).alias("i"))
-    # The empty substring at the very start keeps units in which no piece is found.
+    # The empty substring at the very start keeps units in which no piece is found, and alone carries the unit's text.
     spans = starts.select("*", F.explode(F.expr(f"sequence(if(skip + i = 0, 0, 1), least({longest}, length(part) - i))")).alias("len"))
     spans = spans.select(*keys, F.expr("shiftleft(bigint(skip + i), 8) + len").alias("_at"), F.expr("substring(part, i + 1, len)").alias("piece"))
-    found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece").select(*keys, F.expr("shiftleft(rank, 40) + _at").alias("edge"))
-    lattice = found.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece").select(
+        *by, F.expr("if(_at = 0, unit, null)").alias("_unit"), F.expr("shiftleft(rank, 40) + _at").alias("edge"))
+    lattice = found.groupBy(*by).agg(F.max("_unit").alias("_unit"), F.sort_array(F.collect_list("edge")).alias("edges"))
     start, end = "int(shiftright(x, 8) & 4294967295L)", "int((shiftright(x, 8) & 4294967295L) + (x & 255))"
-    bounds = f"""aggregate(filter(edges, x -> (x & 255) > 1), sequence(0, length(unit)), (b, x) -> if(
-        array_position(b, {start}) > 0 and array_position(b, {end}) = array_position(b, {start}) + 2,
-        array_remove(b, b[array_position(b, {start})]), b))"""
+    bounds = f"""aggregate(filter(edges, x -> (x & 255) > 1), sequence(0, length(_unit)), (b, x) -> transform(array(int(array_position(b, {start}))), p ->
+        if(p > 0 and get(b, p + 1) = {end}, array_remove(b, b[p]), b))[0])"""
     own = "filter(edges, x -> (x & 1099511627775L) = shiftleft(bigint(bounds[i - 1]), 8) + bounds[i] - bounds[i - 1])"
-    spelled = """transform(array(cast(substring(unit, bounds[i - 1] + 1, 1) as binary)), c ->
+    spelled = """transform(array(cast(substring(_unit, bounds[i - 1] + 1, 1) as binary)), c ->
         transform(sequence(1, octet_length(c)), j -> -1 - int(conv(hex(substring(c, j, 1)), 16, 10))))[0]"""
     codes = f"""flatten(transform(sequence(1, size(bounds) - 1), i -> transform(array({own}), e ->
         if(size(e) > 0, array(int(shiftright(e[0], 40))), {spelled}))[0]))"""
-    return lattice.select("*", F.expr(bounds).alias("bounds")).select(*by, F.expr(codes).alias("codes"))
+    return lattice.select(*by, F.expr(f"transform(array({bounds}), bounds -> {codes})[0]").alias("codes"))
 
 
 def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
