@@ -181,7 +181,7 @@ def _places(rows: np.ndarray) -> np.ndarray:
     return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
 
-def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 18) -> DataFrame:
+def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 19) -> DataFrame:
     """The piece ids of every text, and whether they give the text back.
 
     ``docs`` has doc_id and text. Returns doc_id, ids, n_pieces and exact (whether decoding the ids gives the
