@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wagebasket.llm import (attention, divergence, hilbert, language_id, licences, main_content, near_duplicates,
-                            phrase_index, pieces, warc)
+                            phrase_index, pieces, sampling, warc)
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -205,6 +205,39 @@ def test_main_text_inside_wrappers_and_after_unclosed_elements(page):
     assert main_content.main_text(page.format(words), main_content.train([])) == words
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("part", [
+    "<p>{0}</p><ul><li>one<li>two words<li>and <a href=x>a link</a></ul>",
+    "<p>{0}</p><table><tr><th>Year<th>Sum</tr><tr><td>1<td>2</tr><tr><td>3<td>4</tr></table><p>Last words.</p>",
+    "<p><a href=x>First words</a> {0}</p><div class=ad>Buy now</div><p>Short.</p>",
+    "<dl><dt>a<dd>b</dl><p><a name=top>{0}</p><ol><li>x</ol>"])
+def test_main_text_keeps_lists_and_tables(page, part):
+    menu = "".join(f"<li><a href=x>Entry {i}</a></li>" for i in range(9))
+    around = f"<body><nav><ul>{menu}</ul></nav><div><ul>{menu}</ul></div>{page}<footer><ul>{menu}</ul></footer></body>"
+    words = " ".join(f"word{i}" for i in range(80))
+    weights = main_content.train([around.format(f"<article><p>{words}</p></article>")] * 3)
+    part = part.format(words)
+    wanted = " ".join(re.sub("<[^>]*>", " ", part.replace("Buy now", "")).split())
+    assert main_content.main_text(around.format(part), weights) == wanted
+
+
+def test_best_run_equals_a_search_of_all_runs():
+    rng = random.Random(4)
+    for n in range(60):
+        scores = [rng.randint(-5, 5) for _ in range(n % 12)]
+        a, b = main_content.best_run(scores)
+        assert sum(scores[a:b]) == max(sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1))
+
+
+def test_samples_hold_the_lowest_hashes_of_each_group(spark):
+    rows = [(i % 3, f"text {i // 2}") for i in range(60)] + [(0, "text 0")] * 5
+    found = sampling.lowest_hashes(spark.createDataFrame(rows, "k int, t string").repartition(7), ["t"], 4, ["k"]).collect()
+    hashes = {r.t: r.h for r in spark.createDataFrame([(t,) for _, t in set(rows)], "t string").selectExpr("t", "xxhash64(t) h").collect()}
+    for k in range(3):
+        lowest = sorted({t for g, t in rows if g == k}, key=hashes.get)[:4]
+        assert sorted(r.t for r in found if r.k == k) == sorted(t for g, t in rows if g == k and t in lowest)
+
+
 @pytest.mark.parametrize("frequent", [2, 1000])
 def test_pieces_equal_the_models_own_and_give_the_text_back(spark, frequent):
     table, model = pieces.PieceTable.read(pieces.model_path()), SentencePieceProcessor(model_file=pieces.model_path())

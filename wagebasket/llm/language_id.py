@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.numeric import keep_freed_memory
+from wagebasket.llm.sampling import lowest_hashes
 from wagebasket.llm.words import slices
 
 UNKNOWN = "und"
@@ -170,14 +171,13 @@ def document_probabilities(net: Network, texts: pa.Array, length: int = 128, row
 def training_windows(docs: DataFrame, per_language: int, windows: int, length: int) -> DataFrame:
     """Windows of ``length`` characters from all over up to ``per_language`` texts of each language, (text, lang).
 
-    The texts are those with the smallest hashes, of which each task passes on only as many.
+    The texts are those with the smallest hashes. Only windows are shuffled, never whole texts.
     """
-    lowest = Window.partitionBy("lang").orderBy("h")
-    some = (docs.where("lang is not null and length(text) > 0").withColumn("h", F.xxhash64("doc_id", "text"))
-            .withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= per_language))
-    start = lambda k: F.pmod(F.xxhash64("h", k), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
-    return some.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(windows)),
-                                             lambda k: F.substring(F.col("text"), start(k), F.lit(length)))).alias("text"), "lang")
+    some = lowest_hashes(docs.where("lang is not null and length(text) > 0"), ["doc_id", "text"], per_language, ["lang"])
+    start = lambda k: F.pmod(F.xxhash64("hash", k), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
+    cut = F.transform(F.sequence(F.lit(1), F.lit(windows)), lambda k: F.substring(F.col("text"), start(k), F.lit(length)))
+    return (some.select("lang", "hash", cut.alias("cut")).dropDuplicates(["lang", "hash"])
+            .orderBy("lang", "hash").select(F.explode("cut").alias("text"), "lang"))
 
 
 def predict_languages(docs: DataFrame, learn: Column, per_language: int = 800, windows: int = 6) -> DataFrame:

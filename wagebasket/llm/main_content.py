@@ -2,6 +2,10 @@
 
 Words score positive and tags by weights that a structured perceptron learns from pages whose main part is
 marked. One linear scan finds the best contiguous run of a page.
+
+A tag weighs differently inside a page's article element, outside it, and on pages without one, so that a menu's
+list items say nothing about lists in an article. The last kind of weight comes from the same pages, read as if
+their article were not marked.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.llm.sampling import lowest_hashes
 from wagebasket.llm.words import slices
 
 # Elements whose content is never text of the page.
@@ -39,8 +44,11 @@ ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcr
 ENDS_P = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "header hgroup hr li main menu nav ol p pre section table ul".split())
 
+# Elements that give a text its form and say little about where it ends.
+FORM_TAGS = INLINE | set("blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td tfoot th thead tr ul".split())
+
 Token = tuple[str, str, str]  # kind (text, open, close), text or tag, feature
-_LENGTH = "words"
+_WORDS, _LINKED, _BESIDE = "words", "linked words", "beside"
 
 
 def _feature(tag: str, attributes: str) -> tuple[str, bool]:
@@ -50,30 +58,51 @@ def _feature(tag: str, attributes: str) -> tuple[str, bool]:
     return ("beside" if names and beside else tag), beside
 
 
-def _beside(found: list[Token], asides: list[tuple[int, int]], articles: list[tuple[int, int]], forms: set[int]) -> list[bool]:
+def _beside(found: list[Token], asides: list[tuple[int, int]], article: tuple[int, int] | None, forms: set[int]) -> list[bool]:
     """Whether each token lies in a part beside the article.
 
-    An element around the page's longest article is no such part, nor is a form around most of the text of a page without one.
+    An element around the page's ``article`` is no such part, nor is a form around most of the text of a page without one.
     """
-    if not asides:
-        return [False] * len(found)
-    upto = [0, *accumulate(len(t.strip()) if kind == "text" else 0 for kind, t, _ in found)]
-    size = lambda span: upto[span[1]] - upto[span[0]]
-    longest = max(articles, key=size, default=None)
+    upto = _text_before(found)
     change = [0] * (len(found) + 1)
     for a, b in asides:
-        if a < longest[0] and longest[1] <= b if longest else a in forms and 2 * size((a, b)) > upto[-1]:
+        if a < article[0] and article[1] <= b if article else a in forms and 2 * (upto[b] - upto[a]) > upto[-1]:
             continue
         change[a] += 1
         change[b] -= 1
     return [n > 0 for n in accumulate(change[:-1])]
 
 
-def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | None]:
-    """Texts and tags of a page, whether each lies beside the article, and the marked main part if there is one."""
+def _text_before(found: list[Token]) -> list[int]:
+    return [0, *accumulate(len(t.strip()) if kind == "text" else 0 for kind, t, _ in found)]
+
+
+def _in_context(found: list[Token], beside: list[bool], article: tuple[int, int] | None) -> list[Token]:
+    """The tokens with features that tell where they stand.
+
+    Parts beside the article neither count nor cost anything, so an advert between two paragraphs does not part them.
+    """
+    placed = []
+    for i, (kind, text, name) in enumerate(found):
+        inside = bool(article) and article[0] <= i < article[1]
+        if beside[i]:
+            name = _BESIDE
+        elif kind == "text":
+            name = _WORDS if article else name
+        elif article:
+            name = f"{'inside' if inside else 'outside'} {name}"
+        placed.append((kind, text, name))
+    return placed
+
+
+def tokens_of(page: str, marks: bool = True) -> tuple[list[Token], list[bool], tuple[int, int] | None]:
+    """Texts and tags of a page, whether each lies beside the article, and the marked main part if there is one.
+
+    Without ``marks``, the features are those of a page that has no article element.
+    """
     found: list[Token] = []
     marked, main_tag, main_depth = [], "", 0
-    at, lists = 0, 0
+    at, lists, linked = 0, 0, False
     open_tags: dict[str, list[tuple[str, int, int]]] = defaultdict(list)  # feature, place, lists around it
     aside_at, article_at, forms = set(), set(), set()
     asides: list[tuple[int, int]] = []
@@ -81,7 +110,7 @@ def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | Non
 
     def text(upto: int) -> None:
         if upto > at:
-            found.append(("text", html.unescape(page[at:upto]), _LENGTH))
+            found.append(("text", html.unescape(page[at:upto]), _LINKED if linked else _WORDS))
 
     def end(tag: str, upto: int) -> str:
         name, start, _ = open_tags[tag].pop()
@@ -97,7 +126,8 @@ def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | Non
         if not m[3]:
             continue
         tag = m[3].lower()
-        # Paragraphs and list items may lack an end tag.
+        linked = not m[2] and "href" in m[4].lower() if tag == "a" else linked and tag not in ENDS_P  # a link may lack its end tag
+        # So may paragraphs and list items.
         if tag in ENDS_P and not (m[2] and tag == "p") or m[2] and tag in ("body", "td", "th"):
             while open_tags["p"]:
                 end("p", len(found))
@@ -134,9 +164,11 @@ def tokens_of(page: str) -> tuple[list[Token], list[bool], tuple[int, int] | Non
     for tag in list(open_tags):
         while open_tags[tag]:
             end(tag, len(found))
-    beside = _beside(found, asides, articles, forms)
+    upto = _text_before(found)
+    article = max(articles, key=lambda span: upto[span[1]] - upto[span[0]], default=None)
+    beside = _beside(found, asides, article, forms)
     whole = [(a, len(found) if b is None else b) for a, b in marked if not beside[a]]
-    return found, beside, whole[0] if len(whole) == 1 else None
+    return _in_context(found, beside, article if marks else None), beside, whole[0] if len(whole) == 1 else None
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -151,44 +183,56 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return where
 
 
+def _start_weight(feature: str) -> float:
+    """The weight of a feature that no page has taught."""
+    fixed = {_WORDS: 1.0, _LINKED: -1.0, _BESIDE: 0.0}
+    if feature in fixed:
+        return fixed[feature]
+    if feature.startswith("inside "):
+        return 0.0
+    return -0.1 if feature.lstrip("/") in FORM_TAGS else -3.0
+
+
 def _scores(tokens: list[Token], weights: dict[str, float]) -> list[float]:
-    return [len(t.split()) * weights[_LENGTH] if kind == "text" else weights.get(name, weights[""]) for kind, t, name in tokens]
+    weight = {name: weights.get(name, _start_weight(name)) for name in {name for _, _, name in tokens}}
+    return [len(t.split()) * weight[name] if kind == "text" else weight[name] for kind, t, name in tokens]
 
 
-def train(pages: list[str], epochs: int = 20, margin: float = 20.0) -> dict[str, float]:
-    """Weights under which each page's marked main part beats every other run by about ``margin`` words.
+def train(pages: list[str], epochs: int = 20, margin: float = 0.5) -> dict[str, float]:
+    """Tag weights under which each page's marked main part beats every other run.
 
-    Words always count 1. Pages without exactly one marked part teach nothing; the start values then hold.
+    Words keep their weights, but in training those inside the marked part count less by the share ``margin``, and
+    those outside more. Pages without exactly one marked part teach nothing; the start values then hold.
     """
-    weights: dict[str, float] = defaultdict(float, {_LENGTH: 1.0, "": -3.0, "beside": -30.0, "/beside": -30.0,
-                                                    **{f"{c}{t}": -30.0 for t in ASIDE_TAGS for c in ("", "/")}})
-    examples = [(t, gold) for t, _, gold in map(tokens_of, pages) if gold]
-    for tokens, _ in examples:
-        for kind, _, name in tokens:
-            if kind != "text":
-                weights.setdefault(name, weights[""])
+    weights: dict[str, float] = {}
+    examples = [(t, gold) for page in pages for marks in (True, False) for t, _, gold in [tokens_of(page, marks)] if gold]
     for _ in range(epochs):
         wrong = 0
         for tokens, (a, b) in examples:
-            scores = _scores(tokens, weights)
-            # Words outside the marked part count more in training, which leaves a margin later.
-            push = [s + margin * (kind == "text") * (1 if not a <= i < b else -1) for i, (s, (kind, _, _)) in enumerate(zip(scores, tokens))]
+            push = [s if kind != "text" else s - margin * abs(s) if a <= i < b else s + margin * abs(s)
+                    for i, (s, (kind, _, _)) in enumerate(zip(_scores(tokens, weights), tokens))]
             x, y = best_run(push)
-            if (x, y) == (a, b) or all(kind == "text" and not t.strip() for kind, t, _ in tokens[min(a, x):max(a, x)] + tokens[min(b, y):max(b, y)]):
+            if sum(push[x:y]) <= sum(push[a:b]) + 1.0:
                 continue
             wrong += 1
             for i, (kind, _, name) in enumerate(tokens):
-                if kind != "text":
-                    weights[name] += 2.0 * ((a <= i < b) - (x <= i < y))
+                change = (a <= i < b) - (x <= i < y)
+                if change and kind != "text" and name != _BESIDE:
+                    weights[name] = weights.get(name, _start_weight(name)) + 0.5 * change
         if not wrong:
             break
-    return dict(weights)
+    return weights
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """Text of the best run, without parts beside the article, as one line."""
+    """Text of the best run, filled up to whole blocks, without parts beside the article, as one line."""
     tokens, beside, _ = tokens_of(page)
     a, b = best_run(_scores(tokens, weights))
+    in_line = lambda i: not beside[i] and (tokens[i][0] == "text" or tokens[i][1] in INLINE)
+    while a < b and a and in_line(a - 1):
+        a -= 1
+    while a < b < len(tokens) and in_line(b):
+        b += 1
     parts = [t if kind == "text" else "" if t in INLINE else " " for (kind, t, _), off in zip(tokens[a:b], beside[a:b]) if not off]
     return " ".join("".join(parts).split())
 
@@ -203,9 +247,9 @@ def extract_main_text(pages: DataFrame, train_pages: int = 400, train_chars: int
     columns are ignored, and an empty table gives an empty one.
     """
     marked = F.col("html").rlike(r"(?i)<(article|main)\b|role\s*=\s*[\"']?main\b|articleBody")
-    sample = (pages.where(marked & (F.length("html") <= train_chars)).select("html", F.xxhash64("html").alias("h"))
-              .orderBy("h").limit(train_pages).collect())
-    weights = train([r.html for r in sample])
+    usable = pages.where(marked & (F.length("html") <= train_chars)).select("html")
+    sample = lowest_hashes(usable, ["html"], train_pages).dropDuplicates(["hash"])
+    weights = train([r.html for r in sample.orderBy("hash").collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
