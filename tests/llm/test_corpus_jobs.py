@@ -128,6 +128,24 @@ def test_shards_are_even_and_follow_the_curve(spark, docs):
     assert all(abs(x.a - y.a) + abs(x.b - y.b) == 1 for x, y in zip(path, path[1:]))
 
 
+def test_texts_with_a_common_start_fall_into_cells_of_equal_size(spark):
+    urls = [f"https://site.example/{i:03}" for i in range(64)]
+    rows = [(u,) for u in urls] + [(urls[20],)] * 64 + [(None,)]
+    found = hilbert.with_hilbert_index(spark.createDataFrame(rows, "url string").repartition(5), ["url"], bits=3).distinct().collect()
+    cell = {r.url: r.hilbert for r in found}
+    rank = {u: sum(v is not None and v < u for v, in rows) for u in urls}  # plain version: a cell starts after each eighth of the rows
+    ends = {max(u for u in urls if rank[u] < k * 128 / 8) for k in range(1, 8)}
+    assert cell == {None: 0, **{u: sum(e < u for e in ends) for u in urls}}
+
+
+def test_written_shards_hold_their_documents_in_order(spark, docs, tmp_path):
+    some = docs.where("doc_id >= 20")
+    placed = hilbert.shard_documents(some, shards=3)
+    hilbert.write_shards(some, placed, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted((r.doc_id, r.shard) for r in written.collect()) == sorted((r.doc_id, r.shard) for r in placed.collect())
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     words = {"aa": "bada gabo dabu", "zz": "miki nilu sepi"}

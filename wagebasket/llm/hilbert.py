@@ -13,26 +13,45 @@ from wagebasket.llm.staging import stage
 _ROW_BITS = 33  # monotonically_increasing_id() has the partition above these bits and the row below
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number for a column: itself, or a string's first six bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 6))
-    return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+def _text_cuts(df: DataFrame, names: Sequence[str], cells: int) -> dict[str, list[str]]:
+    """For each text column, the values that end its cells of about equal row counts, at most ``cells`` - 1.
+
+    Different values are counted first, so a frequent one is a single row here. Only the rows and counts of each
+    partition are summed up in one place.
+    """
+    if not names:
+        return {}
+    values = df.select(F.explode(F.array(*(F.struct(F.lit(d).alias("name"), F.col(d).cast("string").alias("value")) for d in names))))
+    counts = values.select("col.*").where("value is not null").groupBy("name", "value").agg(F.count("*").alias("n"))
+    counts = stage(counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    parts = counts.groupBy("name", "part").agg(F.sum("n").alias("all"))
+    by_name = Window.partitionBy("name")
+    parts = parts.select("name", "part", (F.sum("all").over(by_name.orderBy("part")) - F.col("all")).alias("before"),
+                         F.sum("all").over(by_name).alias("all"))
+    within = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value"))
+    ends = (counts.withColumn("upto", within).join(parts, ["name", "part"]).withColumn("upto", F.col("upto") + F.col("before"))
+            .where(f"least(upto * {cells} div all, {cells - 1}) > (upto - n) * {cells} div all"))
+    found: dict[str, list[str]] = {d: [] for d in names}
+    for row in ends.select("name", "value").collect():
+        found[row.name].append(row.value)
+    return found
 
 
 def with_hilbert_index(df: DataFrame, dimensions: Sequence[str], bits: int = 4) -> DataFrame:
     """Add ``hilbert``, the place of each row's cell on the curve over ``dimensions``.
 
-    Each dimension is cut into 2^bits cells of about equal row counts at its approximate quantiles. A null
-    falls into the first cell. The curve's steps are bit operations on columns.
+    Each dimension is cut into 2^bits cells of about equal row counts, numbers at their approximate quantiles and
+    other columns by their text. A null falls into the first cell. The curve's steps are bit operations on columns.
     """
     n, cells = len(dimensions), 2**bits
     shares = [k / cells for k in range(1, cells)]
-    cuts = df.select(*(_number(df, d).alias(f"c{i}") for i, d in enumerate(dimensions))).agg(
-        *(F.percentile_approx(f"c{i}", shares, 10_000) for i in range(n))).first()
-    axes = [sum((F.coalesce(_number(df, d) > c, F.lit(False)).cast("int") for c in sorted(set(cuts[i] or []))), F.lit(0))
-            for i, d in enumerate(dimensions)]
+    numbers = [d for d in dimensions if isinstance(df.schema[d].dataType, NumericType)]
+    cuts = _text_cuts(df, [d for d in dimensions if d not in numbers], cells)
+    if numbers:
+        found = df.agg(*(F.percentile_approx(F.col(d).cast("double"), shares, 10_000) for d in numbers)).first()
+        cuts |= {d: sorted(set(c or [])) for d, c in zip(numbers, found)}
+    value = lambda d: F.col(d).cast("double" if d in numbers else "string")
+    axes = [sum((F.coalesce(value(d) > F.lit(c), F.lit(False)).cast("int") for c in cuts[d]), F.lit(0)) for d in dimensions]
     x = [f"_axis{i}" for i in range(n)]
     df = df.withColumns(dict(zip(x, axes)))
     for bit in reversed(range(1, bits)):  # undo the turns and flips that lead into each smaller cube
