@@ -164,7 +164,7 @@ def test_gradients_match_differences(module):
         weights, found = net.weights, language_id._gradients(net, x, y)
         loss = lambda: -np.log(language_id._softmax(language_id.position_scores(net, x))[:, y, np.arange(5)]).mean()
     else:
-        w = attention.new_weights(100)
+        w = attention.new_weights(np.arange(100))
         x = attention.windows_of(rng.integers(1, 100, 90).astype(np.int32), np.array([0, 20, 20, 90]))[0]
         weights, g = [w[k] for k in attention._ORDER], attention.gradients(w, x)
         found = [g[k] for k in attention._ORDER]

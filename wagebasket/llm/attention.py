@@ -67,7 +67,7 @@ class Classes:
 
     of_piece: np.ndarray
     log_share: np.ndarray
-    size: int
+    counts: np.ndarray  # by class; a text's start and end count once
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, size: int) -> Classes:
@@ -78,18 +78,23 @@ class Classes:
         rest = of_piece == size - 1
         share = np.zeros(len(counts))
         share[rest] = np.log((counts[rest] + 1) / (counts[rest] + 1).sum())
-        return cls(of_piece, share, size)
+        return cls(of_piece, share, np.bincount(of_piece, counts, size))
 
 
-def new_weights(classes: int, width: int = 16, inner: int = 32) -> dict[str, np.ndarray]:
+def new_weights(counts: np.ndarray, width: int = 16, inner: int = 32) -> dict[str, np.ndarray]:
+    """Random weights whose predictions start at the frequencies of the classes, given by ``counts``."""
+    classes = len(counts)
     rng = np.random.default_rng(5)
     draw = lambda *s: (rng.standard_normal(s) * s[0] ** -0.5).astype(np.float32)
     zero = lambda *s: np.zeros(s, np.float32)
     groups = -(-classes // _MEMBERS)
+    padded = np.full(groups * _MEMBERS, 1e-6)
+    padded[:classes] = counts + 1.0
+    padded = padded.reshape(groups, _MEMBERS)
     return {"embed": draw(classes, width) * 4, "near": zero(CONTEXT + SCORED), "query": draw(width, width), "key": draw(width, width),
             "value": draw(width, width), "up": draw(width, inner), "up_bias": zero(inner), "down": draw(inner, width) * 0.3,
-            "group": draw(width, groups) * 0.3, "group_bias": zero(groups),
-            "out": zero(groups, width, _MEMBERS), "bias": zero(groups, _MEMBERS)}
+            "group": zero(width, groups), "group_bias": np.log(padded.sum(1)).astype(np.float32),
+            "out": zero(groups, width, _MEMBERS), "bias": np.log(padded).astype(np.float32)}
 
 
 _DISTANCE = np.arange(SCORED)[:, None] + CONTEXT - np.arange(CONTEXT + SCORED)
@@ -210,7 +215,7 @@ def gradients(w: dict[str, np.ndarray], x: np.ndarray) -> dict[str, np.ndarray]:
     return g
 
 
-def fit(w: dict[str, np.ndarray], x: np.ndarray, least_steps: int, rate: float, batch: int = 64) -> dict[str, np.ndarray]:
+def fit(w: dict[str, np.ndarray], x: np.ndarray, least_steps: int, rate: float, batch: int = 128) -> dict[str, np.ndarray]:
     """Weights after passes over all windows, as many as make ``least_steps`` steps at least."""
     rng = np.random.default_rng(len(x))
     w = {k: v.copy() for k, v in w.items()}
@@ -253,7 +258,7 @@ def _portions(found: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def train(docs: DataFrame, model: bytes, classes: Classes, rounds: int = 2, first_windows: int = 3000) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, model: bytes, classes: Classes, rounds: int = 1, first_windows: int = 3000) -> dict[str, np.ndarray]:
     """Weights fitted to every window of every text.
 
     Windows of ``first_windows`` texts, one of each, give the start. In each round, every task improves the
@@ -269,10 +274,10 @@ def train(docs: DataFrame, model: bytes, classes: Classes, rounds: int = 2, firs
             pick = rng.integers(first, np.append(first[1:], len(text)))
             yield pa.RecordBatch.from_arrays([pa.array([x[i].tobytes() for i in pick], pa.binary())], ["window"])
 
-    w = new_weights(classes.size)
+    w = new_weights(classes.counts)
     if not (some := texts.mapInArrow(one_each, "window binary").limit(first_windows).collect()):
         return w
-    w = fit(w, np.frombuffer(b"".join(r.window for r in some), np.int32).reshape(len(some), -1), 400, 0.01)
+    w = fit(w, np.frombuffer(b"".join(r.window for r in some), np.int32).reshape(len(some), -1), 120, 0.01)
     shapes = [(k, w[k].shape, w[k].size) for k in _ORDER]
     for _ in range(rounds):
 
@@ -280,7 +285,7 @@ def train(docs: DataFrame, model: bytes, classes: Classes, rounds: int = 2, firs
             keep_freed_memory()
             n, mine = 0, w
             for x in _portions((x for x, _ in _windows(batches, model, classes)), 10_000):
-                mine, n = fit(mine, x, 20, 0.002), n + len(x)
+                mine, n = fit(mine, x, 20, 0.01), n + len(x)
             if n:
                 flat = np.concatenate([mine[k].reshape(-1) for k in _ORDER]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
