@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from wagebasket.plans import deliveries, marts
+from wagebasket.plans import merge as merging
 from wagebasket.plans.merge import latest_observations
 from wagebasket.plans.payroll import latest_versions
 from wagebasket.sources.ingest import classify_payroll, classify_prices
@@ -56,3 +57,13 @@ def test_every_delivery_gives_the_rebuilt_mart_and_a_log_that_replays(spark, odd
     assert deliveries.change_log(spark, target, 4).count() == sum(deliveries.apply_delivery(src, target, n, paid[0], priced[0]).count() for n in (1, 2, 3))
     with pytest.raises(ValueError):
         deliveries.apply_delivery(src, target, 6, paid[0], priced[0])
+
+
+@pytest.mark.parametrize("name", ["merge_payroll_revisions", "merge_price_observations"])
+def test_a_merge_shuffles_its_rows_once(spark, odd, tmp_path, monkeypatch, name):
+    written = []
+    monkeypatch.setattr(merging, "write_partitions", lambda df, *_, placed=False: written.append((df, placed)))
+    src = Sources(spark, odd)
+    getattr(merging, name)(str(tmp_path), src.payroll if "payroll" in name else src.food_prices)
+    (rows, placed), = written
+    assert placed and rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -3,19 +3,20 @@
 Below ``target`` lie the current state of both raw tables (see ``wagebasket.plans.merge``), the mart, and a folder per
 delivery with
 
+* ``wage_before`` and ``price_before``: each group's sum and counts over the current rows of the touched partitions;
 * ``wage_moves`` and ``price_moves``: what the delivery adds to each group's sum and counts, less what the rows it
   replaces had added;
 * ``wage_totals`` and ``price_totals``: the sums and counts after it, from which both panels and the mart follow;
 * ``log``: the panel rows that changed.
 
-The moves are stored before the current state changes. A delivery that stopped part way is repeated: it finds its stored
-moves, merging the same rows once more changes nothing, and the rest is computed again. The log comes last and marks
-the delivery as done.
+The sums before are stored before the current state changes; the moves are what they differ by from the same sums after.
+A delivery that stopped part way is repeated: it finds its stored sums, merging the same rows once more changes nothing,
+and the rest is computed again. The log comes last and marks the delivery as done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,9 @@ from pyspark.sql import types as T
 
 from wagebasket.functions.columns import decimal, div_round
 from wagebasket.plans import marts
-from wagebasket.plans.merge import (PRICE_KEY, current_observations, current_payroll, latest_observations, merge_payroll_revisions,
-                                    merge_price_observations)
-from wagebasket.plans.payroll import latest_versions
+from wagebasket.plans.merge import current_observations, current_payroll, merge_payroll_revisions, merge_price_observations
 from wagebasket.sources.ingest import classify_payroll, classify_prices
 from wagebasket.sources.tables import Sources
-from wagebasket.storage.partitioned import keys_match
 from wagebasket.storage.tables import exists, read_table, replace_table
 
 WAGE_GROUP = ("industry_branch_code", "payroll_year")
@@ -39,16 +37,16 @@ LOG = T.StructType([T.StructField("delivery", T.IntegerType()), T.StructField("p
                     T.StructField("old_value", decimal(2)), T.StructField("new_value", decimal(2))])
 
 
-def _moves(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], latest: Callable[[DataFrame], DataFrame],
-           group: Sequence[str], counted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``arriving`` rows change in the groups' sums and counts: the new current rows, less those they replace."""
-    ids = arriving.select(*keys).distinct()
-    replaced = stored.join(ids, keys_match(stored, ids, keys), "left_semi")
-    current = latest(replaced.unionByName(arriving))
-    rows = counted(current).withColumn("_sign", F.lit(1)).unionByName(counted(replaced).withColumn("_sign", F.lit(-1)))
-    moved = rows.groupBy(*group).agg(F.sum(F.coalesce("value", F.lit(0)) * F.col("_sign")).cast(decimal(2, 38)).alias("total"),
-                                     F.sum(F.when(F.col("value").isNotNull(), F.col("_sign")).otherwise(0)).alias("n_values"),
-                                     F.sum("_sign").alias("n_rows"))
+def _sums(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's sum of values, number of known values and number of rows."""
+    return rows.groupBy(*group).agg(F.coalesce(F.sum("value"), F.lit(0)).cast(decimal(2, 38)).alias("total"), F.count("value").alias("n_values"),
+                                    F.count(F.lit(1)).alias("n_rows"))
+
+
+def _moves(before: DataFrame, after: DataFrame, group: Sequence[str]) -> DataFrame:
+    """By how much the groups' sums and counts differ; groups that stayed as they were are left out."""
+    taken = before.select(*group, *[(-F.col(c)).cast(before.schema[c].dataType).alias(c) for c in SUMS])
+    moved = after.unionByName(taken).groupBy(*group).agg(*[F.sum(c).cast(after.schema[c].dataType).alias(c) for c in SUMS])
     return moved.where("total != 0 or n_values != 0 or n_rows != 0")
 
 
@@ -112,15 +110,15 @@ def apply_delivery(src: Sources, target: str, number: int, payroll: DataFrame, f
         wage_rows = lambda rows: rows.where((F.col("value_type_code") == marts.WAGE_VALUE_TYPE) & F.col("industry_branch_code").isNotNull()).select(
             "value", *WAGE_GROUP)
         price_rows = lambda rows: rows.where("region_code is not null").withColumn("year", F.year("date_from")).select("value", *PRICE_GROUP)
-        if not exists(spark, f"{here}/wage_moves"):
-            stored = current_payroll(f"{target}/payroll", paid)
-            replace_table(_moves(stored, paid, ["id"], latest_versions, WAGE_GROUP, wage_rows), f"{here}/wage_moves")
-        if not exists(spark, f"{here}/price_moves"):
-            stored = current_observations(f"{target}/prices", priced)
-            replace_table(_moves(stored, priced, PRICE_KEY, latest_observations, PRICE_GROUP, price_rows), f"{here}/price_moves")
+        sums = {"wage": lambda: _sums(wage_rows(current_payroll(f"{target}/payroll", paid)), WAGE_GROUP),
+                "price": lambda: _sums(price_rows(current_observations(f"{target}/prices", priced)), PRICE_GROUP)}
+        for name, current in sums.items():
+            if not exists(spark, f"{here}/{name}_before"):
+                replace_table(current(), f"{here}/{name}_before")
         merge_payroll_revisions(f"{target}/payroll", paid)
         merge_price_observations(f"{target}/prices", priced)
         for name, group in (("wage", WAGE_GROUP), ("price", PRICE_GROUP)):
+            replace_table(_moves(read_table(spark, f"{here}/{name}_before"), sums[name](), group), f"{here}/{name}_moves")
             parts = [read_table(spark, f"{here}/{name}_moves"), *([read_table(spark, f"{last}/{name}_totals")] if number > 1 else [])]
             replace_table(_added(parts, group), f"{here}/{name}_totals")
         w, p = stored_panels(src, target, number)

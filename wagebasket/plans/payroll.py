@@ -8,6 +8,8 @@ id, a key with no hot values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,15 +99,18 @@ def payroll_duplicate_report(payroll: DataFrame) -> DataFrame:
         F.count_if(F.col("published_at") == F.col("_latest")).alias("n_current"))
 
 
-def latest_versions(payroll: DataFrame) -> DataFrame:
+def latest_versions(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per record id: its version with the greatest ``published_at``.
 
+    ``within`` names columns that follow from the id; rows already grouped by them aren't shuffled again.
+
     Rows equal in id and ``published_at`` are copies, so any of them will do.
     One aggregate by id, with a partial step before the shuffle.
     """
-    cols = [c for c in payroll.columns if c != "id"]
-    best = payroll.groupBy("id").agg(F.max_by(F.struct(*cols), "published_at").alias("_row"))
-    return best.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*payroll.columns)
+    keys = [*within, "id"]
+    cols = [c for c in payroll.columns if c not in keys]
+    best = payroll.groupBy(*keys).agg(F.max_by(F.struct(*cols), "published_at").alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*payroll.columns)
 
 
 # Reference SQL (DuckDB).

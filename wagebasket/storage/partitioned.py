@@ -96,7 +96,8 @@ def upsert_partitions(target: str, updates: DataFrame, keys, column: str, layout
 
 
 def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
-                     replace: list[int | None] | None = None, manifest: list | None = None) -> list[int | None]:
+                     replace: list[int | None] | None = None, manifest: list | None = None,
+                     placed: bool = False) -> list[int | None]:
     """Replace the partitions of ``target`` present in ``df``; return their values.
 
     Partitions listed in ``replace`` but absent from ``df`` are emptied. ``manifest`` may pass the
@@ -104,6 +105,7 @@ def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
     ``layout`` names how partition values are derived (for example the number
     of hash buckets); it is recorded in the manifest, and a write with another
     layout is refused, since its partitions would not line up with the stored ones.
+    ``placed`` says that the rows of a partition already lie in few tasks, so they aren't shuffled for the write.
     """
     spark = df.sparkSession
     current = _manifest_rows(spark, target) if manifest is None else manifest
@@ -115,7 +117,8 @@ def write_partitions(df: DataFrame, target: str, column: str, layout: str = "",
     path = f"{target.rstrip('/')}/data/r={step}"
     # Rebalance so each partition value is written by few tasks: adaptive execution keeps a value's rows
     # together, splits values that are too large and packs small ones, which avoids many small files.
-    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+    rows = df if placed else df.hint("rebalance", column)
+    rows.write.mode("overwrite").partitionBy(column).parquet(path)
     fs, root, _ = filesystem(spark, path)
     written = []
     for status in fs.listStatus(root):
