@@ -146,6 +146,14 @@ def test_counts_are_poisson_and_independent():
     assert abs(np.corrcoef(times.ravel(), other.ravel())[0, 1]) < 0.01
 
 
+def test_sums_of_large_values_are_exact():
+    rng = np.random.default_rng(2)
+    ids, cents, known = np.arange(-500, 500), rng.integers(-10**15, 10**15, 1000), rng.random(1000) < 0.8
+    times = ranges.counted_times(ids, 50, 1)
+    expected = [(times * weight[:, None]).sum(axis=0) for weight in (cents, known, np.ones(1000, dtype=np.int64))]
+    assert (ranges._weighted(ids, cents, known, 50, 1) == np.stack(expected)).all()
+
+
 def test_ranges_hold_the_summarys_answers_whatever_the_order(spark, odd):
     summary = {r.measure: r.value for r in jobs.research_summary(spark, odd).where("question = 5").collect()}
     found = jobs.gdp_answers_range(spark, odd).collect()

@@ -17,23 +17,54 @@ from pyspark.sql import functions as F
 
 from wagebasket.plans import economy, marts
 
-_CHUNK = 1024  # rows that are weighted at once
+_BLOCK = 128  # rows whose counts are drawn at once: they fit into a core's cache
+_ROWS = 1 << 19  # rows that a task sorts by group at once
 
 
-def _poisson_table() -> np.ndarray:
-    """The Poisson number with mean 1 for each 16-bit uniform number."""
+def _poisson_steps() -> list[np.uint16]:
+    """The least 16-bit uniform numbers that stand for the Poisson numbers (with mean 1) 1, 2, ..."""
     upto = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    return np.searchsorted(upto, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int64)
+    numbers = np.searchsorted(upto, (np.arange(1 << 16) + 0.5) / (1 << 16))
+    return [np.uint16(np.searchsorted(numbers, k)) for k in range(1, numbers[-1] + 1)]
 
 
-def counted_times(ids: np.ndarray, draws: int, table: int = 0) -> np.ndarray:
-    """How often each id of a ``table`` counts in draw 0 (always once) and in ``draws`` more; one row per id."""
+_STEPS = _poisson_steps()
+
+
+def _drawn(ids: np.ndarray, draws: int, table: int) -> np.ndarray:
+    """How often each id of a ``table`` counts in each of ``draws``; one row per id."""
     words = (np.arange((draws + 3) // 4, dtype=np.uint64) + np.uint64(table << 32)) * np.uint64(0x9E3779B97F4A7C15)
     x = ids.astype(np.int64).view(np.uint64)[:, None] * np.uint64(0xD1342543DE82EF95) + words
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    times = _poisson_table()[np.ascontiguousarray(x).view(np.uint16)[:, :draws]]
-    return np.concatenate((np.ones((len(ids), 1), dtype=np.int64), times), axis=1)
+        x ^= x >> np.uint64(shift)
+        if factor > 1:
+            x *= np.uint64(factor)
+    uniform = x.view(np.uint16)
+    times = np.zeros(uniform.shape, dtype=np.uint8)
+    for step in _STEPS:
+        times += (uniform >= step).view(np.uint8)
+    return times[:, :draws]
+
+
+def counted_times(ids: np.ndarray, draws: int, table: int = 0) -> np.ndarray:
+    """How often each id of a ``table`` counts in draw 0 (always once) and in ``draws`` more; one row per id."""
+    return np.concatenate((np.ones((len(ids), 1), dtype=np.int64), _drawn(ids, draws, table)), axis=1)
+
+
+def _weighted(ids: np.ndarray, cents: np.ndarray, known: np.ndarray, draws: int, table: int) -> np.ndarray:
+    """Sum of values, number of known values and number of rows in every draw, for the rows of one group.
+
+    Products of matrices are fast for floating point only, so values are cut into two halves of 32 bits: sums over a
+    block of either half are whole numbers that floating point holds exactly.
+    """
+    sums = np.zeros((3, draws + 1), dtype=np.int64)
+    sums[:, 0] = cents.sum(), known.sum(), len(ids)
+    for k in range(0, len(ids), _BLOCK):
+        value = cents[k:k + _BLOCK]
+        weights = np.stack((value & 0xFFFFFFFF, value >> 32, known[k:k + _BLOCK], np.ones(len(value)))).astype(np.float64)
+        low, high, *counts = (weights @ _drawn(ids[k:k + _BLOCK], draws, table).astype(np.float64)).astype(np.int64)
+        sums[:, 1:] += np.stack((low + (high << 32), *counts))
+    return sums
 
 
 def drawn_means(rows: DataFrame, keys: list[str], places: int, draws: int, table: int = 0) -> pa.Table:
@@ -48,24 +79,37 @@ def drawn_means(rows: DataFrame, keys: list[str], places: int, draws: int, table
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, np.ndarray] = {}
+
+        def take(rows: pa.Table) -> None:
+            """Sort the rows by group and add each group's sums."""
+            code, lists = np.zeros(len(rows), dtype=np.int64), []
+            for key in keys:
+                found = rows[key].combine_chunks().dictionary_encode("encode")
+                lists.append(found.dictionary.to_pylist())
+                code = code * len(lists[-1]) + found.indices.to_numpy()
+            order = np.argsort(code, kind="stable")
+            code = code[order]
+            ids, cents = (rows[c].fill_null(0).to_numpy()[order] for c in ("id", "cents"))
+            known = rows["cents"].is_valid().to_numpy()[order]
+            first = np.flatnonzero(np.append(True, np.diff(code) != 0))
+            for start, end in zip(first, [*first[1:], len(code)]):
+                name, rest = [], int(code[start])
+                for values in reversed(lists):
+                    rest, place = divmod(rest, len(values))
+                    name.append(values[place])
+                sums = _weighted(ids[start:end], cents[start:end], known[start:end], draws, table)
+                name = tuple(reversed(name))
+                groups[name] = groups[name] + sums if name in groups else sums
+
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            names_of = list(zip(*[batch.column(c).to_pylist() for c in keys]))
-            for name in set(names_of) - set(groups):
-                groups[name] = np.zeros((3, draws + 1), dtype=np.int64)
-            place = {name: i for i, name in enumerate(groups)}
-            group = np.array([place[name] for name in names_of], dtype=np.int64)
-            order = np.argsort(group, kind="stable")
-            known = batch.column("cents").is_valid().to_numpy(zero_copy_only=False)
-            cents = batch.column("cents").fill_null(0).to_numpy()
-            ids, sums = batch.column("id").to_numpy(), list(groups.values())
-            for k in range(0, len(order), _CHUNK):
-                part = order[k:k + _CHUNK]
-                times = counted_times(ids[part], draws, table)
-                first = np.flatnonzero(np.append(True, np.diff(group[part]) != 0))
-                for i, weights in enumerate((cents[part], known[part], None)):
-                    added = np.add.reduceat(times if weights is None else times * weights[:, None], first)
-                    for g, row in zip(group[part][first], added):
-                        sums[g][i] += row
+            if batch.num_rows:
+                waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= _ROWS:
+                take(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            take(pa.Table.from_batches(waiting))
         if groups:
             columns = [pa.array(c, type=schema.field(name).type) for name, c in zip(keys, zip(*groups))]
             lists = [pa.array([s[i] for s in groups.values()], pa.list_(pa.int64())) for i in range(3)]
