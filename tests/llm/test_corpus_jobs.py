@@ -271,6 +271,15 @@ def test_pieces_equal_the_models_own_and_give_the_text_back(spark, frequent):
             assert found[i].ids == (model.encode(text) if text else []), text
 
 
+def test_texts_are_not_moved_to_find_their_pieces(spark):
+    docs = spark.createDataFrame([(1, "made-up words: qwxzv jkqpt " * 3), (2, "zażółć " * 2000)], "doc_id long, text string")
+    found = pieces.encode_documents(docs, pieces.PieceTable.read(pieces.model_path()), frequent=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    model = SentencePieceProcessor(model_file=pieces.model_path())
+    assert {r.doc_id: r.ids for r in found.collect()} == {r.doc_id: model.encode(r.text) for r in docs.collect()}
+
+
 def test_attention_scores_sum_up_windows_and_counts(spark, docs):
     with open(pieces.model_path(), "rb") as f:
         found = attention.score_texts(docs, F.col("doc_id") != 5, f.read(), frequent=3).collect()

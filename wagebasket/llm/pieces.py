@@ -1,8 +1,8 @@
-"""Subword pieces for whole corpora, found with relational operations, and texts back from pieces.
+"""Subword pieces for whole corpora, found with a lattice, and texts back from pieces.
 
-The lattice of a word is a table: its substrings, joined to the piece table. Edges are grouped by word, and a
-higher-order aggregate folds them, from the highest score down, into the one path that the model's merges give. Units
-that occur often are encoded once for all documents, the others where they occur.
+Texts are cut into units that no piece crosses. The lattice of a unit has an edge for each of its substrings that is a
+piece. It is folded, from the highest score down, into the one path that the model's merges give. Units that occur often
+are counted and encoded once for all documents, the others where they occur, many at a time.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.frequent import most_frequent
 from wagebasket.llm.staging import stage
-from wagebasket.llm.words import bytes_of, hash_spans, runs_at, slices
+from wagebasket.llm.words import bytes_of, hash_spans, runs_at, slices, span_hasher
 
-_SEGMENT = 256  # very long words are cut into substrings from segments of this many characters
+_SLICE = 1 << 18  # bytes of text that a task works on at once
 
 
 @dataclass
@@ -52,10 +52,6 @@ class PieceTable:
         """The ids of all pieces with text, from the highest score down."""
         return np.array(sorted((i for i, t in enumerate(self.texts) if t), key=lambda i: -self.scores[i]), dtype=np.int32)
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """(piece, rank), and the empty piece, which is in every unit."""
-        return spark.createDataFrame([("", 0), *((self.texts[i], r) for r, i in enumerate(self.by_rank.tolist()))], "piece string, rank long")
-
     def ids_of(self, codes: np.ndarray) -> np.ndarray:
         """Ids from ranks, or from -1 - b for a byte b."""
         return np.where(codes >= 0, self.by_rank[np.maximum(codes, 0)], self.bytes_at - 1 - codes).astype(np.int32)
@@ -81,10 +77,9 @@ def crossed(table: PieceTable) -> np.ndarray:
 
 @dataclass
 class Units:
-    """Units of several texts, in order: hashes, the text of each, and their places in ``raw``, the texts' bytes."""
+    """Units of several texts, in order: hashes, and their places in ``raw``, the texts' bytes."""
 
     hashes: np.ndarray
-    row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     raw: np.ndarray
@@ -98,62 +93,105 @@ class Units:
         first[bounds[:-1][np.diff(bounds) > 0]] = True
         start = np.flatnonzero(first)
         end = np.append(start[1:], len(raw))[: len(start)]
-        return cls(hash_spans(raw, start, end), np.searchsorted(bounds, start, "right") - 1, start, end, raw, bounds)
+        return cls(hash_spans(raw, start, end), start, end, raw, bounds)
 
-    def strings(self, at: np.ndarray) -> pa.Array:
-        """The units at the places ``at`` as strings."""
+    def bytes_at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the units at the places ``at`` in one run, and where each begins and ends in it."""
         size = self.end[at] - self.start[at]
-        offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
-        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.raw[runs_at(size, self.start[at])]))
+        return self.raw[runs_at(size, self.start[at])], np.concatenate(([0], np.cumsum(size)))
+
 
-    def codes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each unit, and where the others first occur.
+@dataclass
+class Lattice:
+    """Finds the pieces in units: sorted hashes of all pieces with text, their ranks, and the longest one's characters."""
 
-        Units in ``known`` (sorted hashes) have their place there. The others follow, numbered anew for each
-        text in order of their hashes.
+    hashes: np.ndarray
+    ranks: np.ndarray
+    longest: int
+    possible: np.ndarray  # by the first bits of a hash: most substrings are no pieces, and one look is enough for them
+
+    @classmethod
+    def of(cls, table: PieceTable) -> Lattice:
+        texts = [table.texts[i] for i in table.by_rank]
+        raw, bounds = bytes_of(pa.array(texts, pa.string()))
+        hashes = hash_spans(raw, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        possible = np.zeros(1 << 20, dtype=bool)
+        possible[hashes >> np.uint64(44)] = True
+        return cls(hashes[order], order.astype(np.int32), max(map(len, texts), default=1), possible)
+
+    def edges(self, raw: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Ranks of the pieces of n + 1 characters (rows) that begin at each character (columns); without one, their number.
+
+        ``at`` has the characters' places in ``raw`` and its end, ``left`` how many characters each has to its unit's end.
         """
-        distinct, back = np.unique(self.hashes, return_inverse=True)
-        place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
-        place = np.where(known[place] == distinct, place, -1) if len(known) else np.full(len(distinct), -1)
-        codes = place[back]
-        rare = np.flatnonzero(codes < 0)
-        rare = rare[np.lexsort((rare, back[rare], self.row[rare]))]
-        new = np.ones(len(rare), dtype=bool)
-        new[1:] = (back[rare][1:] != back[rare][:-1]) | (self.row[rare][1:] != self.row[rare][:-1])
-        codes[rare] = len(known) + np.cumsum(new) - 1
-        return codes, rare[new]
-
-
-def encode_units(units: DataFrame, table: PieceTable, by: Sequence[str] = ("unit",)) -> DataFrame:
-    """The pieces of each ``unit``, as (by, codes), codes being what ``ids_of`` takes. No two rows are equal in ``by``.
-
-    The scores of a merge model rank its pieces; they aren't probabilities to add up. A unit begins as single characters.
-    Its edges are taken in the order of their ranks, from left to right if equal, and one that spans exactly two of the
-    present pieces joins them. A piece's parts always rank before the piece, so one pass is enough. A character without a
-    piece is spelled in bytes.
-
-    An edge is one number: 23 bits of rank, 32 of its start and 8 of its length.
-    """
-    longest = max((len(t) for t in table.texts if t), default=1)
-    keys = list(dict.fromkeys([*by, "unit"]))
-    cut = units.select(*keys, F.explode(F.expr(f"sequence(0, (length(unit) - 1) div {_SEGMENT})")).alias("k")).select(
-        *keys, F.expr(f"int(k * {_SEGMENT})").alias("skip"), F.expr(f"substring(unit, int(k * {_SEGMENT} + 1), {_SEGMENT + longest - 1})").alias("part"))
-    starts = cut.select("*", F.explode(F.expr(f"sequence(0, least(length(part), {_SEGMENT}) - 1)")).alias("i"))
-    # The empty substring at the very start keeps units in which no piece is found, and alone carries the unit's text.
-    spans = starts.select("*", F.explode(F.expr(f"sequence(if(skip + i = 0, 0, 1), least({longest}, length(part) - i))")).alias("len"))
-    spans = spans.select(*keys, F.expr("shiftleft(bigint(skip + i), 8) + len").alias("_at"), F.expr("substring(part, i + 1, len)").alias("piece"))
-    found = spans.join(F.broadcast(table.frame(units.sparkSession)), "piece").select(
-        *by, F.expr("if(_at = 0, unit, null)").alias("_unit"), F.expr("shiftleft(rank, 40) + _at").alias("edge"))
-    lattice = found.groupBy(*by).agg(F.max("_unit").alias("_unit"), F.sort_array(F.collect_list("edge")).alias("edges"))
-    start, end = "int(shiftright(x, 8) & 4294967295L)", "int((shiftright(x, 8) & 4294967295L) + (x & 255))"
-    bounds = f"""aggregate(filter(edges, x -> (x & 255) > 1), sequence(0, length(_unit)), (b, x) -> transform(array(int(array_position(b, {start}))), p ->
-        if(p > 0 and get(b, p + 1) = {end}, array_remove(b, b[p]), b))[0])"""
-    own = "filter(edges, x -> (x & 1099511627775L) = shiftleft(bigint(bounds[i - 1]), 8) + bounds[i] - bounds[i - 1])"
-    spelled = """transform(array(cast(substring(_unit, bounds[i - 1] + 1, 1) as binary)), c ->
-        transform(sequence(1, octet_length(c)), j -> -1 - int(conv(hex(substring(c, j, 1)), 16, 10))))[0]"""
-    codes = f"""flatten(transform(sequence(1, size(bounds) - 1), i -> transform(array({own}), e ->
-        if(size(e) > 0, array(int(shiftright(e[0], 40))), {spelled}))[0]))"""
-    return lattice.select(*by, F.expr(f"transform(array({bounds}), bounds -> {codes})[0]").alias("codes"))
+        found = np.full((self.longest, len(left)), len(self.ranks), dtype=np.int32)
+        hashes = span_hasher(raw)
+        begin = np.arange(len(left))
+        for n in range(self.longest if len(self.hashes) else 0):
+            begin = begin[left[begin] > n]
+            h = hashes(at[begin], at[begin + n + 1])
+            some = np.flatnonzero(self.possible[h >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.hashes, h[some]), len(self.hashes) - 1)
+            same = self.hashes[place] == h[some]
+            found[n, begin[some[same]]] = self.ranks[place[same]]
+        return found
+
+    def fold(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of the units that lie between ``bounds`` in ``raw``: how many each has, and all of them in one run.
+
+        They are codes for ``PieceTable.ids_of``. The scores of a merge model rank its pieces; they aren't probabilities
+        to add up. A unit begins as single characters. In every round, each unit takes its edge of lowest rank that spans
+        exactly two of the present pieces, wherever it has it, from left to right, and joins them. A character without a
+        piece is spelled in bytes.
+        """
+        at = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+        first = np.searchsorted(at, bounds)
+        unit = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+        edges, none = self.edges(raw, at, first[1:][unit] - np.arange(len(unit))), len(self.ranks)
+        starts = np.ones(len(unit), dtype=bool)
+        begin = np.arange(len(unit))
+        end = begin + 1
+        while len(begin):
+            span = end[1:] - begin[:-1]
+            able = np.flatnonzero((unit[1:] == unit[:-1]) & (span <= self.longest))
+            rank = np.full(len(begin), none, dtype=np.int32)
+            rank[able] = edges[span[able] - 1, begin[able]]
+            own = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
+            counts = np.diff(np.append(own, len(unit)))
+            lowest = np.repeat(np.minimum.reduceat(rank, own), counts)
+            stays = lowest < none
+            hit = np.flatnonzero((rank == lowest) & stays)
+            # Of edges that overlap (as in "aaa"), every second one is taken.
+            fresh = np.append(True, np.diff(hit) != 1)[: len(hit)]
+            hit = hit[(np.arange(len(hit)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]) % 2 == 0]
+            starts[begin[hit + 1]] = False
+            end[hit] = end[hit + 1]
+            stays[hit + 1] = False
+            unit, begin, end = unit[stays], begin[stays], end[stays]
+        begin = np.flatnonzero(starts)
+        end = np.append(begin[1:], len(starts))[: len(begin)]
+        codes = edges[end - begin - 1, begin].astype(np.int64)
+        size = np.where(codes < none, 1, at[end] - at[begin])
+        out = np.repeat(codes, size)
+        spelled = np.flatnonzero(codes == none)
+        out[out == none] = -1 - raw[runs_at(size[spelled], at[begin[spelled]])].astype(np.int64)
+        upto = np.concatenate(([0], np.cumsum(size)))
+        return np.diff(upto[np.searchsorted(begin, first)]), out
+
+
+def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
+    """The pieces of each ``unit``, as (unit, codes), codes being what ``ids_of`` takes."""
+    lattice = units.sparkSession.sparkContext.broadcast(Lattice.of(table))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "unit", _SLICE):
+            n, codes = lattice.value.fold(*bytes_of(batch.column("unit")))
+            first = np.concatenate(([0], np.cumsum(n))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("unit"), pa.ListArray.from_arrays(pa.array(first), pa.array(codes.astype(np.int32)))],
+                                             ["unit", "codes"])
+
+    return units.select("unit").mapInArrow(run, "unit string, codes array<int>")
 
 
 def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
@@ -164,7 +202,9 @@ def frequent_units(docs: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
             units = Units.of(batch.column("text"), pairs)
             _, at, n = np.unique(units.hashes, return_index=True, return_counts=True)
             often = (units.end[at] - units.start[at] < 64) & (n > 1)
-            yield pa.RecordBatch.from_arrays([units.strings(at[often]), pa.array(n[often])], ["unit", "n"])
+            raw, bounds = units.bytes_at(at[often])
+            texts = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw))
+            yield pa.RecordBatch.from_arrays([texts, pa.array(n[often])], ["unit", "n"])
 
     counts = docs.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     return most_frequent(stage(counts, "unit-counts"), most).select("unit")
@@ -176,90 +216,53 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
             lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
 
 
-def _places(rows: np.ndarray) -> np.ndarray:
-    """The place of each element among those of its row; ``rows`` is sorted."""
-    return np.arange(len(rows)) - np.searchsorted(rows, rows)
-
-
 def encode_documents(docs: DataFrame, table: PieceTable, frequent: int = 1 << 19) -> DataFrame:
     """The piece ids of every text, and whether they give the text back.
 
     ``docs`` has doc_id and text. Returns doc_id, ids, n_pieces and exact (whether decoding the ids gives the
     same text, by a 64-bit fingerprint), a row for each row. The ``frequent`` most frequent units go to every
-    task; all others are encoded per document and put into the gaps between them.
+    task with their pieces; the result doesn't depend on them.
 
     Null and empty texts have no pieces and are exact. Repeated rows give equal rows. Other columns are
     ignored, and an empty table gives an empty one.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
-    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("who"), F.xxhash64("text").alias("mark"), text.alias("text"))
+    docs = docs.select("doc_id", text.alias("text"))
     pairs = crossed(table)
-    units = stage(frequent_units(docs, pairs, frequent), "frequent-units").repartition(64, "unit")
+    units = stage(frequent_units(docs, pairs, frequent), "frequent-units").repartition(64)
     common = encode_units(units, table).toArrow().combine_chunks()
     raw, bounds = bytes_of(pa.array(common["unit"].to_pylist(), pa.string()))
     hashes = hash_spans(raw, bounds[:-1], bounds[1:])
     order = np.argsort(hashes)
     lengths, codes = _flat(common["codes"].take(pa.array(order)).combine_chunks())
-    known = docs.sparkSession.sparkContext.broadcast((hashes[order], lengths, table.ids_of(codes)))
-    pieces = docs.sparkSession.sparkContext.broadcast(table)
-    size = np.array([len(r) for r in table.raw])
-    letters, letters_at = np.frombuffer(b"".join(table.raw), np.uint8), np.cumsum(size) - size
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            units = Units.of(batch.column("text"), pairs)
-            _, at = units.codes(known.value[0])
-            keys = batch.select(["who", "mark"]).take(pa.array(units.row[at]))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(_places(units.row[at]).astype(np.int32)), units.strings(at)],
-                                             ["who", "mark", "place", "unit"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of the frequent units, and -1 - place for each of the others: far smaller than the text."""
-        seen, lengths, flat = known.value
-        codec = pa.Codec("zstd", 1)
-        for batch in slices(batches, "text"):
+    known = docs.sparkSession.sparkContext.broadcast((hashes[order], lengths, np.cumsum(lengths) - lengths, table.ids_of(codes)))
+    pieces = docs.sparkSession.sparkContext.broadcast((table, Lattice.of(table)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, lengths, first, flat = known.value
+        table, lattice = pieces.value
+        size = np.array([len(r) for r in table.raw])
+        letters, letters_at = np.frombuffer(b"".join(table.raw), np.uint8), np.cumsum(size) - size
+        for batch in slices(batches, "text", _SLICE):
             units = Units.of(batch.column("text"), pairs)
-            codes, at = units.codes(seen)
-            every = np.concatenate((lengths, np.ones(len(at), dtype=np.int64)))
-            values = np.concatenate((flat, (-1 - _places(units.row[at])).astype(np.int32)))
-            out = values[runs_at(every[codes], (np.cumsum(every) - every)[codes])]
-            first = np.concatenate(([0], np.cumsum(every[codes])))[np.searchsorted(units.start, units.bounds)]
-            packed = [codec.compress(out[a:b].tobytes(), asbytes=True) for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(["doc_id", "who", "mark"]).columns, pa.array(np.diff(first)), pa.array(packed, pa.binary()),
-                 pa.array(hash_spans(units.raw, units.bounds[:-1], units.bounds[1:]).view(np.int64))],
-                ["doc_id", "who", "mark", "n", "packed", "print"])
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in slices(batches, "packed", 1 << 18):
-            n = batch.column("n").to_numpy()
-            parts = [np.frombuffer(codec.decompress(p.as_buffer(), 4 * int(k)), np.int32) for p, k in zip(batch.column("packed"), n)]
-            ids = np.concatenate(parts)
-            own_lengths, own = _flat(batch.column("rare").flatten().field("codes"))
-            own = pieces.value.ids_of(own)
-            rows = pc.fill_null(pc.list_value_length(batch.column("rare")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            gap = np.flatnonzero(ids < 0)
-            unit = np.repeat(np.cumsum(rows) - rows, n)[gap] - 1 - ids[gap]
-            lengths, start = np.ones(len(ids), dtype=np.int64), np.arange(len(ids))
-            lengths[gap] = own_lengths[unit]
-            start[gap] = len(ids) + (np.cumsum(own_lengths) - own_lengths)[unit]
-            out = np.concatenate((ids, own))[runs_at(lengths, start)]
-            first = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(n)))]
-            decoded = letters[runs_at(size[out], letters_at[out])]
-            cuts = np.concatenate(([0], np.cumsum(size[out])))[first]
-            exact = hash_spans(decoded, cuts[:-1], cuts[1:]).view(np.int64) == batch.column("print").to_numpy()
-            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(out))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(exact, pa.bool_())],
+            distinct, at, back = np.unique(units.hashes, return_index=True, return_inverse=True)
+            place = np.minimum(np.searchsorted(seen, distinct), max(len(seen) - 1, 0))
+            old = seen[place] == distinct if len(seen) else np.zeros(len(distinct), dtype=bool)
+            n, start = np.empty(len(distinct), dtype=np.int64), np.empty(len(distinct), dtype=np.int64)
+            n[old], start[old] = lengths[place[old]], first[place[old]]
+            n[~old], own = lattice.fold(*units.bytes_at(at[~old]))
+            start[~old] = len(flat) + np.cumsum(n[~old]) - n[~old]
+            ids = np.concatenate((flat, table.ids_of(own)))[runs_at(n[back], start[back])]
+            cuts = np.concatenate(([0], np.cumsum(n[back])))[np.searchsorted(units.start, units.bounds)]
+            decoded = letters[runs_at(size[ids], letters_at[ids])]
+            ends = np.concatenate(([0], np.cumsum(size[ids])))[cuts]
+            exact = hash_spans(decoded, ends[:-1], ends[1:]) == hash_spans(units.raw, units.bounds[:-1], units.bounds[1:])
+            lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(cuts)), pa.array(exact)],
                                              ["doc_id", "ids", "n_pieces", "exact"])
 
-    rare = docs.mapInArrow(others, "who long, mark long, place int, unit string").repartition("who", "mark").distinct()
-    rare = (encode_units(rare, table, ["who", "mark", "place"]).groupBy("who", "mark")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "codes"))).alias("rare")))
-    packed = docs.mapInArrow(pack, f"doc_id {kind}, who long, mark long, n long, packed binary, print long")
-    both = packed.join(rare, ["who", "mark"], "left").select("doc_id", "n", "packed", "print", "rare")
-    return both.mapInArrow(join, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")
+    return docs.mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")
 
 
 def model_path(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:

@@ -6,7 +6,7 @@ an odd base gives the hash of any word by one subtraction, so no text is ever cu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,11 +80,17 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
-    """A hash of each span of ``raw``, the same wherever the span lies."""
+def span_hasher(raw: np.ndarray, codes: np.ndarray = _CODES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a hash of each span of ``raw`` from its start and end, the same wherever the span lies."""
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(codes[raw] * _powers(_BASE, len(raw)), out=total[1:])
-    return mix((total[end] - total[start]) * _powers(_INVERSE, len(raw) + 1)[start])
+    inverse = _powers(_INVERSE, len(raw) + 1)
+    return lambda start, end: mix((total[end] - total[start]) * inverse[start])
+
+
+def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """A hash of each span of ``raw``, the same wherever the span lies."""
+    return span_hasher(raw, codes)(start, end)
 
 
 def runs_at(lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
