@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -293,6 +294,23 @@ def test_attention_scores_sum_up_windows_and_counts(spark, docs):
     assert by_id[5].base_score == pytest.approx(expected) and by_id[5].n_known == sum(w in train for w in own)
 
 
+def test_attention_trains_on_stored_pieces(spark):
+    """Texts are cut into pieces once; training needs neither the texts nor the piece model again."""
+    docs = spark.createDataFrame([(1, "Red green  blue"), (2, None), (3, ""), (4, "żółć " * 50)], "doc_id long, text string")
+    with open(pieces.model_path(), "rb") as f:
+        stored = attention.with_pieces(docs.coalesce(1), f.read())
+    column = pa.array([r.pieces for r in stored.orderBy("doc_id").collect()])
+    model = SentencePieceProcessor(model_file=pieces.model_path())
+    expected = [[i for w in (r.text or "").lower().split() for i in model.encode(w)] for r in docs.orderBy("doc_id").collect()]
+    for part in (slice(0, 4), slice(2, 4)):
+        ids, first = attention.pieces_of(column[part])
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected[part]
+    classes = attention.Classes.from_counts(np.bincount(sum(expected, []), minlength=model.get_piece_size()), 64)
+    w = attention.train(stored.select("pieces"), classes)
+    x = attention.windows_of(classes.of_piece[expected[3]], np.array([0, len(expected[3])]))[0]
+    assert attention.log_probabilities(w, x).sum() > 2 * attention.log_probabilities(attention.new_weights(classes.counts), x).sum() / 3
+
+
 def test_attention_learns_from_all_parts_of_a_text(spark):
     """One long text of chapters, each repeating a phrase of its own: every phrase must be expected afterwards."""
     phrases = ["sun moon tide river", "stone wind cloud light", "grass bird tree leaf", "bread milk salt corn",
